@@ -84,3 +84,310 @@ def daily_idle_days(
 ) -> DataFrame:
     """The counter computed from the written stage tables (the stage steps run first)."""
     return dormancy_run(spark, data_dir, run_date, lookback, stage_root)
+
+
+# --- stage-table scenarios -------------------------------------------------------
+def overwrite_table(
+    spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, previous_run_date="2024-02-20", stage_root=None
+) -> DataFrame:
+    """Write an earlier run's cohort, then this run's over it; return the location read back."""
+    raw = RawTables.from_folder(spark, data_dir)
+    where = _stage(spark, stage_root, "overwrite_table")
+    run.write_subscriber_base(spark, raw, RunParams(previous_run_date), where)
+    return run.write_subscriber_base(spark, raw, RunParams(run_date), where)
+
+
+def overwrite_days(
+    spark: SparkSession,
+    data_dir: str,
+    run_date=SAMPLE_RUN_DATE,
+    previous_run_date="2024-03-10",
+    stage_root=None,
+) -> DataFrame:
+    """Write an earlier run's daily usage, then replace this run's load days; return the whole table."""
+    from quietline.schemas import SUBS_ACTIVITY
+    from quietline.sources.writers import read_stage
+
+    raw = RawTables.from_folder(spark, data_dir)
+    where = _stage(spark, stage_root, "overwrite_days")
+    for day in (previous_run_date, run_date):
+        params = RunParams(day)
+        cohort = run.write_subscriber_base(spark, raw, params, where)
+        run.write_subscriber_activity(spark, raw, cohort, params, where)
+    return read_stage(spark, where.subs_activity, SUBS_ACTIVITY)
+
+
+def activity_restart(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, stage_root=None) -> DataFrame:
+    """Resume the daily-usage step into ``stage_root`` after a stop; return the processed load days.
+
+    Load days the commit log shows as completed for this run date are kept; every
+    other day of the range, including one written only in part, is rewritten.
+    """
+    from quietline.plans.restart import resume_activity
+
+    raw = RawTables.from_folder(spark, data_dir)
+    params = RunParams(run_date)
+    where = _stage(spark, stage_root, "activity_restart")
+    cohort = run.write_subscriber_base(spark, raw, params, where)
+    return resume_activity(spark, raw, cohort, params, where)
+
+
+def idle_days_rerun(
+    spark: SparkSession, data_dir: str, run_dates=("2024-03-19", SAMPLE_RUN_DATE), stage_root=None
+) -> DataFrame:
+    """Run the job on consecutive run dates into the same folders; return the last ``daily_inc``."""
+    raw = RawTables.from_folder(spark, data_dir)
+    where = _stage(spark, stage_root, "idle_days_rerun")
+    result = None
+    for day in run_dates:
+        result = run.run_dormancy(spark, raw, RunParams(day), where)
+    return result
+
+
+def publish_idle_table(
+    spark: SparkSession, data_dir: str, table: str | None = None, run_date=SAMPLE_RUN_DATE, stage_root=None
+) -> DataFrame:
+    """Run the job, publish ``daily_inc`` as an external day-partitioned table and query it by name."""
+    import uuid
+
+    from quietline.schemas import DAILY_INC
+    from quietline.sources.catalog import publish_table
+
+    where = _stage(spark, stage_root, "publish_idle_table")
+    dormancy_run(spark, data_dir, run_date, stage_root=where.root)
+    name = table or f"daily_inc_{uuid.uuid4().hex[:8]}"
+    publish_table(spark, name, where.daily_inc, DAILY_INC, "period")
+    return publish_table(spark, name, where.daily_inc, DAILY_INC, "period")
+
+
+def sync_idle_partitions(
+    spark: SparkSession,
+    data_dir: str,
+    keep_from="2024-02-01",
+    run_date=SAMPLE_RUN_DATE,
+    table: str | None = None,
+    stage_root=None,
+) -> DataFrame:
+    """Publish ``daily_inc``, detach the days before ``keep_from`` and attach ``keep_from``..P."""
+    import uuid
+
+    from quietline.params import day_range, parse_date
+    from quietline.schemas import DAILY_INC
+    from quietline.sources.catalog import publish_table, sync_partitions
+
+    params = RunParams(run_date)
+    where = _stage(spark, stage_root, "sync_idle_partitions")
+    dormancy_run(spark, data_dir, run_date, stage_root=where.root)
+    name = table or f"daily_inc_{uuid.uuid4().hex[:8]}"
+    publish_table(spark, name, where.daily_inc, DAILY_INC, "period")
+    keep_from = parse_date(keep_from)
+    drop = [d for d in day_range(params.window_start, params.as_of) if d < keep_from]
+    add = {d: f"{where.daily_inc}/period={d.isoformat()}" for d in day_range(keep_from, params.as_of)}
+    sync_partitions(spark, name, "period", add=add, drop=drop)
+    return spark.table(name).select(*[f.name for f in DAILY_INC.fields])
+
+
+def usage_schema_validation(spark: SparkSession, data_dir: str, stage_root=None) -> DataFrame:
+    """Quarantine usage records no measure can use; write them apart and return them."""
+    from quietline import schemas
+    from quietline.plans.audits import split_quarantine, usage_quarantine_reason
+    from quietline.sources.readers import read_declared
+    from quietline.sources.tables import table_path
+    from quietline.sources.writers import overwrite_table
+
+    usage = read_declared(spark, table_path(data_dir, "usage_cdr"), schemas.USAGE)
+    _, bad = split_quarantine(usage, usage_quarantine_reason())
+    target = f"{_stage(spark, stage_root, 'usage_quarantine').root}/usage_quarantine"
+    overwrite_table(bad, target)
+    return spark.read.parquet(target).select("CDR_ID", "LOAD_DATE", "REASON")
+
+
+def charge_schema_validation(spark: SparkSession, data_dir: str, stage_root=None) -> DataFrame:
+    """Quarantine invoice lines that cannot be spread over days; write them apart and return them."""
+    from quietline import schemas
+    from quietline.plans.audits import charge_quarantine_reason, split_quarantine
+    from quietline.sources.readers import read_declared
+    from quietline.sources.tables import table_path
+    from quietline.sources.writers import overwrite_table
+
+    charges = read_declared(spark, table_path(data_dir, "fct_charge"), schemas.CHARGE, recursive=True)
+    _, bad = split_quarantine(charges, charge_quarantine_reason())
+    target = f"{_stage(spark, stage_root, 'charge_quarantine').root}/charge_quarantine"
+    overwrite_table(bad, target)
+    return spark.read.parquet(target).select("INVOICE_KEY", "LINE_NO", "REASON")
+
+
+# --- reports on the counter -------------------------------------------------------
+def _plan(spark: SparkSession, data_dir: str, run_date, lookback: int = DEFAULT_LOOKBACK):
+    from quietline.plans import stages
+
+    params = RunParams(run_date, lookback)
+    return params, stages.dormancy_plan(RawTables.from_folder(spark, data_dir), params)
+
+
+def _dense(params, plan):
+    from quietline.operators.ledger import daily_ledger, densify_days
+    from quietline.plans import stages
+
+    ledger = daily_ledger(stages.ledger_rows(plan.activity, plan.post_charge, params))
+    return ledger, densify_days(plan.cohort, ledger, params.window_start, params.as_of)
+
+
+def dormant_segment(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, threshold: int = 30) -> DataFrame:
+    """Cohort subscribers idle at least ``threshold`` days on the as-of day, for re-engagement."""
+    from quietline.plans import reports
+
+    params, plan = _plan(spark, data_dir, run_date)
+    return reports.dormant_segment(plan.counter, plan.cohort, params.as_of, threshold)
+
+
+def dormancy_profile_mix(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE) -> DataFrame:
+    from quietline.plans import reports
+
+    params, plan = _plan(spark, data_dir, run_date)
+    return reports.dormancy_profile_mix(plan.counter, plan.cohort, params.as_of)
+
+
+def daily_dormancy_trend(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE) -> DataFrame:
+    from quietline.plans import reports
+
+    return reports.daily_dormancy_trend(_plan(spark, data_dir, run_date)[1].counter)
+
+
+def reactivated_subscribers(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, threshold: int = 30) -> DataFrame:
+    from quietline.plans import reports
+
+    return reports.reactivated_subscribers(_plan(spark, data_dir, run_date)[1].counter, threshold)
+
+
+def longest_idle_run(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE) -> DataFrame:
+    from quietline.plans import reports
+
+    return reports.longest_idle_run(_plan(spark, data_dir, run_date)[1].counter)
+
+
+def activity_span(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE) -> DataFrame:
+    from quietline.plans import reports
+
+    return reports.activity_span(_plan(spark, data_dir, run_date)[1].counter)
+
+
+def usage_totals(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE) -> DataFrame:
+    from quietline.plans import reports
+
+    params, plan = _plan(spark, data_dir, run_date)
+    ledger, _ = _dense(params, plan)
+    return reports.usage_totals(ledger, plan.cohort, params.window_start, params.as_of)
+
+
+def monthly_active_subscribers(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE) -> DataFrame:
+    from quietline.plans import reports
+
+    return reports.monthly_active_subscribers(_plan(spark, data_dir, run_date)[1].counter)
+
+
+def inflow_retention(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE) -> DataFrame:
+    from quietline.plans import reports
+
+    params, plan = _plan(spark, data_dir, run_date)
+    return reports.inflow_retention(plan.counter, plan.cohort, params.as_of)
+
+
+def dormancy_transitions(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE) -> DataFrame:
+    from quietline.plans import reports
+
+    return reports.dormancy_transitions(_plan(spark, data_dir, run_date)[1].counter)
+
+
+def charge_only_active_days(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE) -> DataFrame:
+    from quietline.plans import reports
+
+    return reports.charge_only_active_days(_dense(*_plan(spark, data_dir, run_date))[1])
+
+
+def null_charge_hidden_usage(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE) -> DataFrame:
+    from quietline.plans import reports
+
+    return reports.null_charge_hidden_usage(_dense(*_plan(spark, data_dir, run_date))[1])
+
+
+def refund_cancelled_usage(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE) -> DataFrame:
+    from quietline.plans import reports
+
+    return reports.refund_cancelled_usage(_dense(*_plan(spark, data_dir, run_date))[1])
+
+
+def idle_streak_histogram(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE) -> DataFrame:
+    from quietline.plans import reports
+
+    params, plan = _plan(spark, data_dir, run_date)
+    return reports.idle_streak_histogram(plan.counter, params.as_of)
+
+
+# --- audits -------------------------------------------------------------------------
+def load_day_profile(spark: SparkSession, data_dir: str, start="2023-10-01", end="2024-03-31") -> DataFrame:
+    """Per load day of the span: volume, event-day spread, late and unresolved records."""
+    from quietline.plans import audits
+
+    return audits.load_day_profile(spark, RawTables.from_folder(spark, data_dir).usage, start, end)
+
+
+def late_usage_audit(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE) -> DataFrame:
+    from quietline.plans import audits
+
+    params = RunParams(run_date)
+    first, last = params.loads_read
+    usage = RawTables.from_folder(spark, data_dir).usage
+    return audits.late_usage_audit(spark, usage, params.window_start, params.as_of, first, last)
+
+
+def foreign_account_usage(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE) -> DataFrame:
+    from quietline.plans import audits, stages
+
+    params = RunParams(run_date)
+    raw = RawTables.from_folder(spark, data_dir)
+    return audits.foreign_account_usage(raw.usage, stages.subscriber_base(raw, params))
+
+
+def cohort_rejects(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE) -> DataFrame:
+    from quietline.operators.cohort import filter_cohort
+    from quietline.plans import audits
+
+    params = RunParams(run_date)
+    raw = RawTables.from_folder(spark, data_dir)
+    rows = filter_cohort(raw.snapshot, params.cohort_month, params.statuses)
+    return audits.cohort_rejects(rows, raw.subscriber, raw.price_plan)
+
+
+def status_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    from quietline.plans import audits
+
+    return audits.status_code_audit(RawTables.from_folder(spark, data_dir).snapshot)
+
+
+def duplicate_cdr_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    from quietline.plans import audits
+
+    return audits.duplicate_cdr_audit(RawTables.from_folder(spark, data_dir).usage)
+
+
+# --- approximate ----------------------------------------------------------------------
+def approx_active_subscribers(spark: SparkSession, data_dir: str, start="2023-10-01", end="2024-03-31") -> DataFrame:
+    from quietline.plans import approx
+
+    return approx.approx_active_subscribers(RawTables.from_folder(spark, data_dir).usage, start, end)
+
+
+def approx_idle_quantiles(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE) -> DataFrame:
+    from quietline.plans import approx
+
+    params, plan = _plan(spark, data_dir, run_date)
+    return approx.approx_idle_quantiles(plan.counter, plan.cohort, params.as_of)
+
+
+def approx_usage_quantiles(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE) -> DataFrame:
+    from quietline.plans import approx
+
+    params, plan = _plan(spark, data_dir, run_date)
+    ledger, _ = _dense(params, plan)
+    return approx.approx_usage_quantiles(ledger, params.window_start, params.as_of)

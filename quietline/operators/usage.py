@@ -25,7 +25,7 @@ def restrict_to_cohort(facts: DataFrame, cohort: DataFrame, keys=KEY) -> DataFra
 
     A left-semi join never repeats a fact row, whatever the cohort holds.
     """
-    return facts.join(cohort.select(*keys), list(keys), "left_semi")
+    return facts.join(cohort.select(*keys), list(keys), "left_semi").select(*facts.columns)
 
 
 def daily_usage(usage: DataFrame) -> DataFrame:

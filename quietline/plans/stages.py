@@ -96,11 +96,16 @@ def dormancy_plan(raw: RawTables, params: RunParams, check: bool = True) -> Dorm
     return DormancyPlan(cohort, activity, post_charge, idle_counter(cohort, activity, post_charge, params))
 
 
-# Reference SQL (DuckDB) of the steps for the sample run date D = 2024-03-20 and
-# L = 130, over the raw tables registered under their own names.  Tests compare
-# the Spark plans with it; each query's SQL appends its final SELECT.
-DORMANCY_CTES_SQL = """
-WITH run AS (SELECT DATE '2024-03-20' AS d, 130 AS l),
+# Reference SQL (DuckDB) of the steps, over the raw tables registered under their
+# own names.  Tests compare the Spark plans with it; each query's SQL appends its
+# final SELECT to the step CTEs of the sample run (D = 2024-03-20, L = 130).
+def dormancy_ctes_sql(run_date: str = "2024-03-20", lookback: int = 130) -> str:
+    """The step CTEs for one run date and look-back."""
+    return _DORMANCY_CTES.replace("@RUN_DATE@", run_date).replace("@LOOKBACK@", str(int(lookback)))
+
+
+_DORMANCY_CTES = """
+WITH run AS (SELECT DATE '@RUN_DATE@' AS d, @LOOKBACK@ AS l),
 dates AS (
   SELECT
     CAST(date_trunc('month', d) - INTERVAL 3 MONTH AS DATE) AS cohort_month,
@@ -217,7 +222,17 @@ daily_inc AS (
 )
 """
 
+DORMANCY_CTES_SQL = dormancy_ctes_sql()
 SUBSCRIBER_BASE_SQL = DORMANCY_CTES_SQL + "SELECT * FROM cohort"
 SUBSCRIBER_ACTIVITY_SQL = DORMANCY_CTES_SQL + "SELECT * FROM activity"
 POSTPAID_DAILY_CHARGES_SQL = DORMANCY_CTES_SQL + "SELECT * FROM post_charge"
 DAILY_IDLE_DAYS_SQL = DORMANCY_CTES_SQL + "SELECT * FROM daily_inc"
+# The whole daily-usage table after the run of 2024-03-10 and then the run of
+# 2024-03-20: the earlier run's load days before the later range, plus the later run.
+OVERWRITTEN_ACTIVITY_SQL = (
+    "SELECT * FROM (" + dormancy_ctes_sql("2024-03-10")
+    + "SELECT * FROM activity WHERE LOAD_DATE < DATE '2023-11-07') earlier UNION ALL SELECT * FROM ("
+    + DORMANCY_CTES_SQL + "SELECT * FROM activity) later"
+)
+# The published counter after detaching the days before February 2024.
+SYNCED_IDLE_DAYS_SQL = DORMANCY_CTES_SQL + "SELECT * FROM daily_inc WHERE period >= DATE '2024-02-01'"

@@ -50,18 +50,20 @@ def overwrite_table(df: DataFrame, path: str, partition_by: str | None = None) -
     writer.mode("overwrite").parquet(path)
 
 
-def overwrite_days(df: DataFrame, path: str, day_col: str, start, end) -> list:
+def overwrite_days(df: DataFrame, path: str, day_col: str, start, end, days=None) -> list:
     """Replace days ``start``..``end`` of the table at ``path`` with ``df``; keep all other days.
 
-    ``df`` may only hold rows of the requested days; a row outside them fails the
-    write.  Requested days without new rows end empty.  Returns the days that
-    were cleared because they had no new rows.  The set of written days is
-    gathered while writing (it is bounded by the length of the range), so ``df``
-    is computed once.
+    ``days`` narrows the request to some days of the range.  ``df`` may only hold
+    rows of the requested days; a row outside them fails the write.  Requested
+    days without new rows end empty.  Returns the days that were cleared because
+    they had no new rows.  The set of written days is gathered while writing (it
+    is bounded by the length of the range), so ``df`` is computed once.
     """
     start, end = parse_date(start, "start day"), parse_date(end, "end day")
-    days = day_range(start, end)
-    in_range = F.col(day_col).between(F.lit(start), F.lit(end))
+    days = sorted(set(day_range(start, end)) & set(days)) if days is not None else day_range(start, end)
+    if not days:
+        return []
+    in_range = F.col(day_col).between(F.lit(start), F.lit(end)) & F.col(day_col).isin(*days)
     guarded = df.withColumn(
         day_col,
         F.when(in_range, F.col(day_col)).otherwise(

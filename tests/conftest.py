@@ -21,7 +21,7 @@ def spark():
     builder = (
         SparkSession.builder.master("local[*]")
         .appName("quietline-tests")
-        .config("spark.ui.enabled", "false")
+        .config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "8g")
     )

@@ -33,9 +33,10 @@ def _canon(value, digits: int):
             f = float(value)
             if math.isnan(f):
                 return "NULL"
+            f = round(f, digits) + 0.0
             if f.is_integer():
                 return str(int(f))
-            return repr(round(f, digits))
+            return repr(f)
     except (TypeError, ValueError):
         pass
     if hasattr(value, "isoformat"):
