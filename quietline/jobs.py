@@ -391,3 +391,24 @@ def approx_usage_quantiles(spark: SparkSession, data_dir: str, run_date=SAMPLE_R
     params, plan = _plan(spark, data_dir, run_date)
     ledger, _ = _dense(params, plan)
     return approx.approx_usage_quantiles(ledger, params.window_start, params.as_of)
+
+
+def idle_streak_recurrence(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, stage_root=None) -> DataFrame:
+    """Build the counter day by day from the previous day's written counter and that day's flags."""
+    from quietline.plans import stages
+    from quietline.plans.recurrence import build_counter_by_day, write_activity_flags
+
+    params, plan = _plan(spark, data_dir, run_date)
+    where = _stage(spark, stage_root, "idle_streak_recurrence")
+    flags_path = f"{where.root}/activity_flags"
+    write_activity_flags(plan, params, flags_path)
+    return build_counter_by_day(spark, flags_path, where.daily_inc, params.window_start, params.as_of)
+
+
+def dormancy_risk_model(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, horizon: int = 30) -> DataFrame:
+    """Score every cohort subscriber's risk of going dormant within ``horizon`` days after the as-of day."""
+    from quietline.plans.risk import score_dormancy_risk
+
+    params, plan = _plan(spark, data_dir, run_date)
+    ledger, _ = _dense(params, plan)
+    return score_dormancy_risk(plan.counter, ledger, plan.cohort, params, horizon).scores
