@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from quietline.params import RunParams
 from quietline.schemas import MEASURES
+from quietline.sources.writers import new_run_dir
 
 NUMERIC_FEATURES = [
     "IND_AT_CUTOFF",
@@ -44,7 +45,7 @@ HELD_OUT_BUCKETS = 5  # one bucket in five is held out
 
 
 class RiskResult(NamedTuple):
-    model: PipelineModel
+    model: PipelineModel  # also saved under the shared folder
     scores: DataFrame
     held_out_auc: float
 
@@ -120,7 +121,11 @@ def score_dormancy_risk(
     bucket = F.pmod(F.xxhash64("SUBS_KEY", "BAN_KEY"), F.lit(HELD_OUT_BUCKETS))
     train = examples.where(bucket != 0)
     held_out = examples.where(bucket == 0)
-    model = _pipeline().fit(train)
+    fitted = _pipeline().fit(train)
+    # The saved copy carries no training summary, so it can be shipped to executors.
+    model_path = new_run_dir(counter.sparkSession, "dormancy_risk_model")
+    fitted.write().save(model_path)
+    model = PipelineModel.load(model_path)
     auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(
         model.transform(held_out)
     )
