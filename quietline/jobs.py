@@ -218,10 +218,13 @@ def charge_schema_validation(spark: SparkSession, data_dir: str, stage_root=None
 
 
 # --- reports on the counter -------------------------------------------------------
-def _plan(spark: SparkSession, data_dir: str, run_date, lookback: int = DEFAULT_LOOKBACK):
+def _plan(spark: SparkSession, data_dir: str, run_date, lookback: int = DEFAULT_LOOKBACK, stage_root=None):
+    """Reports read a finished run's tables under ``stage_root``, or plan the job from the raw tables."""
     from quietline.plans import stages
 
     params = RunParams(run_date, lookback)
+    if stage_root:
+        return params, run.written_plan(spark, params, StageLocations(stage_root))
     return params, stages.dormancy_plan(RawTables.from_folder(spark, data_dir), params)
 
 
@@ -233,94 +236,94 @@ def _dense(params, plan):
     return ledger, densify_days(plan.cohort, ledger, params.window_start, params.as_of)
 
 
-def dormant_segment(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, threshold: int = 30) -> DataFrame:
+def dormant_segment(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, threshold: int = 30, stage_root=None) -> DataFrame:
     """Cohort subscribers idle at least ``threshold`` days on the as-of day, for re-engagement."""
     from quietline.plans import reports
 
-    params, plan = _plan(spark, data_dir, run_date)
+    params, plan = _plan(spark, data_dir, run_date, stage_root=stage_root)
     return reports.dormant_segment(plan.counter, plan.cohort, params.as_of, threshold)
 
 
-def dormancy_profile_mix(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE) -> DataFrame:
+def dormancy_profile_mix(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, stage_root=None) -> DataFrame:
     from quietline.plans import reports
 
-    params, plan = _plan(spark, data_dir, run_date)
+    params, plan = _plan(spark, data_dir, run_date, stage_root=stage_root)
     return reports.dormancy_profile_mix(plan.counter, plan.cohort, params.as_of)
 
 
-def daily_dormancy_trend(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE) -> DataFrame:
+def daily_dormancy_trend(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, stage_root=None) -> DataFrame:
     from quietline.plans import reports
 
-    return reports.daily_dormancy_trend(_plan(spark, data_dir, run_date)[1].counter)
+    return reports.daily_dormancy_trend(_plan(spark, data_dir, run_date, stage_root=stage_root)[1].counter)
 
 
-def reactivated_subscribers(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, threshold: int = 30) -> DataFrame:
+def reactivated_subscribers(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, threshold: int = 30, stage_root=None) -> DataFrame:
     from quietline.plans import reports
 
-    return reports.reactivated_subscribers(_plan(spark, data_dir, run_date)[1].counter, threshold)
+    return reports.reactivated_subscribers(_plan(spark, data_dir, run_date, stage_root=stage_root)[1].counter, threshold)
 
 
-def longest_idle_run(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE) -> DataFrame:
+def longest_idle_run(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, stage_root=None) -> DataFrame:
     from quietline.plans import reports
 
-    return reports.longest_idle_run(_plan(spark, data_dir, run_date)[1].counter)
+    return reports.longest_idle_run(_plan(spark, data_dir, run_date, stage_root=stage_root)[1].counter)
 
 
-def activity_span(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE) -> DataFrame:
+def activity_span(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, stage_root=None) -> DataFrame:
     from quietline.plans import reports
 
-    return reports.activity_span(_plan(spark, data_dir, run_date)[1].counter)
+    return reports.activity_span(_plan(spark, data_dir, run_date, stage_root=stage_root)[1].counter)
 
 
-def usage_totals(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE) -> DataFrame:
+def usage_totals(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, stage_root=None) -> DataFrame:
     from quietline.plans import reports
 
-    params, plan = _plan(spark, data_dir, run_date)
+    params, plan = _plan(spark, data_dir, run_date, stage_root=stage_root)
     ledger, _ = _dense(params, plan)
     return reports.usage_totals(ledger, plan.cohort, params.window_start, params.as_of)
 
 
-def monthly_active_subscribers(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE) -> DataFrame:
+def monthly_active_subscribers(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, stage_root=None) -> DataFrame:
     from quietline.plans import reports
 
-    return reports.monthly_active_subscribers(_plan(spark, data_dir, run_date)[1].counter)
+    return reports.monthly_active_subscribers(_plan(spark, data_dir, run_date, stage_root=stage_root)[1].counter)
 
 
-def inflow_retention(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE) -> DataFrame:
+def inflow_retention(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, stage_root=None) -> DataFrame:
     from quietline.plans import reports
 
-    params, plan = _plan(spark, data_dir, run_date)
+    params, plan = _plan(spark, data_dir, run_date, stage_root=stage_root)
     return reports.inflow_retention(plan.counter, plan.cohort, params.as_of)
 
 
-def dormancy_transitions(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE) -> DataFrame:
+def dormancy_transitions(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, stage_root=None) -> DataFrame:
     from quietline.plans import reports
 
-    return reports.dormancy_transitions(_plan(spark, data_dir, run_date)[1].counter)
+    return reports.dormancy_transitions(_plan(spark, data_dir, run_date, stage_root=stage_root)[1].counter)
 
 
-def charge_only_active_days(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE) -> DataFrame:
+def charge_only_active_days(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, stage_root=None) -> DataFrame:
     from quietline.plans import reports
 
-    return reports.charge_only_active_days(_dense(*_plan(spark, data_dir, run_date))[1])
+    return reports.charge_only_active_days(_dense(*_plan(spark, data_dir, run_date, stage_root=stage_root))[1])
 
 
-def null_charge_hidden_usage(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE) -> DataFrame:
+def null_charge_hidden_usage(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, stage_root=None) -> DataFrame:
     from quietline.plans import reports
 
-    return reports.null_charge_hidden_usage(_dense(*_plan(spark, data_dir, run_date))[1])
+    return reports.null_charge_hidden_usage(_dense(*_plan(spark, data_dir, run_date, stage_root=stage_root))[1])
 
 
-def refund_cancelled_usage(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE) -> DataFrame:
+def refund_cancelled_usage(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, stage_root=None) -> DataFrame:
     from quietline.plans import reports
 
-    return reports.refund_cancelled_usage(_dense(*_plan(spark, data_dir, run_date))[1])
+    return reports.refund_cancelled_usage(_dense(*_plan(spark, data_dir, run_date, stage_root=stage_root))[1])
 
 
-def idle_streak_histogram(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE) -> DataFrame:
+def idle_streak_histogram(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, stage_root=None) -> DataFrame:
     from quietline.plans import reports
 
-    params, plan = _plan(spark, data_dir, run_date)
+    params, plan = _plan(spark, data_dir, run_date, stage_root=stage_root)
     return reports.idle_streak_histogram(plan.counter, params.as_of)
 
 
@@ -378,37 +381,39 @@ def approx_active_subscribers(spark: SparkSession, data_dir: str, start="2023-10
     return approx.approx_active_subscribers(RawTables.from_folder(spark, data_dir).usage, start, end)
 
 
-def approx_idle_quantiles(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE) -> DataFrame:
+def approx_idle_quantiles(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, stage_root=None) -> DataFrame:
     from quietline.plans import approx
 
-    params, plan = _plan(spark, data_dir, run_date)
+    params, plan = _plan(spark, data_dir, run_date, stage_root=stage_root)
     return approx.approx_idle_quantiles(plan.counter, plan.cohort, params.as_of)
 
 
-def approx_usage_quantiles(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE) -> DataFrame:
+def approx_usage_quantiles(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, stage_root=None) -> DataFrame:
     from quietline.plans import approx
 
-    params, plan = _plan(spark, data_dir, run_date)
+    params, plan = _plan(spark, data_dir, run_date, stage_root=stage_root)
     ledger, _ = _dense(params, plan)
     return approx.approx_usage_quantiles(ledger, params.window_start, params.as_of)
 
 
 def idle_streak_recurrence(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, stage_root=None) -> DataFrame:
-    """Build the counter day by day from the previous day's written counter and that day's flags."""
-    from quietline.plans import stages
+    """Build the counter day by day from the previous day's written counter and that day's flags.
+
+    The flags and the day-by-day counter are written under ``stage_root``.
+    """
     from quietline.plans.recurrence import build_counter_by_day, write_activity_flags
 
     params, plan = _plan(spark, data_dir, run_date)
     where = _stage(spark, stage_root, "idle_streak_recurrence")
     flags_path = f"{where.root}/activity_flags"
     write_activity_flags(plan, params, flags_path)
-    return build_counter_by_day(spark, flags_path, where.daily_inc, params.window_start, params.as_of)
+    return build_counter_by_day(spark, flags_path, f"{where.root}/daily_inc_by_day", params.window_start, params.as_of)
 
 
-def dormancy_risk_model(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, horizon: int = 30) -> DataFrame:
+def dormancy_risk_model(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, horizon: int = 30, stage_root=None) -> DataFrame:
     """Score every cohort subscriber's risk of going dormant within ``horizon`` days after the as-of day."""
     from quietline.plans.risk import score_dormancy_risk
 
-    params, plan = _plan(spark, data_dir, run_date)
+    params, plan = _plan(spark, data_dir, run_date, stage_root=stage_root)
     ledger, _ = _dense(params, plan)
     return score_dormancy_risk(plan.counter, ledger, plan.cohort, params, horizon).scores

@@ -41,11 +41,10 @@ def idle_days(
     if start > end:
         raise ValueError(f"day range is reversed: {start} > {end}")
     day = F.col(day_col)
-    per_key = (
-        active.where(day.between(F.lit(start), F.lit(end)))
-        .groupBy(*keys)
-        .agg(F.array_sort(F.collect_set(day)).alias("_active"))
-    )
+    # Distinct (key, day) pairs first: a hash aggregate with map-side combine, so a
+    # key holding a large share of the rows reaches the shuffle as one row per day.
+    pairs = active.where(day.between(F.lit(start), F.lit(end))).select(*keys, day_col).distinct()
+    per_key = pairs.groupBy(*keys).agg(F.array_sort(F.collect_list(day_col)).alias("_active"))
     base = entities.select(*keys).join(per_key, keys, "left")
     # Run i starts at anchor a_i (the day before the window, then each active day)
     # and ends the day before the next anchor (the day after the window for the last).

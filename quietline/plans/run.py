@@ -112,3 +112,17 @@ def run_dormancy(spark: SparkSession, raw: RawTables, params: RunParams, where:
     write_subscriber_activity(spark, raw, cohort, params, where)
     write_postpaid_daily_charges(spark, raw, cohort, params, where)
     return write_daily_idle_days(spark, params, where)
+
+
+def written_plan(spark: SparkSession, params: RunParams, where: StageLocations) -> stages.DormancyPlan:
+    """The tables a finished run wrote, in the shape of :func:`stages.dormancy_plan`.
+
+    Reports read these instead of recomputing the job: a report on the as-of day
+    then reads one ``daily_inc`` partition.
+    """
+    return stages.DormancyPlan(
+        cohort=read_stage(spark, where.subs_base, SUBS_BASE),
+        activity=read_stage(spark, where.subs_activity, SUBS_ACTIVITY),
+        post_charge=this_run_charges(spark, params, where),
+        counter=read_stage(spark, where.daily_inc, DAILY_INC),
+    )

@@ -79,3 +79,15 @@ def test_scan_days_matches_on_a_gap_free_range(spark, small_dir, con):
     df = steps.scan_days(spark, small_dir, "2023-11-07", "2023-11-20")
     sql = "SELECT * FROM usage_cdr WHERE LOAD_DATE BETWEEN DATE '2023-11-07' AND DATE '2023-11-20'"
     assert mismatch(df, con, sql) is None
+
+
+def test_reports_read_a_finished_run(spark, small_dir, con, scratch):
+    root = scratch + "/run"
+    jobs.dormancy_run(spark, small_dir, stage_root=root)
+    for job, sql in [
+        (jobs.dormant_segment, reports.DORMANT_SEGMENT_SQL),
+        (jobs.usage_totals, reports.USAGE_TOTALS_SQL),
+        (jobs.refund_cancelled_usage, reports.REFUND_CANCELLED_USAGE_SQL),
+        (jobs.idle_streak_histogram, reports.IDLE_STREAK_HISTOGRAM_SQL),
+    ]:
+        assert mismatch(job(spark, small_dir, stage_root=root), con, sql) is None
