@@ -327,6 +327,15 @@ def idle_streak_histogram(spark: SparkSession, data_dir: str, run_date=SAMPLE_RU
     return reports.idle_streak_histogram(plan.counter, params.as_of)
 
 
+def account_idle_days(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, stage_root=None) -> DataFrame:
+    """Idle days per billing account of the cohort on every window day."""
+    from quietline.plans import reports
+
+    params, plan = _plan(spark, data_dir, run_date, stage_root=stage_root)
+    ledger, _ = _dense(params, plan)
+    return reports.account_idle_days(plan.cohort, ledger, params.window_start, params.as_of)
+
+
 # --- audits -------------------------------------------------------------------------
 def load_day_profile(spark: SparkSession, data_dir: str, start="2023-10-01", end="2024-03-31") -> DataFrame:
     """Per load day of the span: volume, event-day spread, late and unresolved records."""

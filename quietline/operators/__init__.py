@@ -9,7 +9,13 @@ from quietline.operators.cohort import (
     join_subscriber,
     project_profile,
 )
-from quietline.operators.ledger import daily_ledger, densify_days, flag_activity, union_usage_charges
+from quietline.operators.ledger import (
+    daily_ledger,
+    densify_days,
+    flag_activity,
+    union_periods,
+    union_usage_charges,
+)
 from quietline.operators.streaks import idle_days, idle_streak, previous_day
 from quietline.operators.usage import daily_usage, filter_usage, restrict_to_cohort
 
@@ -33,5 +39,6 @@ __all__ = [
     "project_profile",
     "prorate_daily",
     "restrict_to_cohort",
+    "union_periods",
     "union_usage_charges",
 ]

@@ -14,6 +14,16 @@ from quietline.schemas import KEY, LEDGER, MEASURES
 LEDGER_COLUMNS = [f.name for f in LEDGER.fields]
 
 
+def union_periods(*frames: DataFrame) -> DataFrame:
+    """Stack frames of the same table from several periods (months or days), matching columns by name."""
+    if not frames:
+        raise ValueError("union_periods needs at least one frame")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def union_usage_charges(activity: DataFrame, aligned_charges: DataFrame) -> DataFrame:
     """Stack daily usage rows (load day dropped) and aligned charge rows; every row is kept."""
     return activity.select(*LEDGER_COLUMNS).unionByName(aligned_charges.select(*LEDGER_COLUMNS))

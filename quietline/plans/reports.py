@@ -231,6 +231,27 @@ def idle_streak_histogram(counter: DataFrame, as_of) -> DataFrame:
     return hist.withColumn("CUMULATIVE", F.sum("SUBSCRIBERS").over(upto))
 
 
+def account_idle_days(cohort: DataFrame, ledger: DataFrame, start, end) -> DataFrame:
+    """Idle days per billing account and window day: an account is active when any cohort subscriber on it is.
+
+    Corporate accounts hold many subscribers; the account's active days are
+    reduced to distinct (account, day) pairs with a map-side combine, so even an
+    account holding a large share of the cohort reaches the shuffle as one row
+    per day and task.
+    """
+    from quietline.functions.measures import is_active
+    from quietline.operators.streaks import idle_days
+
+    start, end = parse_date(start), parse_date(end)
+    accounts = cohort.groupBy("BAN_KEY").agg(F.count(F.lit(1)).alias("SUBSCRIBERS"))
+    keys = cohort.select("SUBS_KEY", "BAN_KEY")
+    active = ledger.where(is_active()).join(keys, ["SUBS_KEY", "BAN_KEY"], "left_semi").select("BAN_KEY", "PERIOD")
+    counter = idle_days(accounts.select("BAN_KEY"), active, ["BAN_KEY"], "PERIOD", start, end)
+    return counter.join(accounts, "BAN_KEY").select(
+        "period", F.col("BAN_KEY").alias("ban_key"), "SUBSCRIBERS", "ind"
+    )
+
+
 # Reference SQL (DuckDB) for the sample run, appended to the step CTEs.
 _P = "(SELECT as_of FROM dates)"
 DORMANT_SEGMENT_SQL = DORMANCY_CTES_SQL + f"""
@@ -334,3 +355,18 @@ IDLE_STREAK_HISTOGRAM_SQL = DORMANCY_CTES_SQL + f"""
 , h AS (SELECT ind AS IND, count(*) AS SUBSCRIBERS FROM daily_inc WHERE period = {_P} GROUP BY 1)
 SELECT IND, SUBSCRIBERS, CAST(sum(SUBSCRIBERS) OVER (ORDER BY IND) AS BIGINT) AS CUMULATIVE FROM h
 """
+ACCOUNT_IDLE_DAYS_SQL = DORMANCY_CTES_SQL + """
+, accounts AS (SELECT BAN_KEY, count(*) AS SUBSCRIBERS FROM cohort GROUP BY BAN_KEY)
+, acct_active AS (SELECT DISTINCT ban_key, period FROM flags WHERE ACTIVE)
+, acct_grid AS (
+  SELECT CAST(g.day AS DATE) AS period, a.BAN_KEY AS ban_key, a.SUBSCRIBERS
+  FROM accounts a CROSS JOIN dates
+  CROSS JOIN LATERAL (SELECT unnest(generate_series(CAST(dates.win_start AS TIMESTAMP),
+                                                    CAST(dates.as_of AS TIMESTAMP), INTERVAL 1 DAY)) AS day) g
+)
+SELECT g.period, g.ban_key, g.SUBSCRIBERS,
+       CAST(g.period - coalesce(max(CASE WHEN x.period IS NOT NULL THEN g.period END)
+            OVER (PARTITION BY g.ban_key ORDER BY g.period ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+            (SELECT CAST(win_start - 1 AS DATE) FROM dates)) AS INTEGER) AS ind
+FROM acct_grid g LEFT JOIN acct_active x ON x.ban_key = g.ban_key AND x.period = g.period
+"""

@@ -60,6 +60,7 @@ CASES = {
     "idle_streak_histogram": (jobs.idle_streak_histogram, reports.IDLE_STREAK_HISTOGRAM_SQL),
     "status_code_audit": (jobs.status_code_audit, audits.STATUS_CODE_AUDIT_SQL),
     "duplicate_cdr_audit": (jobs.duplicate_cdr_audit, audits.DUPLICATE_CDR_AUDIT_SQL),
+    "account_idle_days": (jobs.account_idle_days, reports.ACCOUNT_IDLE_DAYS_SQL),
 }
 
 
