@@ -8,10 +8,10 @@ is handled in ``foreachBatch`` with the same plan as the batch job:
 1. The batch's records are rolled up per load day, event day and key (map-side
    partial sums first, so a subscriber with a large share of the records costs a
    handful of rows) and restricted to the cohort.  These per-load rows are
-   written with dynamic partition overwrite on ``LOAD_DATE``.
-2. The totals of every (event day, key) the batch touched are recomputed from
-   the per-load table and upserted into the result table, partitioned by event
-   day; only the touched event days are rewritten.
+   written with dynamic partition overwrite on (event day, load day).
+2. Every event day the batch touched is recomputed from the per-load rows of
+   that day (a partition-pruned read) and replaced in the result table, which is
+   partitioned by event day; other days are not touched.
 3. Optionally the latest active day of every touched key is recomputed from the
    result and upserted into a key-bucketed idle-state table.
 
@@ -23,9 +23,10 @@ restarted stream resumes from its checkpoint at the first uncommitted load.
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quietline import schemas
@@ -128,25 +129,41 @@ def _apply_usage_batch(spark, batch, cohort, tables: StreamTables, sources, with
     if not loads:
         return
     per_load = restrict_to_cohort(daily_usage(filter_usage(batch, sources)), cohort)
+    # The event days this batch touches are gathered while writing (at most one per day of the span).
+    touched = Observation(f"touched-{uuid.uuid4().hex[:8]}")
+    observed = per_load.observe(
+        touched,
+        F.collect_set("PERIOD").alias("days"),
+        F.max(F.col("PERIOD").isNull().cast("int")).alias("null_day"),
+    )
     (
-        per_load.hint("rebalance", "LOAD_DATE")
+        observed.hint("rebalance", "PERIOD")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("LOAD_DATE")
+        .partitionBy("PERIOD", "LOAD_DATE")
         .parquet(tables.loads)
     )
-    stored = _read_if_present(spark, tables.loads)
-    if stored is None:
+    days = list(touched.get["days"] or [])
+    null_day = (touched.get["null_day"] or 0) == 1
+    if not days and not null_day:
         return
-    touched = stored.where(F.col("LOAD_DATE").isin(*loads)).select("PERIOD", *KEY).distinct()
-    if touched.isEmpty():
-        return
-    cols = ["PERIOD", *KEY]
-    relevant = stored.join(touched, _null_safe_on(stored, touched, cols), "left_semi")
-    totals = relevant.groupBy(*cols).agg(*[F.sum(m).alias(m) for m in MEASURES]).select(*DAILY_COLUMNS)
-    upsert_partitions(spark, totals, tables.daily, "PERIOD", cols)
+    in_days = F.col("PERIOD").isin(*days) if days else F.lit(False)
+    if null_day:
+        in_days = in_days | F.col("PERIOD").isNull()
+    stored = spark.read.parquet(tables.loads)
+    # Whole event-day partitions are recomputed from the per-load rows (the source
+    # of truth), so the result table is never read while it is being replaced.
+    totals = stored.where(in_days).groupBy("PERIOD", *KEY).agg(*[F.sum(m).alias(m) for m in MEASURES])
+    (
+        totals.select(*DAILY_COLUMNS)
+        .hint("rebalance", "PERIOD")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("PERIOD")
+        .parquet(tables.daily)
+    )
     if with_idle:
-        keys = touched.select(*KEY).distinct()
+        keys = stored.where(F.col("LOAD_DATE").isin(*loads)).select(*KEY).distinct()
         daily = spark.read.parquet(tables.daily).join(keys, list(KEY), "left_semi")
         latest = daily.groupBy(*KEY).agg(
             F.max(F.when(is_active(), F.col("PERIOD"))).alias("LAST_ACTIVE_DAY")
