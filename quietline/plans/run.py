@@ -22,6 +22,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,9 +61,13 @@ class StageLocations:
 
 def write_subscriber_base(spark: SparkSession, raw: RawTables, params: RunParams, where: StageLocations) -> DataFrame:
     """Write the cohort, replacing the previous one; a repeated key fails before anything is written."""
-    cohort = stages.subscriber_base(raw, params)
-    check_unique_keys(cohort)
-    overwrite_table(cohort, where.subs_base)
+    # Kept for the key check and the write; a lost block is recomputed from lineage.
+    cohort = stages.subscriber_base(raw, params).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        check_unique_keys(cohort)
+        overwrite_table(cohort, where.subs_base)
+    finally:
+        cohort.unpersist()
     return read_stage(spark, where.subs_base, SUBS_BASE)
 
 
