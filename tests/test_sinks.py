@@ -3,7 +3,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from quietline import schemas
 from quietline.sources.catalog import publish_table, sync_partitions
