@@ -17,11 +17,16 @@ from pyspark.sql import types as T
 from quietline import schemas
 from quietline.params import add_months_first, day_range, parse_date
 
-DATA_FILES = "*.parquet"
+# Data files of a table folder; markers, logs and checksums beside them are skipped.
+DATA_FILES = "*.{parq,parquet}"
 
 
 def conform(df: DataFrame, schema: T.StructType, what: str = "table") -> DataFrame:
-    """Select ``schema``'s columns from ``df`` by case-insensitive name, cast to the declared types."""
+    """Select ``schema``'s columns from ``df`` by case-insensitive name, cast to the declared types.
+
+    Stored text converted to a date or number goes through ``try_cast``: a
+    malformed value becomes NULL, as it would in the tables' source system.
+    """
     stored = {}
     for name in df.columns:
         stored.setdefault(name.lower(), name)
@@ -32,7 +37,13 @@ def conform(df: DataFrame, schema: T.StructType, what: str = "table") -> DataFra
     for f in schema.fields:
         source = df[stored[f.name.lower()]]
         current = df.schema[stored[f.name.lower()]].dataType
-        columns.append((source if current == f.dataType else source.cast(f.dataType)).alias(f.name))
+        if current == f.dataType:
+            columns.append(source.alias(f.name))
+        elif isinstance(current, T.StringType):
+            # Text that does not parse becomes NULL instead of failing the whole read.
+            columns.append(source.try_cast(f.dataType).alias(f.name))
+        else:
+            columns.append(source.cast(f.dataType).alias(f.name))
     return df.select(*columns)
 
 

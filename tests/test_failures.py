@@ -82,3 +82,21 @@ def test_empty_cohort_gives_empty_counter(spark):
     raw = case.raw_tables(spark)
     plan = stages.dormancy_plan(raw, RunParams("2025-03-07", 5))
     assert plan.counter.count() == 0
+
+
+def test_declared_read_accepts_parq_files_and_text_dates(spark, scratch):
+    from pyspark.sql import types as T
+
+    folder = scratch + "/snap"
+    # Made-up rows with dates stored as text, one of them malformed.
+    rows = [("2023-12-01", 1, 10, 1, "A"), ("2023-12-3x", 2, 20, 1, "S")]
+    schema = "TIME_KEY string, SUBS_KEY bigint, BAN_KEY bigint, RTC_ACTIVE_IND int, DW_STATUS_KEY string"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(folder)
+    import glob
+    import os
+
+    for f in glob.glob(folder + "/*.parquet"):
+        os.rename(f, f[: -len(".parquet")] + ".parq")
+    df = readers.read_declared(spark, folder, schemas.SNAPSHOT)
+    assert isinstance(df.schema["TIME_KEY"].dataType, T.DateType)
+    assert sorted((r["SUBS_KEY"], r["TIME_KEY"]) for r in df.collect()) == [(1, dt.date(2023, 12, 1)), (2, None)]
