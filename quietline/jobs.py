@@ -257,6 +257,14 @@ def daily_dormancy_trend(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN
     return reports.daily_dormancy_trend(_plan(spark, data_dir, run_date, stage_root=stage_root)[1].counter)
 
 
+def segment_dormancy_trend(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, stage_root=None) -> DataFrame:
+    """Daily dormancy trend per plan group and payment kind."""
+    from quietline.plans import reports
+
+    params, plan = _plan(spark, data_dir, run_date, stage_root=stage_root)
+    return reports.segment_dormancy_trend(plan.counter, plan.cohort)
+
+
 def reactivated_subscribers(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, threshold: int = 30, stage_root=None) -> DataFrame:
     from quietline.plans import reports
 

@@ -90,6 +90,18 @@ def daily_dormancy_trend(counter: DataFrame) -> DataFrame:
     )
 
 
+def segment_dormancy_trend(counter: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Per day, plan group and payment kind: cohort keys, active keys, keys idle 30+ days, mean counter."""
+    ind = F.col("ind")
+    rows = _with_profile(counter, cohort)
+    return rows.groupBy("period", "PP_GROUP_TYPE", "PREPAID_IND").agg(
+        F.count(F.lit(1)).alias("COHORT"),
+        _count_if(ind == 0).alias("ACTIVE"),
+        _count_if(ind >= DORMANT_DAYS).alias("IDLE_30"),
+        F.avg(ind.cast("double")).alias("MEAN_IND"),
+    )
+
+
 def reactivated_subscribers(counter: DataFrame, threshold: int = DORMANT_DAYS) -> DataFrame:
     """Active days that follow at least ``threshold`` idle days (a key may come back several times)."""
     prev = previous_day(counter, COUNTER_KEY)
@@ -370,3 +382,9 @@ SELECT g.period, g.ban_key, g.SUBSCRIBERS,
             (SELECT CAST(win_start - 1 AS DATE) FROM dates)) AS INTEGER) AS ind
 FROM acct_grid g LEFT JOIN acct_active x ON x.ban_key = g.ban_key AND x.period = g.period
 """
+SEGMENT_DORMANCY_TREND_SQL = DORMANCY_CTES_SQL + """
+SELECT i.period, k.PP_GROUP_TYPE, k.PREPAID_IND, count(*) AS COHORT, count(*) FILTER (WHERE i.ind = 0) AS ACTIVE,
+       count(*) FILTER (WHERE i.ind >= 30) AS IDLE_30, avg(i.ind) AS MEAN_IND
+FROM daily_inc i JOIN cohort k ON k.SUBS_KEY = i.subs_key AND k.BAN_KEY = i.ban_key
+GROUP BY 1, 2, 3
+"""

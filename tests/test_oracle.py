@@ -61,6 +61,7 @@ CASES = {
     "status_code_audit": (jobs.status_code_audit, audits.STATUS_CODE_AUDIT_SQL),
     "duplicate_cdr_audit": (jobs.duplicate_cdr_audit, audits.DUPLICATE_CDR_AUDIT_SQL),
     "account_idle_days": (jobs.account_idle_days, reports.ACCOUNT_IDLE_DAYS_SQL),
+    "segment_dormancy_trend": (jobs.segment_dormancy_trend, reports.SEGMENT_DORMANCY_TREND_SQL),
 }
 
 
