@@ -264,7 +264,7 @@ def account_idle_days(cohort: DataFrame, ledger: DataFrame, start, end) -> DataF
     )
 
 
-# Reference SQL (DuckDB) for the sample run, appended to the step CTEs.
+# Expected-result SQL (DuckDB) for the sample run, appended to the step CTEs.
 _P = "(SELECT as_of FROM dates)"
 DORMANT_SEGMENT_SQL = DORMANCY_CTES_SQL + f"""
 SELECT i.subs_key AS SUBS_KEY, i.ban_key AS BAN_KEY, i.ind AS IDLE_DAYS, k.PP_GROUP_TYPE, k.PREPAID_IND,

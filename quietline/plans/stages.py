@@ -96,7 +96,7 @@ def dormancy_plan(raw: RawTables, params: RunParams, check: bool = True) -> Dorm
     return DormancyPlan(cohort, activity, post_charge, idle_counter(cohort, activity, post_charge, params))
 
 
-# Reference SQL (DuckDB) of the steps, over the raw tables registered under their
+# Expected-result SQL (DuckDB) of the steps, over the raw tables registered under their
 # own names.  Tests compare the Spark plans with it; each query's SQL appends its
 # final SELECT to the step CTEs of the sample run (D = 2024-03-20, L = 130).
 def dormancy_ctes_sql(run_date: str = "2024-03-20", lookback: int = 130) -> str:

@@ -185,7 +185,7 @@ def customer_order_idle_days(
     return streaks.idle_days(customers, orders, ["c_custkey"], "DAY", parse_date(start), parse_date(end))
 
 
-# Reference SQL (DuckDB) of the steps for the sample run.
+# Expected-result SQL (DuckDB) of the steps for the sample run.
 SCAN_TABLE_SQL = "SELECT * FROM dim_subscriber"
 SCAN_MONTHS_SQL = """
 SELECT *, CAST(date_trunc('month', TIME_KEY) AS DATE) AS SNAPSHOT_MONTH FROM rtc_monthly

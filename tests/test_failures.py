@@ -11,7 +11,7 @@ from quietline.plans import run, stages
 from quietline.plans.run import StageLocations
 from quietline.sources import readers
 from quietline.sources.tables import RawTables
-from tests import fixture_case as case
+from tests import hand_case as case
 
 
 def test_run_date_and_lookback_are_validated():

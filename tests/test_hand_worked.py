@@ -6,7 +6,7 @@ from quietline.params import RunParams
 from quietline.plans import stages
 from quietline.operators.streaks import idle_streak, previous_day
 from quietline.operators.ledger import densify_days, flag_activity, daily_ledger
-from tests import fixture_case as case
+from tests import hand_case as case
 
 
 def _by_key(df):

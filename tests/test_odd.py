@@ -25,7 +25,7 @@ ODD_CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(ODD_CASES))
-def test_odd_rows_match_reference_sql(spark, odd_dir, name):
+def test_odd_rows_match_expected_sql(spark, odd_dir, name):
     job, sql = ODD_CASES[name]
     assert mismatch(job(spark, odd_dir), connect(odd_dir), sql) is None
 

@@ -1,4 +1,4 @@
-"""Every query with reference SQL equals DuckDB over the same tables (smallest scale)."""
+"""Every query with expected-result SQL equals DuckDB over the same tables (smallest scale)."""
 
 import pytest
 
@@ -71,7 +71,7 @@ def con(small_dir):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, small_dir, con, name):
+def test_query_matches_expected_sql(spark, small_dir, con, name):
     job, sql = CASES[name]
     assert mismatch(job(spark, small_dir), con, sql) is None
 
