@@ -12,8 +12,9 @@ is handled in ``foreachBatch`` with the same plan as the batch job:
 2. Every event day the batch touched is recomputed from the per-load rows of
    that day (a partition-pruned read) and replaced in the result table, which is
    partitioned by event day; other days are not touched.
-3. Optionally the latest active day of every touched key is recomputed from the
-   result and upserted into a key-bucketed idle-state table.
+3. Optionally each key's set of active event days (bounded by the days of the
+   span) is updated from the touched event days only, in a key-bucketed
+   idle-state table that also holds the latest active day.
 
 Every write is derived from data already on disk, so replaying a micro-batch
 after a failure rewrites the same rows: nothing is lost or counted twice, and a
@@ -86,44 +87,6 @@ def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols) -> F.Column:
-    cond = None
-    for c in cols:
-        part = left[c].eqNullSafe(right[c])
-        cond = part if cond is None else cond & part
-    return cond
-
-
-def upsert_partitions(spark: SparkSession, new_rows: DataFrame, table: str, part_col: str, key_cols) -> None:
-    """Replace the rows of ``new_rows``' keys in ``table`` and keep all others.
-
-    Only the partitions holding new rows are read and rewritten.  The merged rows
-    are checkpointed to the shared folder first, so the rewrite never reads files
-    it is replacing.
-    """
-    key_cols = list(key_cols)
-    parts = [r[0] for r in new_rows.select(part_col).distinct().collect()]
-    old = _read_if_present(spark, table)
-    merged = new_rows
-    if old is not None and parts:
-        wanted = [p for p in parts if p is not None]
-        cond = F.col(part_col).isin(*wanted) if wanted else F.lit(False)
-        if None in parts:
-            cond = cond | F.col(part_col).isNull()
-        old = old.where(cond).select(*new_rows.columns)
-        ids = new_rows.select(*key_cols)
-        keep = old.join(ids, _null_safe_on(old, ids, key_cols), "left_anti")
-        merged = keep.unionByName(new_rows)
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.hint("rebalance", part_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(part_col)
-        .parquet(table)
-    )
-
-
 def _apply_usage_batch(spark, batch, cohort, tables: StreamTables, sources, with_idle: bool) -> None:
     loads = [r[0] for r in batch.select("LOAD_DATE").distinct().collect()]
     if not loads:
@@ -163,13 +126,56 @@ def _apply_usage_batch(spark, batch, cohort, tables: StreamTables, sources, with
         .parquet(tables.daily)
     )
     if with_idle:
-        keys = stored.where(F.col("LOAD_DATE").isin(*loads)).select(*KEY).distinct()
-        daily = spark.read.parquet(tables.daily).join(keys, list(KEY), "left_semi")
-        latest = daily.groupBy(*KEY).agg(
-            F.max(F.when(is_active(), F.col("PERIOD"))).alias("LAST_ACTIVE_DAY")
+        touched_days = spark.read.parquet(tables.daily).where(in_days & F.col("PERIOD").isNotNull())
+        update_idle_state(spark, touched_days, tables)
+
+
+def update_idle_state(spark: SparkSession, touched_days: DataFrame, tables: StreamTables) -> None:
+    """Fold the recomputed totals of the touched event days into each key's set of active days.
+
+    The state keeps, per key, its sorted active event days (at most one per day
+    of the data span) and the latest of them, bucketed by a hash of the key.  A
+    touched day is removed from the set and added back only if it is still
+    active, so a late refund can turn a day idle again.  Only buckets holding a
+    touched key are read and rewritten.
+    """
+    bucket = F.pmod(F.xxhash64(*KEY), F.lit(IDLE_BUCKETS)).cast("int")
+    changes = (
+        touched_days.select(*KEY, "PERIOD", is_active().alias("_active"))
+        .groupBy(*KEY)
+        .agg(
+            F.collect_list("PERIOD").alias("_touched"),
+            F.collect_list(F.when(F.col("_active"), F.col("PERIOD"))).alias("_now_active"),
+        )
+        .withColumn("BUCKET", bucket)
+    )
+    buckets = [r[0] for r in changes.select("BUCKET").distinct().collect()]
+    if not buckets:
+        return
+    old = _read_if_present(spark, tables.idle_state)
+    empty = F.array().cast("array<date>")
+    if old is None:
+        merged = changes.select(*KEY, F.array_sort("_now_active").alias("ACTIVE_DAYS"), "BUCKET")
+    else:
+        old = old.where(F.col("BUCKET").isin(*buckets)).select(*KEY, "ACTIVE_DAYS", "BUCKET")
+        joined = old.join(changes, [*KEY, "BUCKET"], "full_outer")
+        days = F.when(F.col("_touched").isNull(), F.col("ACTIVE_DAYS")).otherwise(
+            F.array_sort(
+                F.array_union(
+                    F.array_except(F.coalesce(F.col("ACTIVE_DAYS"), empty), F.col("_touched")),
+                    F.col("_now_active"),
+                )
+            )
         )
-        bucket = F.pmod(F.xxhash64(*KEY), F.lit(IDLE_BUCKETS)).cast("int")
-        upsert_partitions(spark, latest.withColumn("BUCKET", bucket), tables.idle_state, "BUCKET", list(KEY))
+        merged = joined.select(*KEY, days.alias("ACTIVE_DAYS"), "BUCKET")
+    # Checkpointed to the shared folder, so the rewrite never reads files it replaces.
+    merged = merged.withColumn("LAST_ACTIVE_DAY", F.array_max("ACTIVE_DAYS")).checkpoint(eager=True)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("BUCKET")
+        .parquet(tables.idle_state)
+    )
 
 
 def run_usage_stream(
