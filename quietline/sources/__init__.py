@@ -1,6 +1,7 @@
 """Readers and writers: declared-schema Parquet scans, stage-table sinks and catalog publishing."""
 
 from quietline.sources.catalog import publish_table, sync_partitions
+from quietline.sources.folders import scan_day_folders, scan_month_folders
 from quietline.sources.readers import (
     conform,
     read_declared,
@@ -21,7 +22,9 @@ __all__ = [
     "read_declared",
     "read_stage",
     "scan_all_partitions",
+    "scan_day_folders",
     "scan_days",
+    "scan_month_folders",
     "scan_months",
     "scan_table",
     "shared_dir",
