@@ -10,13 +10,26 @@ Every job returns a DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from quietline.params import DEFAULT_LOOKBACK, SAMPLE_RUN_DATE, RunParams
-from quietline.plans import run
+from quietline import schemas
+from quietline.operators.cohort import filter_cohort
+from quietline.operators.ledger import daily_ledger, densify_days
+from quietline.params import DEFAULT_LOOKBACK, SAMPLE_RUN_DATE, RunParams, day_range, parse_date
+from quietline.plans import approx, audits, reports, run, stages
+from quietline.plans.audits import charge_quarantine_reason, split_quarantine, usage_quarantine_reason
+from quietline.plans.recurrence import build_counter_by_day, write_activity_flags
+from quietline.plans.restart import resume_activity
+from quietline.plans.risk import score_dormancy_risk
 from quietline.plans.run import StageLocations
-from quietline.sources.tables import RawTables
-from quietline.sources.writers import new_run_dir
+from quietline.schemas import DAILY_INC, SUBS_ACTIVITY
+from quietline.sources.catalog import publish_table, sync_partitions
+from quietline.sources.readers import read_declared
+from quietline.sources.tables import RawTables, table_path
+from quietline.sources import writers
+from quietline.sources.writers import new_run_dir, read_stage
 
 
 def _stage(spark: SparkSession, stage_root: str | None, label: str) -> StageLocations:
@@ -105,9 +118,6 @@ def overwrite_days(
     stage_root=None,
 ) -> DataFrame:
     """Write an earlier run's daily usage, then replace this run's load days; return the whole table."""
-    from quietline.schemas import SUBS_ACTIVITY
-    from quietline.sources.writers import read_stage
-
     raw = RawTables.from_folder(spark, data_dir)
     where = _stage(spark, stage_root, "overwrite_days")
     for day in (previous_run_date, run_date):
@@ -123,8 +133,6 @@ def activity_restart(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DAT
     Load days the commit log shows as completed for this run date are kept; every
     other day of the range, including one written only in part, is rewritten.
     """
-    from quietline.plans.restart import resume_activity
-
     raw = RawTables.from_folder(spark, data_dir)
     params = RunParams(run_date)
     where = _stage(spark, stage_root, "activity_restart")
@@ -148,11 +156,6 @@ def publish_idle_table(
     spark: SparkSession, data_dir: str, table: str | None = None, run_date=SAMPLE_RUN_DATE, stage_root=None
 ) -> DataFrame:
     """Run the job, publish ``daily_inc`` as an external day-partitioned table and query it by name."""
-    import uuid
-
-    from quietline.schemas import DAILY_INC
-    from quietline.sources.catalog import publish_table
-
     where = _stage(spark, stage_root, "publish_idle_table")
     dormancy_run(spark, data_dir, run_date, stage_root=where.root)
     name = table or f"daily_inc_{uuid.uuid4().hex[:8]}"
@@ -169,12 +172,6 @@ def sync_idle_partitions(
     stage_root=None,
 ) -> DataFrame:
     """Publish ``daily_inc``, detach the days before ``keep_from`` and attach ``keep_from``..P."""
-    import uuid
-
-    from quietline.params import day_range, parse_date
-    from quietline.schemas import DAILY_INC
-    from quietline.sources.catalog import publish_table, sync_partitions
-
     params = RunParams(run_date)
     where = _stage(spark, stage_root, "sync_idle_partitions")
     dormancy_run(spark, data_dir, run_date, stage_root=where.root)
@@ -189,39 +186,25 @@ def sync_idle_partitions(
 
 def usage_schema_validation(spark: SparkSession, data_dir: str, stage_root=None) -> DataFrame:
     """Quarantine usage records no measure can use; write them apart and return them."""
-    from quietline import schemas
-    from quietline.plans.audits import split_quarantine, usage_quarantine_reason
-    from quietline.sources.readers import read_declared
-    from quietline.sources.tables import table_path
-    from quietline.sources.writers import overwrite_table
-
     usage = read_declared(spark, table_path(data_dir, "usage_cdr"), schemas.USAGE)
     _, bad = split_quarantine(usage, usage_quarantine_reason())
     target = f"{_stage(spark, stage_root, 'usage_quarantine').root}/usage_quarantine"
-    overwrite_table(bad, target)
+    writers.overwrite_table(bad, target)
     return spark.read.parquet(target).select("CDR_ID", "LOAD_DATE", "REASON")
 
 
 def charge_schema_validation(spark: SparkSession, data_dir: str, stage_root=None) -> DataFrame:
     """Quarantine invoice lines that cannot be spread over days; write them apart and return them."""
-    from quietline import schemas
-    from quietline.plans.audits import charge_quarantine_reason, split_quarantine
-    from quietline.sources.readers import read_declared
-    from quietline.sources.tables import table_path
-    from quietline.sources.writers import overwrite_table
-
     charges = read_declared(spark, table_path(data_dir, "fct_charge"), schemas.CHARGE, recursive=True)
     _, bad = split_quarantine(charges, charge_quarantine_reason())
     target = f"{_stage(spark, stage_root, 'charge_quarantine').root}/charge_quarantine"
-    overwrite_table(bad, target)
+    writers.overwrite_table(bad, target)
     return spark.read.parquet(target).select("INVOICE_KEY", "LINE_NO", "REASON")
 
 
 # --- reports on the counter -------------------------------------------------------
 def _plan(spark: SparkSession, data_dir: str, run_date, lookback: int = DEFAULT_LOOKBACK, stage_root=None):
     """Reports read a finished run's tables under ``stage_root``, or plan the job from the raw tables."""
-    from quietline.plans import stages
-
     params = RunParams(run_date, lookback)
     if stage_root:
         return params, run.written_plan(spark, params, StageLocations(stage_root))
@@ -229,8 +212,6 @@ def _plan(spark: SparkSession, data_dir: str, run_date, lookback: int = DEFAULT_
 
 
 def _dense(params, plan):
-    from quietline.operators.ledger import daily_ledger, densify_days
-    from quietline.plans import stages
 
     ledger = daily_ledger(stages.ledger_rows(plan.activity, plan.post_charge, params))
     return ledger, densify_days(plan.cohort, ledger, params.window_start, params.as_of)
@@ -238,53 +219,43 @@ def _dense(params, plan):
 
 def dormant_segment(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, threshold: int = 30, stage_root=None) -> DataFrame:
     """Cohort subscribers idle at least ``threshold`` days on the as-of day, for re-engagement."""
-    from quietline.plans import reports
-
     params, plan = _plan(spark, data_dir, run_date, stage_root=stage_root)
     return reports.dormant_segment(plan.counter, plan.cohort, params.as_of, threshold)
 
 
 def dormancy_profile_mix(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, stage_root=None) -> DataFrame:
-    from quietline.plans import reports
 
     params, plan = _plan(spark, data_dir, run_date, stage_root=stage_root)
     return reports.dormancy_profile_mix(plan.counter, plan.cohort, params.as_of)
 
 
 def daily_dormancy_trend(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, stage_root=None) -> DataFrame:
-    from quietline.plans import reports
 
     return reports.daily_dormancy_trend(_plan(spark, data_dir, run_date, stage_root=stage_root)[1].counter)
 
 
 def segment_dormancy_trend(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, stage_root=None) -> DataFrame:
     """Daily dormancy trend per plan group and payment kind."""
-    from quietline.plans import reports
-
     params, plan = _plan(spark, data_dir, run_date, stage_root=stage_root)
     return reports.segment_dormancy_trend(plan.counter, plan.cohort)
 
 
 def reactivated_subscribers(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, threshold: int = 30, stage_root=None) -> DataFrame:
-    from quietline.plans import reports
 
     return reports.reactivated_subscribers(_plan(spark, data_dir, run_date, stage_root=stage_root)[1].counter, threshold)
 
 
 def longest_idle_run(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, stage_root=None) -> DataFrame:
-    from quietline.plans import reports
 
     return reports.longest_idle_run(_plan(spark, data_dir, run_date, stage_root=stage_root)[1].counter)
 
 
 def activity_span(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, stage_root=None) -> DataFrame:
-    from quietline.plans import reports
 
     return reports.activity_span(_plan(spark, data_dir, run_date, stage_root=stage_root)[1].counter)
 
 
 def usage_totals(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, stage_root=None) -> DataFrame:
-    from quietline.plans import reports
 
     params, plan = _plan(spark, data_dir, run_date, stage_root=stage_root)
     ledger, _ = _dense(params, plan)
@@ -292,44 +263,37 @@ def usage_totals(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, s
 
 
 def monthly_active_subscribers(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, stage_root=None) -> DataFrame:
-    from quietline.plans import reports
 
     return reports.monthly_active_subscribers(_plan(spark, data_dir, run_date, stage_root=stage_root)[1].counter)
 
 
 def inflow_retention(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, stage_root=None) -> DataFrame:
-    from quietline.plans import reports
 
     params, plan = _plan(spark, data_dir, run_date, stage_root=stage_root)
     return reports.inflow_retention(plan.counter, plan.cohort, params.as_of)
 
 
 def dormancy_transitions(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, stage_root=None) -> DataFrame:
-    from quietline.plans import reports
 
     return reports.dormancy_transitions(_plan(spark, data_dir, run_date, stage_root=stage_root)[1].counter)
 
 
 def charge_only_active_days(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, stage_root=None) -> DataFrame:
-    from quietline.plans import reports
 
     return reports.charge_only_active_days(_dense(*_plan(spark, data_dir, run_date, stage_root=stage_root))[1])
 
 
 def null_charge_hidden_usage(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, stage_root=None) -> DataFrame:
-    from quietline.plans import reports
 
     return reports.null_charge_hidden_usage(_dense(*_plan(spark, data_dir, run_date, stage_root=stage_root))[1])
 
 
 def refund_cancelled_usage(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, stage_root=None) -> DataFrame:
-    from quietline.plans import reports
 
     return reports.refund_cancelled_usage(_dense(*_plan(spark, data_dir, run_date, stage_root=stage_root))[1])
 
 
 def idle_streak_histogram(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, stage_root=None) -> DataFrame:
-    from quietline.plans import reports
 
     params, plan = _plan(spark, data_dir, run_date, stage_root=stage_root)
     return reports.idle_streak_histogram(plan.counter, params.as_of)
@@ -337,8 +301,6 @@ def idle_streak_histogram(spark: SparkSession, data_dir: str, run_date=SAMPLE_RU
 
 def account_idle_days(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, stage_root=None) -> DataFrame:
     """Idle days per billing account of the cohort on every window day."""
-    from quietline.plans import reports
-
     params, plan = _plan(spark, data_dir, run_date, stage_root=stage_root)
     ledger, _ = _dense(params, plan)
     return reports.account_idle_days(plan.cohort, ledger, params.window_start, params.as_of)
@@ -347,13 +309,10 @@ def account_idle_days(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DA
 # --- audits -------------------------------------------------------------------------
 def load_day_profile(spark: SparkSession, data_dir: str, start="2023-10-01", end="2024-03-31") -> DataFrame:
     """Per load day of the span: volume, event-day spread, late and unresolved records."""
-    from quietline.plans import audits
-
     return audits.load_day_profile(spark, RawTables.from_folder(spark, data_dir).usage, start, end)
 
 
 def late_usage_audit(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE) -> DataFrame:
-    from quietline.plans import audits
 
     params = RunParams(run_date)
     first, last = params.loads_read
@@ -362,7 +321,6 @@ def late_usage_audit(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DAT
 
 
 def foreign_account_usage(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE) -> DataFrame:
-    from quietline.plans import audits, stages
 
     params = RunParams(run_date)
     raw = RawTables.from_folder(spark, data_dir)
@@ -370,8 +328,6 @@ def foreign_account_usage(spark: SparkSession, data_dir: str, run_date=SAMPLE_RU
 
 
 def cohort_rejects(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE) -> DataFrame:
-    from quietline.operators.cohort import filter_cohort
-    from quietline.plans import audits
 
     params = RunParams(run_date)
     raw = RawTables.from_folder(spark, data_dir)
@@ -380,33 +336,28 @@ def cohort_rejects(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE)
 
 
 def status_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    from quietline.plans import audits
 
     return audits.status_code_audit(RawTables.from_folder(spark, data_dir).snapshot)
 
 
 def duplicate_cdr_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    from quietline.plans import audits
 
     return audits.duplicate_cdr_audit(RawTables.from_folder(spark, data_dir).usage)
 
 
 # --- approximate ----------------------------------------------------------------------
 def approx_active_subscribers(spark: SparkSession, data_dir: str, start="2023-10-01", end="2024-03-31") -> DataFrame:
-    from quietline.plans import approx
 
     return approx.approx_active_subscribers(RawTables.from_folder(spark, data_dir).usage, start, end)
 
 
 def approx_idle_quantiles(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, stage_root=None) -> DataFrame:
-    from quietline.plans import approx
 
     params, plan = _plan(spark, data_dir, run_date, stage_root=stage_root)
     return approx.approx_idle_quantiles(plan.counter, plan.cohort, params.as_of)
 
 
 def approx_usage_quantiles(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, stage_root=None) -> DataFrame:
-    from quietline.plans import approx
 
     params, plan = _plan(spark, data_dir, run_date, stage_root=stage_root)
     ledger, _ = _dense(params, plan)
@@ -418,8 +369,6 @@ def idle_streak_recurrence(spark: SparkSession, data_dir: str, run_date=SAMPLE_R
 
     The flags and the day-by-day counter are written under ``stage_root``.
     """
-    from quietline.plans.recurrence import build_counter_by_day, write_activity_flags
-
     params, plan = _plan(spark, data_dir, run_date)
     where = _stage(spark, stage_root, "idle_streak_recurrence")
     flags_path = f"{where.root}/activity_flags"
@@ -429,8 +378,6 @@ def idle_streak_recurrence(spark: SparkSession, data_dir: str, run_date=SAMPLE_R
 
 def dormancy_risk_model(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, horizon: int = 30, stage_root=None) -> DataFrame:
     """Score every cohort subscriber's risk of going dormant within ``horizon`` days after the as-of day."""
-    from quietline.plans.risk import score_dormancy_risk
-
     params, plan = _plan(spark, data_dir, run_date, stage_root=stage_root)
     ledger, _ = _dense(params, plan)
     return score_dormancy_risk(plan.counter, ledger, plan.cohort, params, horizon).scores
