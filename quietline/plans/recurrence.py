@@ -14,6 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quietline.operators.ledger import daily_ledger, densify_days, flag_activity
 from quietline.params import RunParams, day_range
@@ -22,6 +23,12 @@ from quietline.schemas import DAILY_INC
 from quietline.sources.writers import overwrite_table, read_stage
 
 COUNTER_KEY = ["subs_key", "ban_key"]
+FLAGS_DAY = T.StructType(
+    [T.StructField("subs_key", T.LongType()), T.StructField("ban_key", T.LongType()), T.StructField("ACTIVE", T.BooleanType())]
+)
+COUNTER_DAY = T.StructType(
+    [T.StructField("subs_key", T.LongType()), T.StructField("ban_key", T.LongType()), T.StructField("ind", T.IntegerType())]
+)
 
 
 def write_activity_flags(plan: stages.DormancyPlan, params: RunParams, path: str) -> None:
@@ -44,9 +51,11 @@ def next_day_counter(flags_today: DataFrame, counter_yesterday: DataFrame | None
 def build_counter_by_day(spark: SparkSession, flags_path: str, counter_path: str, first: dt.date, last: dt.date) -> DataFrame:
     """Write the counter of each day ``first``..``last`` in order; return the table read back."""
     for day in day_range(first, last):
-        flags = spark.read.parquet(f"{flags_path}/period={day.isoformat()}")
+        # Known schemas: each step reads two small day folders without inferring them.
+        flags = spark.read.schema(FLAGS_DAY).parquet(f"{flags_path}/period={day.isoformat()}")
         prev = None
         if day > first:
-            prev = spark.read.parquet(f"{counter_path}/period={(day - dt.timedelta(days=1)).isoformat()}")
+            yesterday = (day - dt.timedelta(days=1)).isoformat()
+            prev = spark.read.schema(COUNTER_DAY).parquet(f"{counter_path}/period={yesterday}")
         next_day_counter(flags, prev).write.mode("overwrite").parquet(f"{counter_path}/period={day.isoformat()}")
     return read_stage(spark, counter_path, DAILY_INC)
