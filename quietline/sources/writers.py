@@ -79,7 +79,7 @@ def overwrite_days(df: DataFrame, path: str, day_col: str, start, end, days=None
         .partitionBy(day_col)
         .parquet(path)
     )
-    present = set(written.get["days"] or [])
+    present = set(observed_value(written, "days") or [])
     empty = [d for d in days if d not in present]
     if empty:
         spark = df.sparkSession
@@ -90,6 +90,15 @@ def overwrite_days(df: DataFrame, path: str, day_col: str, start, end, days=None
     return empty
 
 
+def observed_value(observation: Observation, name: str):
+    """A metric gathered while writing; None when no task ran (an input with no partitions)."""
+    try:
+        return observation.get[name]
+    except Exception:
+        # Without any task there are no metrics to report, and no row was written.
+        return None
+
+
 def read_stage(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a stage table written by these sinks, in its declared column order."""
     return conform(spark.read.parquet(path), schema, what=path)

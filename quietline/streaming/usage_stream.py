@@ -36,6 +36,7 @@ from quietline.operators.usage import daily_usage, event_day, filter_usage, rest
 from quietline.params import USAGE_SOURCES
 from quietline.schemas import KEY, MEASURES
 from quietline.sources.readers import conform
+from quietline.sources.writers import observed_value
 
 IDLE_BUCKETS = 64
 DAILY_COLUMNS = ["PERIOD", *KEY, *MEASURES]
@@ -106,8 +107,8 @@ def _apply_usage_batch(spark, batch, cohort, tables: StreamTables, sources, with
         .partitionBy("PERIOD", "LOAD_DATE")
         .parquet(tables.loads)
     )
-    days = list(touched.get["days"] or [])
-    null_day = (touched.get["null_day"] or 0) == 1
+    days = list(observed_value(touched, "days") or [])
+    null_day = (observed_value(touched, "null_day") or 0) == 1
     if not days and not null_day:
         return
     in_days = F.col("PERIOD").isin(*days) if days else F.lit(False)

@@ -31,6 +31,15 @@ def test_overwrite_days_replaces_requested_days_and_keeps_others(spark, scratch)
     assert _content(spark, path) == [(d[0], 1, 1.0), (d[1], 2, 20.0), (d[3], 2, 40.0)]
 
 
+def test_overwrite_days_with_nothing_to_write_clears_the_days(spark, scratch):
+    path = scratch + "/t"
+    d = [dt.date(2024, 1, i) for i in range(1, 4)]
+    overwrite_days(_rows(spark, [(d[0], 1, 1), (d[1], 1, 2), (d[2], 1, 3)]), path, "LOAD_DATE", d[0], d[2])
+    nothing = spark.createDataFrame([], SCHEMA)
+    assert overwrite_days(nothing, path, "LOAD_DATE", d[1], d[2]) == d[1:]
+    assert _content(spark, path) == [(d[0], 1, 1.0)]
+
+
 def test_overwrite_days_rejects_rows_outside_the_range(spark, scratch):
     import pytest
 
