@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quietline.llm.bpe import decode_tokens, encode_text, load_bpe
 from quietline.llm.exact_dedup import exact_duplicates
 from quietline.llm.licenses import find_licenses
 from quietline.llm.mixing import mix_sources
 from quietline.llm.ngram_join import jaccard_components
+from quietline.llm.private_data import KINDS, fit_private_data, private_spans
+from quietline.llm.quality import fit_quality, quality_score
+from quietline.llm.toxicity import fit_toxicity, toxicity_score
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -47,3 +51,51 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         labels(F.col("spans")).alias("labels"),
         F.coalesce(F.array_max(F.transform("spans", lambda s: s["covered"])), F.lit(0.0)).alias("score"),
     )
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of the text they decode to."""
+    bpe = load_bpe(spark)
+    encoded = read(spark, data_dir, "documents").select("doc_id", encode_text("text", bpe).alias("ids"))
+    decoded = encoded.select("doc_id", "ids", decode_tokens("ids", bpe).alias("decoded"))
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; two thirds of the labels are learnt from, the rest is held out."""
+    return _scored(spark, data_dir, fit_toxicity, toxicity_score, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, 0.7)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document; four fifths of the labels are learnt from, the rest is held out."""
+    return _scored(spark, data_dir, fit_quality, quality_score, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, 0.3)
+
+
+def _scored(spark: SparkSession, data_dir: str, fit, score, held_out: Column, least: float) -> DataFrame:
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    model = fit(docs, read(spark, data_dir, "labels").where(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), score("text", model).alias("score")).withColumn(
+        "predicted", (F.col("score") >= least).cast("int")
+    )
+
+
+def private_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of e-mail and IP addresses, card and phone numbers in every document."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    found = docs.select("doc_id", private_spans("text", fit_private_data(docs)).alias("found"))
+    kinds = F.array(*[F.lit(kind) for kind in KINDS])
+    named = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ","
+    )
+    count = lambda k: F.size(F.filter("found.exact", lambda s: s["kind"] == k)).cast("long")
+    return found.select(
+        "doc_id",
+        *[count(k).alias(f"n_{kind}") for k, kind in enumerate(KINDS)],
+        F.sha2(named(F.col("found.exact")).cast("binary"), 256).alias("base_sha256"),
+        named(F.array_sort(F.concat("found.exact", "found.tagged"))).alias("spans"),
+    )

@@ -41,25 +41,32 @@ _BYTE_VALUE = _byte_values()
 _IS_SPACE = np.isin(np.arange(256), SPACES)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every word of the texts ``data[offsets[i]:offsets[i + 1]]``.
-
-    Returns the hashes in reading order and, per text, where its words begin (one more entry
-    than texts).
-    """
+def word_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of the texts ``data[offsets[i]:offsets[i + 1]]`` begin and end."""
     n = len(data)
-    if n == 0:
-        return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
     solid = ~_IS_SPACE[data]
     cut = np.zeros(n + 1, bool)
     cut[offsets] = True
-    starts = np.flatnonzero(solid & (cut[:n] | ~np.concatenate(([False], solid[:-1]))))
-    ends = np.flatnonzero(solid & (cut[1:] | ~np.concatenate((solid[1:], [False])))) + 1
+    starts = np.flatnonzero(solid & (cut[:n] | ~np.concatenate(([False], solid[:-1]))[:n]))
+    ends = np.flatnonzero(solid & (cut[1:] | ~np.concatenate((solid[1:], [False]))[:n])) + 1
+    return starts, ends
+
+
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = _BYTE_VALUE) -> np.ndarray:
+    """Hash of each ``data[start:end]``; ``values`` has a number for every byte, here with A-Z lowered."""
+    n = len(data)
+    if n == 0:
+        return np.zeros(len(starts), np.uint64)
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_VALUE[data] * _powers(_BASE, n), out=sums[1:])
-    inverse = _powers(pow(_BASE, -1, 1 << 64), n)
-    hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
-    return hashes, np.searchsorted(starts, offsets)
+    np.cumsum(values[data] * _powers(_BASE, n), out=sums[1:])
+    inverse = _powers(pow(_BASE, -1, 1 << 64), n + 1)
+    return mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word in reading order, and where each text's words begin (one more entry than texts)."""
+    starts, ends = word_places(data, offsets)
+    return range_hashes(data, starts, ends), np.searchsorted(starts, offsets)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
