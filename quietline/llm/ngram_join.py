@@ -29,7 +29,7 @@ from quietline.llm.shingles import mix, shingle_sets
 #: Columns that more documents share than this link their documents to one family at once.
 WIDE = 64
 #: Columns taken as frequent: seen this often in all, and in one block of documents.
-FREQUENT, FREQUENT_LOCAL = 16, 3
+FREQUENT, FREQUENT_LOCAL = 16, 2
 #: Size of the table of frequent columns that every task gets.
 FREQUENT_MAX = 1 << 17
 #: Most documents and n-grams in a sub-block of a family.
