@@ -26,7 +26,7 @@ from quietline.plans.risk import score_dormancy_risk
 from quietline.plans.run import StageLocations
 from quietline.schemas import DAILY_INC, SUBS_ACTIVITY
 from quietline.sources.catalog import publish_table, sync_partitions
-from quietline.sources.readers import read_declared
+from quietline.sources.readers import read_declared, scan_all_partitions
 from quietline.sources.tables import RawTables, table_path
 from quietline.sources import writers
 from quietline.sources.writers import new_run_dir, read_stage
@@ -185,17 +185,19 @@ def sync_idle_partitions(
 
 
 def usage_schema_validation(spark: SparkSession, data_dir: str, stage_root=None) -> DataFrame:
-    """Quarantine usage records no measure can use; write them apart and return them."""
+    """Quarantine usage records no measure can use; write them and the passing rows apart, return the former."""
     usage = read_declared(spark, table_path(data_dir, "usage_cdr"), schemas.USAGE)
-    _, bad = split_quarantine(usage, usage_quarantine_reason())
-    target = f"{_stage(spark, stage_root, 'usage_quarantine').root}/usage_quarantine"
+    good, bad = split_quarantine(usage, usage_quarantine_reason())
+    root = _stage(spark, stage_root, "usage_quarantine").root
+    target = f"{root}/usage_quarantine"
+    writers.overwrite_table(good, f"{root}/usage_valid")
     writers.overwrite_table(bad, target)
     return spark.read.parquet(target).select("CDR_ID", "LOAD_DATE", "REASON")
 
 
 def charge_schema_validation(spark: SparkSession, data_dir: str, stage_root=None) -> DataFrame:
     """Quarantine invoice lines that cannot be spread over days; write them apart and return them."""
-    charges = read_declared(spark, table_path(data_dir, "fct_charge"), schemas.CHARGE, recursive=True)
+    charges = scan_all_partitions(spark, table_path(data_dir, "fct_charge"), schemas.CHARGE)
     _, bad = split_quarantine(charges, charge_quarantine_reason())
     target = f"{_stage(spark, stage_root, 'charge_quarantine').root}/charge_quarantine"
     writers.overwrite_table(bad, target)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from quietline.operators.cohort import check_unique_keys
 from quietline.params import RunParams, day_range
 from quietline.plans import stages
-from quietline.plans.restart import record_completed
+from quietline.plans.restart import log_days
 from quietline.schemas import DAILY_INC, POST_CHARGE, SUBS_ACTIVITY, SUBS_BASE
 from quietline.sources.readers import check_days_present
 from quietline.sources.tables import RawTables
@@ -78,8 +78,9 @@ def write_subscriber_activity(
     first, last = params.activity_loads
     check_days_present(raw.usage, "LOAD_DATE", first, last, what="usage_cdr")
     activity = stages.subscriber_activity(raw.usage, cohort, params)
+    log_days(spark, where.subs_activity, day_range(first, last), params.run_date, completed=False)
     overwrite_days(activity, where.subs_activity, "LOAD_DATE", first, last)
-    record_completed(spark, where.subs_activity, day_range(first, last), params.run_date)
+    log_days(spark, where.subs_activity, day_range(first, last), params.run_date, completed=True)
     return read_stage(spark, where.subs_activity, SUBS_ACTIVITY).where(
         F.col("LOAD_DATE").between(F.lit(first), F.lit(last))
     )

@@ -139,5 +139,12 @@ def scan_days(
 def scan_all_partitions(
     spark: SparkSession, path: str, schema: T.StructType = schemas.CHARGE
 ) -> DataFrame:
-    """Read every data file under ``path``, whatever the folder layout, as one table."""
-    return read_declared(spark, path, schema, recursive=True)
+    """Read every data file under ``path`` as one table: one file, ``column=value`` folders or plain subfolders.
+
+    Folders named ``column=value`` give the column back; other folder names mean nothing.
+    """
+    reader = spark.read.option("pathGlobFilter", DATA_FILES)
+    everything = reader.option("recursiveFileLookup", "true").parquet(path)
+    below = [name.split(path.rstrip("/").rsplit("/", 1)[-1], 1)[-1] for name in everything.inputFiles()]
+    partitioned = any("=" in name.rsplit("/", 1)[0] for name in below)
+    return read_declared(spark, path, schema, recursive=not partitioned)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from quietline import schemas
-from quietline.sources.readers import read_declared
+from quietline.sources.readers import scan_all_partitions
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -29,7 +29,7 @@ class RawTables:
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "RawTables":
         def read(name: str) -> DataFrame:
-            return read_declared(spark, table_path(data_dir, name), schemas.RAW_TABLES[name])
+            return scan_all_partitions(spark, table_path(data_dir, name), schemas.RAW_TABLES[name])
 
         return cls(
             snapshot=read("rtc_monthly"),

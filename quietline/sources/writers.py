@@ -79,7 +79,7 @@ def overwrite_days(df: DataFrame, path: str, day_col: str, start, end, days=None
         .partitionBy(day_col)
         .parquet(path)
     )
-    present = set(observed_value(written, "days") or [])
+    present = set(written_values(written, "days", df, day_col))
     empty = [d for d in days if d not in present]
     if empty:
         spark = df.sparkSession
@@ -90,13 +90,19 @@ def overwrite_days(df: DataFrame, path: str, day_col: str, start, end, days=None
     return empty
 
 
-def observed_value(observation: Observation, name: str):
-    """A metric gathered while writing; None when no task ran (an input with no partitions)."""
+def written_values(observation: Observation, name: str, df: DataFrame, column: str) -> list:
+    """The distinct values of ``column`` that a write gathered as metric ``name``.
+
+    A metric can be missing, for one when no task ran. The values are then taken from ``df``
+    itself, so an unknown result is never read as an empty one.
+    """
     try:
-        return observation.get[name]
+        found = observation.get.get(name)
     except Exception:
-        # Without any task there are no metrics to report, and no row was written.
-        return None
+        found = None
+    if found is None:
+        return [r[0] for r in df.select(column).distinct().collect()]
+    return list(found)
 
 
 def read_stage(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -1,11 +1,12 @@
 """Streaming daily usage, idle state and load monitoring over a landing folder of loads.
 
-Usage loads land under ``<landing>/LOAD_DATE=<day>/`` as Parquet files, each
-load complete when it becomes visible (write it elsewhere, then move the folder
-in).  A file-source stream picks loads up in arrival order and every micro-batch
-is handled in ``foreachBatch`` with the same plan as the batch job:
+Usage loads land under ``<landing>/LOAD_DATE=<day>/`` as any number of Parquet
+files.  A file-source stream picks files up in arrival order; a micro-batch only
+says which loads changed, and each of those is read again from all of its files, so
+a load may be spread over several batches.  ``foreachBatch`` uses the same plan as
+the batch job:
 
-1. The batch's records are rolled up per load day, event day and key (map-side
+1. The loads' records are rolled up per load day, event day and key (map-side
    partial sums first, so a subscriber with a large share of the records costs a
    handful of rows) and restricted to the cohort.  These per-load rows are
    written with dynamic partition overwrite on (event day, load day).
@@ -23,6 +24,7 @@ restarted stream resumes from its checkpoint at the first uncommitted load.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 from dataclasses import dataclass
@@ -36,7 +38,7 @@ from quietline.operators.usage import daily_usage, event_day, filter_usage, rest
 from quietline.params import USAGE_SOURCES
 from quietline.schemas import KEY, MEASURES
 from quietline.sources.readers import conform
-from quietline.sources.writers import observed_value
+from quietline.sources.writers import written_values
 
 IDLE_BUCKETS = 64
 DAILY_COLUMNS = ["PERIOD", *KEY, *MEASURES]
@@ -88,18 +90,24 @@ def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def _apply_usage_batch(spark, batch, cohort, tables: StreamTables, sources, with_idle: bool) -> None:
+def _changed_loads(spark: SparkSession, batch: DataFrame, landing: str) -> DataFrame | None:
+    """All records landed so far of the loads that a batch has files of; at most one load per day."""
     loads = [r[0] for r in batch.select("LOAD_DATE").distinct().collect()]
     if not loads:
+        return None
+    landed = spark.read.schema(schemas.USAGE).option("pathGlobFilter", "*.parquet").parquet(landing)
+    return landed.where(F.col("LOAD_DATE").isin(*loads))
+
+
+def _apply_usage_batch(spark, batch, landing: str, cohort, tables: StreamTables, sources, with_idle: bool) -> None:
+    usage = _changed_loads(spark, batch, landing)
+    if usage is None:
         return
-    per_load = restrict_to_cohort(daily_usage(filter_usage(batch, sources)), cohort)
+    per_load = restrict_to_cohort(daily_usage(filter_usage(usage, sources)), cohort)
     # The event days this batch touches are gathered while writing (at most one per day of the span).
     touched = Observation(f"touched-{uuid.uuid4().hex[:8]}")
-    observed = per_load.observe(
-        touched,
-        F.collect_set("PERIOD").alias("days"),
-        F.max(F.col("PERIOD").isNull().cast("int")).alias("null_day"),
-    )
+    named = per_load.withColumn("_day", F.coalesce(F.col("PERIOD").cast("string"), F.lit("none")))
+    observed = named.observe(touched, F.collect_set("_day").alias("days")).drop("_day")
     (
         observed.hint("rebalance", "PERIOD")
         .write.mode("overwrite")
@@ -107,8 +115,9 @@ def _apply_usage_batch(spark, batch, cohort, tables: StreamTables, sources, with
         .partitionBy("PERIOD", "LOAD_DATE")
         .parquet(tables.loads)
     )
-    days = list(observed_value(touched, "days") or [])
-    null_day = (observed_value(touched, "null_day") or 0) == 1
+    days = written_values(touched, "days", named, "_day")
+    null_day = "none" in days
+    days = [dt.date.fromisoformat(day) for day in days if day != "none"]
     if not days and not null_day:
         return
     in_days = F.col("PERIOD").isin(*days) if days else F.lit(False)
@@ -194,7 +203,7 @@ def run_usage_stream(
     name = "usage_idle" if with_idle else "usage_daily"
     query = (
         stream.writeStream.foreachBatch(
-            lambda batch, _id: _apply_usage_batch(spark, batch, keys, tables, sources, with_idle)
+            lambda batch, _id: _apply_usage_batch(spark, batch, landing, keys, tables, sources, with_idle)
         )
         .option("checkpointLocation", tables.checkpoint(name))
         .trigger(availableNow=True)
@@ -223,9 +232,12 @@ def idle_state_result(spark: SparkSession, tables: StreamTables, cohort: DataFra
     )
 
 
-def _profile_batch(spark, batch, tables: StreamTables) -> None:
+def _profile_batch(spark, batch, landing: str, tables: StreamTables) -> None:
+    usage = _changed_loads(spark, batch, landing)
+    if usage is None:
+        return
     ev = event_day()
-    per_subscriber = batch.groupBy("LOAD_DATE", "SUBS_KEY").agg(
+    per_subscriber = usage.groupBy("LOAD_DATE", "SUBS_KEY").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count(F.when(ev < F.date_sub(F.col("LOAD_DATE"), 1), F.lit(1))).alias("_late"),
     )
@@ -253,10 +265,10 @@ def _profile_batch(spark, batch, tables: StreamTables) -> None:
 def run_load_monitor_stream(
     spark: SparkSession, landing: str, tables: StreamTables, max_files_per_trigger: int | None = None
 ) -> None:
-    """Profile each load as it arrives: one row per load, written once the load's batch is done."""
+    """Profile each load as it arrives: one row per load, brought up to date with each of its files."""
     stream = read_usage_stream(spark, landing, max_files_per_trigger)
     query = (
-        stream.writeStream.foreachBatch(lambda batch, _id: _profile_batch(spark, batch, tables))
+        stream.writeStream.foreachBatch(lambda batch, _id: _profile_batch(spark, batch, landing, tables))
         .option("checkpointLocation", tables.checkpoint("load_monitor"))
         .trigger(availableNow=True)
         .start()

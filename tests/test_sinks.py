@@ -70,3 +70,33 @@ def test_publish_and_sync_detach_without_deleting(spark, scratch):
     assert sorted(r[0] for r in spark.table(name).select("period").collect()) == days[2:]
     assert read_stage(spark, path, schemas.DAILY_INC).count() == 4
     assert os.path.isdir(f"{path}/period={days[0]}")
+
+
+def test_an_unknown_write_result_keeps_the_written_days(spark, scratch, monkeypatch):
+    import datetime as dt
+
+    from pyspark.sql import Observation
+
+    from quietline.sources.writers import overwrite_days
+
+    def missing(self):
+        raise RuntimeError("no metrics")
+
+    monkeypatch.setattr(Observation, "get", property(missing))
+    day = dt.date(2024, 1, 1)
+    df = spark.createDataFrame([(day, 1)], "day date, n int")
+    assert overwrite_days(df, scratch + "/t", "day", day, day + dt.timedelta(days=1)) == [day + dt.timedelta(days=1)]
+    assert spark.read.parquet(scratch + "/t").count() == 1
+
+
+def test_every_folder_layout_reads_the_same(spark, small_dir, scratch):
+    from quietline.sources.readers import scan_all_partitions
+
+    charges = scan_all_partitions(spark, small_dir + "/fct_charge.parquet")
+    charges.write.partitionBy("CREATION_DATE_KEY").parquet(scratch + "/by_day")
+    for k in range(2):
+        charges.where(f"pmod(INVOICE_KEY, 2) = {k}").write.parquet(f"{scratch}/plain/part{k}")
+    rows = sorted(map(repr, charges.collect()))
+    assert rows
+    assert sorted(map(repr, scan_all_partitions(spark, scratch + "/by_day").collect())) == rows
+    assert sorted(map(repr, scan_all_partitions(spark, scratch + "/plain").collect())) == rows

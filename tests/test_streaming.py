@@ -78,3 +78,19 @@ def test_load_monitor_stream(spark, scratch):
     busy = got[D[4]]
     assert busy["ROWS"] == 41 and busy["SUBSCRIBERS"] == 2 and busy["TOP_SHARE"] == 40 / 41
     assert got[D[3]]["LATE_ROWS"] == 1 and got[D[3]]["SUBSCRIBERS"] == 1
+
+
+def test_a_load_of_several_files_counts_whole_under_any_cap(spark, scratch):
+    # Made-up load of ten one-minute calls in two files.
+    day = D[0]
+    rows = [(day, i, dt.datetime.combine(day, dt.time(9, i)), 1, 10, "CHA", "V", 60, 0, 2, 1, 0.0) for i in range(10)]
+    landing = scratch + "/landing"
+    for part in (rows[:5], rows[5:]):
+        spark.createDataFrame(part, schemas.USAGE).coalesce(1).write.mode("append").partitionBy("LOAD_DATE").parquet(landing)
+    cohort = spark.createDataFrame([(1, 10)], "SUBS_KEY bigint, BAN_KEY bigint")
+    tables = us.StreamTables(scratch + "/stream")
+    us.run_usage_stream(spark, landing, cohort, tables, with_idle=True, max_files_per_trigger=1)
+    us.run_load_monitor_stream(spark, landing, tables, max_files_per_trigger=1)
+    assert [r["VOICE_DUR_MIN"] for r in us.daily_usage_result(spark, tables).collect()] == [10.0]
+    assert [r["ROWS"] for r in us.load_monitor_result(spark, tables).collect()] == [10]
+    assert us.idle_state_result(spark, tables, cohort, day).first()["LAST_ACTIVE_DAY"] == day
