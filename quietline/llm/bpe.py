@@ -75,8 +75,12 @@ class ByteBpe:
         """Token ids of a text; strings of special tokens are ordinary text."""
         if not hasattr(self, "_known"):
             self._start()
-        known, new = self._known, self._encode_piece
-        return np.frombuffer(b"".join([known.get(piece) or new(piece) for piece in self._split(text)]), np.int32)
+        pieces = self._split(text)
+        ids = list(map(self._known.get, pieces))
+        if None in ids:
+            known, new = self._known, self._encode_piece
+            ids = [known.get(piece) or new(piece) for piece in pieces]
+        return np.frombuffer(b"".join(ids), np.int32)
 
     def starts(self, text: str, ids: np.ndarray) -> np.ndarray:
         """For each token the character of ``text`` in which it begins."""

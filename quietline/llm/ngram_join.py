@@ -164,7 +164,7 @@ def _rare_columns(batches: Iterator[pa.RecordBatch], frequent: tuple, width: int
     Of two linked rows with ``o`` columns in common, the first ``b`` common ones come before the
     last ``o - b`` columns of either, so ``size - o + b`` columns are enough to see ``b`` of them.
     A column of very many rows would bring them all to one task. Its rows are paired with one known
-    row instead, by an entry of their own for both.
+    row instead, by an entry of their own for both, with a size of 0.
     """
     known, counts, centres = frequent
     seen: set[int] = set()
@@ -188,7 +188,7 @@ def _rare_columns(batches: Iterator[pa.RecordBatch], frequent: tuple, width: int
                         pair = np.array([name, centre], np.int64).view(np.uint64)
                         columns.append(np.repeat(mix(mix(pair[:1]) + pair[1:]), 2))
                         names.append(np.array([name, centre]))
-                        sizes.append(np.array([-1, -1]))
+                        sizes.append(np.array([0, 0]))
                     rare = np.concatenate((rare, known[at[counts[at] <= WIDE]]))
             else:
                 rare = ngrams
@@ -239,10 +239,10 @@ def _overlaps(entries: list[np.ndarray], percent: int) -> pa.RecordBatch:
         fits = here[100 * small >= percent * large]
         left.append(fits)
         right.append(fits + step)
-        overlap.append(np.where(n[fits] < 0, _FORCED, 1))
+        overlap.append(np.where(n[fits] == 0, _FORCED, 1))
     left, right, overlap = np.concatenate(left), np.concatenate(right), np.concatenate(overlap)
     a, b = np.minimum(row[left], row[right]), np.maximum(row[left], row[right])
-    bound = _bound(np.maximum(0, np.minimum(n[left], n[right])))
+    bound = _bound(np.minimum(n[left], n[right]))
     order = np.lexsort((b, a))
     a, b, overlap, bound = a[order], b[order], overlap[order], bound[order]
     pairs = np.flatnonzero(np.concatenate(([True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])))[: len(a)])
