@@ -19,7 +19,7 @@ from quietline.llm.shingles import mix, text_chunks, word_hashes
 #: Labelled texts that a fit takes at most.
 SAMPLE = 12_000
 BITS = 20
-ALPHA, BETA, L1, EPOCHS = 1.0, 1.0, 4.0, 4
+ALPHA, BETA, L1, EPOCHS = 1.0, 1.0, 16.0, 4
 #: Toxic texts are rare, so each counts this often in a fit.
 TOXIC_WEIGHT = 3.0
 
