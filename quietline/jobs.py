@@ -18,7 +18,7 @@ from quietline import schemas
 from quietline.operators.cohort import filter_cohort
 from quietline.operators.ledger import daily_ledger, densify_days
 from quietline.params import DEFAULT_LOOKBACK, SAMPLE_RUN_DATE, RunParams, day_range, parse_date
-from quietline.plans import approx, audits, reports, run, stages
+from quietline.plans import approx, audits, reconcile, reports, run, stages, winback
 from quietline.plans.audits import charge_quarantine_reason, split_quarantine, usage_quarantine_reason
 from quietline.plans.recurrence import build_counter_by_day, write_activity_flags
 from quietline.plans.restart import resume_activity
@@ -383,3 +383,47 @@ def dormancy_risk_model(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_
     params, plan = _plan(spark, data_dir, run_date, stage_root=stage_root)
     ledger, _ = _dense(params, plan)
     return score_dormancy_risk(plan.counter, ledger, plan.cohort, params, horizon).scores
+
+
+# --- win-back and reconciliation ---------------------------------------------------
+def comeback_curve(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, stage_root=None) -> DataFrame:
+    """Return rate per number of idle days, to choose when a win-back campaign should start."""
+    params, plan = _plan(spark, data_dir, run_date, stage_root=stage_root)
+    return winback.comeback_curve(plan.counter, params)
+
+
+def reactivation_drivers(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, threshold: int = 30, stage_root=None) -> DataFrame:
+    """What brought each returning subscriber back: calls, data, messages or a charge."""
+    params, plan = _plan(spark, data_dir, run_date, stage_root=stage_root)
+    ledger = daily_ledger(stages.ledger_rows(plan.activity, plan.post_charge, params))
+    return winback.reactivation_drivers(plan.counter, ledger, threshold)
+
+
+def revenue_at_risk(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, threshold: int = 30, stage_root=None) -> DataFrame:
+    """What now-dormant subscribers brought in before they fell silent, per plan group."""
+    params, plan = _plan(spark, data_dir, run_date, stage_root=stage_root)
+    ledger = daily_ledger(stages.ledger_rows(plan.activity, plan.post_charge, params))
+    return winback.revenue_at_risk(plan.counter, ledger, plan.cohort, params, threshold)
+
+
+def cancellation_by_idle_days(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, stage_root=None) -> DataFrame:
+    """Whether idle subscribers cancel more often, by how long they had been idle."""
+    params, plan = _plan(spark, data_dir, run_date, stage_root=stage_root)
+    return winback.cancellation_by_idle_days(plan.counter, RawTables.from_folder(spark, data_dir).snapshot, params)
+
+
+def usage_reconciliation(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, stage_root=None) -> DataFrame:
+    """Account for every usage record of each load.
+
+    The daily usage is written first. Load days whose kept charges differ from it are written to
+    ``usage_differences`` beside it, which is empty when everything adds up.
+    """
+    params, raw = RunParams(run_date), RawTables.from_folder(spark, data_dir)
+    where = _stage(spark, stage_root, "usage_reconciliation")
+    cohort = run.write_subscriber_base(spark, raw, params, where)
+    activity = run.write_subscriber_activity(spark, raw, cohort, params, where)
+    target = f"{where.root}/usage_outcomes"
+    writers.overwrite_table(reconcile.usage_reconciliation(raw.usage, cohort, params), target)
+    outcomes = spark.read.parquet(target)
+    writers.overwrite_table(reconcile.differing_loads(outcomes, activity), f"{where.root}/usage_differences")
+    return outcomes

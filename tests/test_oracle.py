@@ -3,7 +3,7 @@
 import pytest
 
 from quietline import jobs
-from quietline.plans import audits, reports, stages, steps
+from quietline.plans import audits, reconcile, reports, stages, steps, winback
 from tests.oracle import connect, mismatch
 
 CASES = {
@@ -62,6 +62,11 @@ CASES = {
     "duplicate_cdr_audit": (jobs.duplicate_cdr_audit, audits.DUPLICATE_CDR_AUDIT_SQL),
     "account_idle_days": (jobs.account_idle_days, reports.ACCOUNT_IDLE_DAYS_SQL),
     "segment_dormancy_trend": (jobs.segment_dormancy_trend, reports.SEGMENT_DORMANCY_TREND_SQL),
+    "comeback_curve": (jobs.comeback_curve, winback.COMEBACK_CURVE_SQL),
+    "reactivation_drivers": (jobs.reactivation_drivers, winback.REACTIVATION_DRIVERS_SQL),
+    "revenue_at_risk": (jobs.revenue_at_risk, winback.REVENUE_AT_RISK_SQL),
+    "cancellation_by_idle_days": (jobs.cancellation_by_idle_days, winback.CANCELLATION_BY_IDLE_DAYS_SQL),
+    "usage_reconciliation": (jobs.usage_reconciliation, reconcile.USAGE_RECONCILIATION_SQL),
 }
 
 
@@ -93,3 +98,10 @@ def test_reports_read_a_finished_run(spark, small_dir, con, scratch):
         (jobs.idle_streak_histogram, reports.IDLE_STREAK_HISTOGRAM_SQL),
     ]:
         assert mismatch(job(spark, small_dir, stage_root=root), con, sql) is None
+
+
+def test_kept_charges_equal_the_written_usage(spark, small_dir, scratch):
+    outcomes = jobs.usage_reconciliation(spark, small_dir, stage_root=scratch + "/run")
+    assert spark.read.parquet(scratch + "/run/usage_differences").count() == 0
+    activity = spark.read.parquet(scratch + "/run/subs_activity").where("LOAD_DATE <> DATE '2024-01-10'")
+    assert [str(r.LOAD_DATE) for r in reconcile.differing_loads(outcomes, activity).collect()] == ["2024-01-10"]
