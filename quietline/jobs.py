@@ -379,7 +379,13 @@ def idle_streak_recurrence(spark: SparkSession, data_dir: str, run_date=SAMPLE_R
 
 
 def dormancy_risk_model(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, horizon: int = 30, stage_root=None) -> DataFrame:
-    """Score every cohort subscriber's risk of going dormant within ``horizon`` days after the as-of day."""
+    """Score every cohort subscriber's risk of going dormant within ``horizon`` days after the as-of day.
+
+    Without a finished run under ``stage_root`` the job runs first, so the raw usage is rolled up once.
+    """
+    if stage_root is None:
+        stage_root = new_run_dir(spark, "dormancy_risk")
+        dormancy_run(spark, data_dir, run_date, stage_root=stage_root)
     params, plan = _plan(spark, data_dir, run_date, stage_root=stage_root)
     ledger, _ = _dense(params, plan)
     return score_dormancy_risk(plan.counter, ledger, plan.cohort, params, horizon).scores

@@ -3,7 +3,8 @@
 Training examples are taken at a cutoff ``horizon`` days before the as-of day:
 features describe each cohort key's history up to the cutoff, and the label is
 whether the key then stays idle for the whole ``horizon`` (its counter on the
-as-of day is at least ``horizon``).  The fitted model scores every key with the
+as-of day is at least ``horizon``).  Keys already idle that long at the cutoff
+are no examples: their fate is known from the counter alone.  The fitted model scores every key with the
 same features computed at the as-of day, i.e. the risk of being dormant
 ``horizon`` days later.  Keys are split into training and held-out sets by a
 hash of the key, so the split is stable across runs.
@@ -48,6 +49,7 @@ class RiskResult(NamedTuple):
     model: PipelineModel  # also saved under the shared folder
     scores: DataFrame
     held_out_auc: float
+    idle_days_auc: float  # of the idle counter alone, on the same keys
 
 
 def history_features(counter: DataFrame, ledger: DataFrame, cohort: DataFrame, cutoff: dt.date) -> DataFrame:
@@ -117,20 +119,25 @@ def score_dormancy_risk(
         F.col("ban_key").alias("BAN_KEY"),
         (F.col("ind") >= horizon).cast("double").alias("label"),
     )
-    examples = history_features(counter, ledger, cohort, cutoff).join(label, ["SUBS_KEY", "BAN_KEY"])
+    spark = counter.sparkSession
+    # Written once: the fit passes over its examples many times.
+    examples_path = new_run_dir(spark, "dormancy_risk_examples")
+    history = history_features(counter, ledger, cohort, cutoff).where(F.col("IND_AT_CUTOFF") < horizon)
+    history.join(label, ["SUBS_KEY", "BAN_KEY"]).write.parquet(examples_path)
+    examples = spark.read.parquet(examples_path)
     bucket = F.pmod(F.xxhash64("SUBS_KEY", "BAN_KEY"), F.lit(HELD_OUT_BUCKETS))
     train = examples.where(bucket != 0)
     held_out = examples.where(bucket == 0)
     fitted = _pipeline().fit(train)
     # The saved copy carries no training summary, so it can be shipped to executors.
-    model_path = new_run_dir(counter.sparkSession, "dormancy_risk_model")
+    model_path = new_run_dir(spark, "dormancy_risk_model")
     fitted.write().save(model_path)
     model = PipelineModel.load(model_path)
-    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(
-        model.transform(held_out)
-    )
+    area = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC")
+    auc = area.evaluate(model.transform(held_out))
+    idle_auc = area.evaluate(held_out.select("label", F.col("IND_AT_CUTOFF").alias("rawPrediction")))
     current = history_features(counter, ledger, cohort, params.as_of)
-    return RiskResult(model, _scores(model.transform(current)), float(auc))
+    return RiskResult(model, _scores(model.transform(current)), float(auc), float(idle_auc))
 
 
 def _scores(scored: DataFrame) -> DataFrame:
