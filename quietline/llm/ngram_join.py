@@ -208,9 +208,10 @@ def _multiply(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Re
         if n_held >= 1_000_000:
             block = [np.concatenate(x) for x in zip(*held, strict=True)]
             cut = int(np.searchsorted(block[0], block[0][-1]))
-            if cut == 0:  # one column fills the block: link its rows to the first, and keep that one
+            if cut == 0:  # one column fills the block: link its rows to the first, and keep enough of them to do so again
                 yield _overlaps(block, percent)
-                held = [[x[:1] for x in block]]
+                first = np.unique(block[1], return_index=True)[1][: WIDE + 1]
+                held = [[x[first] for x in block]]
             else:
                 yield _overlaps([x[:cut] for x in block], percent)
                 held = [[x[cut:] for x in block]]
