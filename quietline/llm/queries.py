@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quietline.llm.bpe import decode_tokens, encode_text, load_bpe
+from quietline.llm.bpe import load_bpe, round_trip
 from quietline.llm.exact_dedup import exact_duplicates
 from quietline.llm.licenses import find_licenses
 from quietline.llm.mixing import mix_sources
@@ -55,10 +55,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text they decode to."""
-    bpe = load_bpe(spark)
-    encoded = read(spark, data_dir, "documents").select("doc_id", encode_text("text", bpe).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", decode_tokens("ids", bpe).alias("decoded"))
-    return decoded.select(
+    coded = read(spark, data_dir, "documents").select("doc_id", round_trip("text", load_bpe(spark)).alias("coded"))
+    return coded.select("doc_id", "coded.ids", "coded.decoded").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),

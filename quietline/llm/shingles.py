@@ -99,14 +99,14 @@ def _roll(words: np.ndarray, width: int) -> np.ndarray:
     return mix(total)
 
 
-def text_chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """UTF-8 bytes and text offsets of runs of texts, each run about two megabytes or one text."""
+def text_chunks(texts: pa.Array, size: int = _CHUNK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """UTF-8 bytes and text offsets of runs of texts, each run at most ``size`` bytes or one text."""
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     buffer = texts.buffers()[2]
     data = np.frombuffer(buffer, np.uint8) if buffer else np.empty(0, np.uint8)
     at = 0
     while at < len(texts):
-        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + _CHUNK_BYTES, "right")) - 1)
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
         yield data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at]
         at = to

@@ -2,12 +2,15 @@
 
 import hashlib
 import os
+import random
 import re
 
+import pyarrow as pa
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
-from quietline.llm.bpe import PATTERN, RANKS, decode_tokens, encode_text, load_bpe, read_ranks, token_starts
+from quietline.llm.bpe import RANKS, ByteBpe, decode_tokens, encode_text, load_bpe, read_ranks, round_trip, token_starts
 from quietline.llm.chat_format import format_conversations, read_windows
 from quietline.llm.exact_dedup import exact_duplicates
 from quietline.llm.fingerprints import compare_versions
@@ -18,6 +21,8 @@ from quietline.llm.private_data import fit_private_data, pattern_spans, private_
 from quietline.llm.quality import fit_quality, quality_score
 from quietline.llm.toxicity import fit_toxicity, toxicity_score
 
+#: How the rank file's texts are split.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONG = " ".join(f"word{i}" for i in range(30_000))
 BASE = " ".join(f"term{i}" for i in range(60))
 # Made-up rows: copies, near copies, a repeated row, null and empty texts, a null source, one very long text.
@@ -90,17 +95,35 @@ def test_mix_comes_near_its_targets(spark, nothing):
     assert mix_sources(nothing).count() == 0
 
 
-def test_tokens_equal_the_rank_file_and_decode_to_the_text(spark, docs):
-    import tiktoken
+@pytest.fixture(scope="module")
+def ranks():
+    return read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
+
+
+@pytest.fixture(scope="module")
+def plain(ranks):
+    return tiktoken.Encoding("plain", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def test_pieces_are_split_as_by_the_pattern(ranks, plain):
+    # Made-up texts of the signs at which pieces begin and end, and every character between letters.
+    draw = random.Random(1)
+    signs = ["'", "s", "t", "re", "ll", "d", " ", "\n", "\x1c", "\x85", "a", "é", "中", "7", "²", "!", "-", "🙂", "'ve"]
+    texts = ["".join(draw.choices(signs, k=draw.randrange(12))) for _ in range(20_000)]
+    texts += [f"a {chr(c)} b{chr(c)}" for c in range(0x3100)] + ["x" * 5000, "", " " * 300 + "'s"]
+    found = ByteBpe(ranks).encode(pa.array([*texts, None])).to_pylist()
+    assert found == [*map(plain.encode_ordinary, texts), []]
+
 
-    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
-    plain = tiktoken.Encoding("plain", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+def test_tokens_equal_the_rank_file_and_decode_to_the_text(spark, docs, plain):
     bpe = load_bpe(spark)
     coded = docs.select("text", encode_text("text", bpe).alias("ids"))
     for r in coded.select("text", "ids", decode_tokens("ids", bpe).alias("back"), token_starts("text", "ids", bpe).alias("at")).collect():
         text = r["text"] or ""
         assert r["ids"] == plain.encode_ordinary(text) and bytes(r["back"]) == text.encode()
         assert r["at"] == plain.decode_with_offsets(r["ids"])[1]
+    both = docs.select("text", round_trip("text", bpe).alias("both")).collect()
+    assert [bytes(r["both"]["decoded"]).decode() for r in both] == [r["text"] or "" for r in both]
 
 
 def test_fingerprints(docs, nothing):
