@@ -1,9 +1,9 @@
 """Document fingerprints that can be subtracted: invertible Bloom lookup sketches of paragraphs.
 
-A text is cut into paragraphs at words chosen by their own hash, so an edit moves no cut elsewhere.
-Each paragraph's digest is added to three cells of a small table. Subtracting two versions' tables
-cancels what they share, and peeling cells that hold a single digest recovers what differs. When
-peeling gets stuck, both tables are built again with twice the cells.
+A text is cut into paragraphs of a few words. A cut depends on the words around it alone, so an edit
+moves no cut elsewhere. Each paragraph's digest is added to three cells of a small table. Subtracting
+two versions' tables cancels what they share, and peeling cells that hold a single digest recovers what
+differs. When peeling gets stuck, both tables are built again with four times the cells.
 """
 
 from __future__ import annotations
@@ -17,12 +17,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quietline.llm.shingles import mix, range_hashes, word_hashes, word_places
+from quietline.llm.shingles import mix, range_hashes, roll, word_places
 
 #: Cells of a fingerprint, in three equal parts, and of the first try at a difference.
 CELLS = 24
-#: A text is cut into about this many to twice this many paragraphs.
-PARAGRAPHS = 16
+#: A paragraph begins where a run of RUN words has the smallest hash of SPAN runs in a row: about every
+#: (SPAN + 1) / 2 words, and after SPAN words at the latest.
+RUN, SPAN = 2, 5
 _CHUNK_BYTES = 2_000_000
 _RAW = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407))
 
@@ -31,8 +32,8 @@ def compare_versions(text: Column | str, *others: Column | str) -> Column:
     """Fingerprints of versions of a text, and how like the first they are.
 
     Returns a struct: ``fingerprints`` (array<string>, the text's first), and for every other
-    version ``likeness`` (shared part of all distinct paragraphs, 0 to 1) and ``changed`` (how many
-    digests differ). Null is an empty text; two empty texts are alike. Equal texts have equal
+    version ``likeness`` (shared part of all paragraphs, 0 to 1) and ``changed`` (how many digests
+    differ). A paragraph counts as often as it occurs. Null is an empty text; two empty texts are alike. Equal texts have equal
     fingerprints.
     """
 
@@ -45,8 +46,9 @@ def compare_versions(text: Column | str, *others: Column | str) -> Column:
             while at < len(size):
                 to = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + _CHUNK_BYTES)))
                 versions = [Paragraphs(c.slice(at, to - at)) for c in columns]
-                prints = [fingerprints(v) for v in versions]
-                found = [differences(versions[0], v) for v in versions[1:]]
+                tables = [v.table(CELLS) for v in versions]
+                prints = [fingerprints(v, t) for v, t in zip(versions, tables, strict=True)]
+                found = [differences(versions[0], v, tables[0].minus(t)) for v, t in zip(versions[1:], tables[1:], strict=True)]
                 names += [list(x) for x in zip(*prints, strict=True)]
                 like += np.stack([x[0] for x in found], 1).tolist() if found else [[]] * (to - at)
                 changed += np.stack([x[1] for x in found], 1).tolist() if found else [[]] * (to - at)
@@ -60,34 +62,56 @@ def compare_versions(text: Column | str, *others: Column | str) -> Column:
 
 
 class Paragraphs:
-    """Texts that can be cut into finer or coarser paragraphs; coarser cuts are among the finer ones."""
+    """Digests of the texts' paragraphs and the text each is in; the same paragraph has a new digest each time it occurs."""
 
     def __init__(self, texts: pa.Array):
         texts = texts.cast(pa.large_binary())
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
         data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-        self.data, self.offsets = data[offsets[0] : offsets[-1]], offsets - offsets[0]
-        self.starts, _ = word_places(self.data, self.offsets)
-        self.words, bounds = word_hashes(self.data, self.offsets)
-        count = np.diff(bounds)
-        self.owner = np.repeat(np.arange(len(count)), count)
-        self.first = bounds[:-1][count > 0]
-        self.level = np.maximum(0, np.floor(np.log2(np.maximum(count, 1) / PARAGRAPHS))).astype(np.uint64)
-        self.whole = range_hashes(self.data, self.offsets[:-1], self.offsets[1:], _RAW) if len(self.data) else np.zeros(len(count), np.uint64)
-
-    def digests(self, level: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct paragraph digests and the text of each; about one word in ``2 ** level`` begins a paragraph."""
-        cut = (self.words >> np.uint64(20)) & ((np.uint64(1) << level[self.owner]) - np.uint64(1)) == 0
-        cut[self.first] = True
-        starts, owner = self.starts[cut], self.owner[cut]
-        if not len(starts):
-            return np.empty(0, np.uint64), np.empty(0, np.int64)
-        ends = np.where(np.append(owner[1:] == owner[:-1], False), np.append(starts[1:], 0), self.offsets[owner + 1])
-        digests = range_hashes(self.data, starts, ends, _RAW)
+        data, offsets = data[offsets[0] : offsets[-1]], offsets - offsets[0]
+        starts, ends = word_places(data, offsets)
+        owner = np.searchsorted(offsets, starts, "right") - 1
+        cut = _cuts(range_hashes(data, starts, ends), owner)
+        starts, owner = starts[cut], owner[cut]
+        last = np.append(owner[1:] != owner[:-1], True)[: len(owner)]
+        ends = np.where(last, offsets[owner + 1], np.append(starts[1:], 0)[: len(owner)])
+        hashes = range_hashes(data, np.append(offsets[:-1], starts), np.append(offsets[1:], ends), _RAW)
+        self.whole, digests = np.split(hashes, [len(texts)])
         order = np.lexsort((digests, owner))
-        digests, owner = digests[order], owner[order]
-        new = np.concatenate(([True], (digests[1:] != digests[:-1]) | (owner[1:] != owner[:-1])))
-        return digests[new], owner[new]
+        digests, self.owner = digests[order], owner[order]
+        new = np.ones(len(digests), bool)
+        new[1:] = (digests[1:] != digests[:-1]) | (self.owner[1:] != self.owner[:-1])
+        place = np.arange(len(digests))
+        earlier = place - np.maximum.accumulate(np.where(new, place, 0))
+        self.digests = mix(digests + mix(earlier.astype(np.uint64)))
+        self.count = np.bincount(self.owner, minlength=len(texts))
+
+    def table(self, cells: int) -> Sketches:
+        table = Sketches(len(self.count), cells)
+        table.add(self.digests, self.owner, 1)
+        return table
+
+
+def _cuts(words: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Which words begin a paragraph. Gaps between the texts keep one from changing the cuts of another."""
+    if not len(words):
+        return np.empty(0, bool)
+    at = np.arange(len(words)) + (owner + 1) * SPAN
+    spaced = np.zeros(at[-1] + SPAN + RUN, np.uint64)
+    spaced[at] = words
+    runs = np.full(len(spaced), np.iinfo(np.uint64).max)
+    runs[at] = roll(spaced, RUN)[at]
+    mine, reach = runs[at], np.ones(len(at), np.int8)
+    # Of equal runs the last one counts, so that repeated lines are cut too.
+    for side, smaller in ((-1, np.greater_equal), (1, np.greater)):
+        still = np.ones(len(at), bool)
+        for k in range(1, SPAN):
+            still &= smaller(runs[at + side * k], mine)
+            reach += still
+    cut = reach >= SPAN
+    cut[0] = True
+    cut[1:] |= owner[1:] != owner[:-1]
+    return cut
 
 
 class Sketches:
@@ -96,7 +120,12 @@ class Sketches:
     def __init__(self, texts: int, cells: int):
         self.part, self.cells = cells // 3, cells
         self.count = np.zeros(texts * cells, np.int64)
-        self.sum, self.check = np.zeros(texts * cells, np.uint64), np.zeros(texts * cells, np.uint64)
+        self.sum, self.check = np.zeros(texts * cells, np.uint64), np.zeros(texts * cells, np.uint32)
+
+    def minus(self, other: Sketches) -> Sketches:
+        left = Sketches(0, self.cells)
+        left.count, left.sum, left.check = self.count - other.count, self.sum - other.sum, self.check - other.check
+        return left
 
     def add(self, digests: np.ndarray, owner: np.ndarray, sign: np.ndarray | int) -> None:
         sign = np.broadcast_to(np.asarray(sign, np.int64), digests.shape)
@@ -106,7 +135,7 @@ class Sketches:
             at = owner * self.cells + k * self.part + place.astype(np.int64)
             np.add.at(self.count, at, sign)
             np.add.at(self.sum, at, digests * factor)
-            np.add.at(self.check, at, _check(digests) * factor)
+            np.add.at(self.check, at, _check(digests) * factor.astype(np.uint32))
 
     def peel(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Digests recovered, the text of each, and which texts' tables came out empty."""
@@ -115,7 +144,7 @@ class Sketches:
             at = np.flatnonzero(np.abs(self.count) == 1)
             sign = self.count[at]
             digests = self.sum[at] * sign.astype(np.uint64)
-            pure = self.check[at] * sign.astype(np.uint64) == _check(digests)
+            pure = self.check[at] * sign.astype(np.uint32) == _check(digests)
             if not pure.any():
                 break
             at, digests, sign = at[pure] // self.cells, digests[pure], sign[pure]
@@ -129,39 +158,40 @@ class Sketches:
 
 
 def _check(digests: np.ndarray) -> np.ndarray:
-    return mix(digests ^ np.uint64(0x5851F42D4C957F2D)) >> np.uint64(32)
+    return (mix(digests ^ np.uint64(0x5851F42D4C957F2D)) >> np.uint64(32)).astype(np.uint32)
 
 
-def fingerprints(texts: Paragraphs) -> list[str]:
-    """Each text's hash, paragraph level and cells, as a string."""
-    table = Sketches(len(texts.level), CELLS)
-    table.add(*texts.digests(texts.level), 1)
-    n = len(texts.level)
+def fingerprints(texts: Paragraphs, table: Sketches) -> list[str]:
+    """Each text's hash, number of paragraphs and cells, as a string."""
+    n = len(texts.count)
     cells = np.concatenate(
         [
-            texts.whole.reshape(n, 1).view(np.uint8), texts.level.astype(np.uint8).reshape(n, 1),
+            texts.whole.reshape(n, 1).view(np.uint8), texts.count.astype(np.uint32).reshape(n, 1).view(np.uint8),
             table.count.astype(np.uint8).reshape(n, -1), table.sum.reshape(n, -1).view(np.uint8),
-            table.check.astype(np.uint32).reshape(n, -1).view(np.uint8),
+            table.check.reshape(n, -1).view(np.uint8),
         ],
         axis=1,
     )
     return [base64.b64encode(row.tobytes()).decode() for row in cells]
 
 
-def differences(old: Paragraphs, new: Paragraphs) -> tuple[np.ndarray, np.ndarray]:
-    """Likeness and number of differing digests of each pair of texts, both cut at the coarser one's level."""
-    n, level = len(old.level), np.maximum(old.level, new.level)
-    mine, theirs = old.digests(level), new.digests(level)
-    total = np.bincount(mine[1], minlength=n) + np.bincount(theirs[1], minlength=n)
-    changed, todo, cells = np.zeros(n, np.int64), np.arange(n), CELLS
-    while len(todo):
-        place = np.full(n, -1)
-        place[todo] = np.arange(len(todo))
-        table = Sketches(len(todo), cells)
-        for (digests, owner), sign in ((mine, 1), (theirs, -1)):
-            here = place[owner] >= 0
-            table.add(digests[here], place[owner[here]], sign)
+def differences(old: Paragraphs, new: Paragraphs, table: Sketches) -> tuple[np.ndarray, np.ndarray]:
+    """Likeness and number of differing digests of each pair of texts; ``table`` is what their fingerprints differ by."""
+    n = len(old.count)
+    changed, todo = np.zeros(n, np.int64), np.arange(n)
+    while True:
         _, owner, done = table.peel()
         changed[todo[done]] = np.bincount(owner, minlength=len(todo))[done]
-        todo, cells = todo[~done], cells * 2
-    return np.where(total > 0, (total - changed) / np.maximum(1, total + changed), 1.0), changed
+        todo = todo[~done]
+        if not len(todo):
+            return _likeness(old.count + new.count, changed), changed
+        place = np.full(n, -1)
+        place[todo] = np.arange(len(todo))
+        table = Sketches(len(todo), table.cells * 4)
+        for texts, sign in ((old, 1), (new, -1)):
+            here = place[texts.owner] >= 0
+            table.add(texts.digests[here], place[texts.owner[here]], sign)
+
+
+def _likeness(total: np.ndarray, changed: np.ndarray) -> np.ndarray:
+    return np.where(total > 0, (total - changed) / np.maximum(1, total + changed), 1.0)

@@ -77,19 +77,20 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """
     for data, offsets in text_chunks(texts):
         words, bounds = word_hashes(data, offsets)
-        rolled = _roll(words, width)
+        rolled = roll(words, width)
         for begin, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
             count = end - begin
             if count >= width:
                 found = np.sort(rolled[begin : end - width + 1])
                 yield found[np.concatenate(([True], found[1:] != found[:-1]))]
             elif count:
-                yield _roll(words[begin:end], count) + np.uint64(count)
+                yield roll(words[begin:end], count) + np.uint64(count)
             else:
                 yield np.empty(0, np.uint64)
 
 
-def _roll(words: np.ndarray, width: int) -> np.ndarray:
+def roll(words: np.ndarray, width: int) -> np.ndarray:
+    """Hash of every run of ``width`` words."""
     n = len(words) - width + 1
     if n <= 0:
         return np.empty(0, np.uint64)

@@ -135,6 +135,18 @@ def test_fingerprints(docs, nothing):
     assert nothing.select(compare_versions("text", "text")).count() == 0
 
 
+def test_likeness_of_long_texts(spark):
+    # Made-up texts: scattered edits, few distinct words and one repeated line, the last two with a new last quarter.
+    draw = random.Random(5)
+    words = LONG.split()[:20_000]
+    scattered = [("edited" if k % 400 == 7 else w) for k, w in enumerate(words)]
+    few, line = draw.choices("abcdefgh", k=20_000), "the same line again and again".split() * 3334
+    pairs = [(words, scattered), (few, few[:15_000] + words[:5_000]), (line, line[:15_000] + words[:5_000])]
+    rows = spark.createDataFrame([(k, " ".join(a), " ".join(b)) for k, (a, b) in enumerate(pairs)], "k int, old string, new string")
+    like = [r["like"] for r in rows.select("k", compare_versions("old", "new")["likeness"][0].alias("like")).orderBy("k").collect()]
+    assert like[0] > 0.95 and 0.5 < like[1] < 0.7 and 0.5 < like[2] < 0.7
+
+
 def test_conversations_read_back(spark):
     # Made-up chat turns with control strings, escapes, a missing text and a turn larger than a window.
     turns = [(1, 0, "system", "be kind <|end|>"), (1, 1, "user", "[INST] &lt; </s>"), (1, 2, "assistant", None)]
