@@ -1,7 +1,8 @@
 """Conversations as training text: windows of whole turns within a token budget.
 
-Prefix sums of the turns' tokens say where each turn stands in its conversation, and so which
-window it belongs to. Each later window repeats the system turn and the last turns before it.
+Prefix sums of the turns' tokens say where each turn begins and ends in its conversation. A window
+takes turns as long as they end within it. Each later window repeats the system turn and the last
+turns before it, as far as the budget allows.
 Every assistant text is a training target once; where it is repeated it is masked.
 """
 
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 
 #: Tokens in a window, and how many of them may repeat earlier turns.
 BUDGET, HISTORY = 1024, 256
-#: Turns whose tokens are added up in one task; a conversation may have any number of them.
+#: Turns that are dealt to windows in one task; a conversation may have any number of them. A stretch
+#: of turns begins with a new window.
 STRETCH = 256
 _PARTS = 32
 _END = "<|end|>\n"
@@ -43,7 +45,8 @@ def format_conversations(
     A turn is ``<|role|>``, a line end, the escaped text and ``<|end|>``. ``repeated`` counts the
     leading turns that an earlier window had; ``loss`` lists start and length (in characters) of the
     texts to learn. Four characters count as a token, and each turn takes four more. A turn larger
-    than a window has one of its own and stays whole.
+    than the budget has a window of its own and stays whole; all other windows keep to the budget, if
+    need be without the system turn.
 
     Null texts and roles are empty; a null id is a conversation like any other. Turns with the same
     number are all kept, ordered by role; turns without a number come first. An empty table gives no windows.
@@ -56,21 +59,26 @@ def format_conversations(
         F.coalesce(F.floor(F.col("turn") / STRETCH), F.lit(-1)).alias("stretch"),
     ).withColumn("tokens", F.ceil(F.length("text") / 4) + 4)
     placed = _place(spoken, budget, history).withColumn("system", (F.col("role") == "system") & (F.col("start") == 0))
-    spans = placed.groupBy("conv", "window").agg(F.min("start").alias("begins"))
-    along = W.partitionBy("conv").orderBy("window")
-    spans = spans.select(
-        "conv", "window", F.lead("window").over(along).alias("next"), F.lead("begins").over(along).alias("next_begins")
+    along = W.partitionBy("conv").orderBy("begins")
+    spans = placed.groupBy("conv", "begins").agg(F.sum("tokens").alias("tokens"), F.max("head").alias("head"))
+    free = F.lit(budget) - F.col("tokens")
+    headed = (F.col("head") <= free) | (free < 0)
+    spans = spans.withColumn("headed", headed).withColumn(
+        "reach", F.least(F.lit(history), free - F.when(F.col("headed"), F.col("head")).otherwise(0))
+    ).select(
+        "conv", "begins", (F.row_number().over(along) - 1).cast("long").alias("window"), "headed",
+        *[F.lead(c).over(along).alias(f"next_{c}") for c in ("begins", "reach")],
     )
-    recent = ~F.col("system") & (F.col("next_begins") - F.col("start") <= history)
-    shown = placed.join(spans, ["conv", "window"]).select(
+    recent = ~F.col("system") & (F.col("next_begins") - F.col("start") <= F.col("next_reach"))
+    shown = placed.join(spans, ["conv", "begins"]).select(
         "conv", "start", "role", "text",
         F.explode(F.array_compact(F.array(
             F.struct(F.col("window"), F.lit(False).alias("again")),
-            F.when(recent, F.struct(F.col("next").alias("window"), F.lit(True).alias("again"))),
+            F.when(recent, F.struct((F.col("window") + 1).alias("window"), F.lit(True).alias("again"))),
         ))).alias("at"),
     ).select("conv", "at.window", "start", "role", "text", "at.again")
     heads = placed.where("system").select("conv", "start", "role", "text", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))).alias("part"))
-    later = spans.where("next IS NOT NULL").select("conv", F.col("next").alias("window"), F.pmod("next", F.lit(_PARTS)).cast("int").alias("part"))
+    later = spans.where("window > 0 AND headed").select("conv", "window", F.pmod("window", F.lit(_PARTS)).cast("int").alias("part"))
     kept = later.join(heads, ["conv", "part"]).select("conv", "window", "start", "role", "text", F.lit(True).alias("again"))
     gathered = shown.union(kept).groupBy("conv", "window").agg(
         F.sort_array(F.collect_list(F.struct("start", "role", "text", "again"))).alias("turns")
@@ -96,24 +104,39 @@ def format_conversations(
 
 
 def _place(spoken: DataFrame, budget: int, history: int) -> DataFrame:
-    """Turns with ``start``, the tokens before them in their conversation, and their ``window``.
+    """Turns with ``start``, the tokens before them in their conversation, and ``begins``, those before their window.
 
-    Sums within stretches of turns are added to sums over the stretches before, so that a very long
-    conversation is spread over many tasks.
+    ``head`` is what the system turn takes in later windows. Sums within stretches of turns are added to
+    sums over the stretches before, so that a very long conversation is spread over many tasks.
     """
-    first = F.min(F.struct("turn", "role", "tie", "tokens"))
-    stretches = spoken.groupBy("conv", "stretch").agg(F.sum("tokens").alias("sum"), first.alias("first"))
+    order = ["turn", "role", "tie", "tokens"]
+    first = F.min(F.struct(*order))
+    stretches = spoken.groupBy("conv", "stretch").agg(
+        F.sum("tokens").alias("sum"), first.alias("first"), F.sort_array(F.collect_list(F.struct(*order)))["tokens"].alias("sizes")
+    )
     along = W.partitionBy("conv").orderBy("stretch")
     stretches = stretches.select(
-        "conv", "stretch", (F.sum("sum").over(along) - F.col("sum")).alias("before"), F.first("first").over(along).alias("first")
+        "conv", "stretch", "sizes", (F.sum("sum").over(along) - F.col("sum")).alias("before"), F.first("first").over(along).alias("first")
     )
-    within = W.partitionBy("conv", "stretch").orderBy("turn", "role", "tie", "tokens").rowsBetween(W.unboundedPreceding, 0)
-    head = F.when(F.col("first.role") == "system", F.col("first.tokens")).otherwise(0)
-    room = F.greatest(F.lit(1), F.lit(budget - history) - head)
-    start = F.col("before") + F.col("sum") - F.col("tokens")
+    fits = (F.col("first.role") == "system") & (F.col("first.tokens") <= budget)
+    stretches = stretches.withColumn("head", F.when(fits, F.col("first.tokens")).otherwise(0))
+    room = F.greatest(F.lit(1), F.lit(budget - history) - F.col("head"))
+
+    def deal(state: Column, size: Column) -> Column:
+        """Begin a window where the next turn would end beyond the last one; the conversation's first repeats nothing."""
+        begins, end = state["begins"], state["end"]
+        most = F.when((F.col("before") == 0) & (F.size(begins) == 1), F.lit(budget)).otherwise(room)
+        last = F.element_at(begins, -1)
+        over = (end > last) & (end + size - last > most)
+        return F.struct(F.when(over, F.array_append(begins, end)).otherwise(begins).alias("begins"), (end + size).alias("end"))
+
+    none = F.struct(F.array(F.lit(0).cast("long")).alias("begins"), F.lit(0).cast("long").alias("end"))
+    stretches = stretches.withColumn("borders", F.aggregate("sizes", none, deal, lambda state: state["begins"])).drop("sizes", "first")
+    within = W.partitionBy("conv", "stretch").orderBy(*order).rowsBetween(W.unboundedPreceding, 0)
+    start = F.col("sum") - F.col("tokens")
     return spoken.withColumn("sum", F.sum("tokens").over(within)).join(stretches, ["conv", "stretch"]).select(
-        "conv", "role", "text", start.alias("start"),
-        F.greatest(F.lit(0), F.floor((start - head) / room)).alias("window"),
+        "conv", "role", "text", "tokens", "head", (F.col("before") + start).alias("start"),
+        (F.col("before") + F.array_max(F.filter("borders", lambda b: b <= start))).alias("begins"),
     )
 
 

@@ -162,6 +162,17 @@ def test_conversations_read_back(spark):
     assert format_conversations(rows.where("false")).count() == 0
 
 
+def test_windows_keep_to_the_budget(spark):
+    # Made-up chat turns of all sizes, some larger than a window; every second conversation has a system turn.
+    draw = random.Random(2)
+    turns = [(c, k, "system" if k == 0 and c % 2 else ("user", "assistant")[k % 2], "x" * draw.choice((40, 900, 2500, 3700, 5000))) for c in range(12) for k in range(300)]
+    windows = format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    assert sum(r["formatted"].count("<|end|>") - r["repeated"] for r in windows) == len(turns)
+    for r in windows:
+        sizes = [-(-len(t.split("|>\n", 1)[1]) // 4) + 4 for t in r["formatted"].split("<|end|>\n")[:-1]]
+        assert sum(sizes) <= 1024 or (sizes[-1] > 1024 and len(sizes) - r["repeated"] == 1)
+
+
 def test_licenses(spark, nothing):
     # Made-up notices: an exact phrase twice, a long notice with a missing word, near misses.
     notice = "Permission is hereby granted free of charge to any person getting a copy of this software"
