@@ -184,6 +184,19 @@ def test_licenses(spark, nothing):
     assert find_licenses(nothing).count() == 0
 
 
+def test_changed_words_in_licenses(spark):
+    # Made-up notices: usual variants, a few words said over and over, the same before a notice, other licences.
+    again = "of this software " * 9
+    notice = "permission is hereby granted free of charge to any person obtaining a copy of this software"
+    texts = {
+        "Licensed under a Creative Commons Attribution": ["cc-by"], "subject to the conditions of the Mozilla Public License": ["mpl"],
+        again: [], again + notice: ["mit"], "subject to the terms of the Eclipse Public License": [], f"{notice} and {notice}": ["mit", "mit"],
+    }
+    rows = spark.createDataFrame([(k, f"so {text} it is") for k, text in enumerate(texts)], "doc_id long, text string")
+    found = find_licenses(rows).orderBy("doc_id").collect()
+    assert [[s["label"] for s in r["spans"]] for r in found] == [*texts.values()]
+
+
 def test_private_data(spark):
     # Made-up contact data; the card number only passes the checksum.
     text = "mail jo.doe+x@mail.example.org or 10.0.0.255, card 4111 1111 1111 1111, call +1 (555) 010-9999. No: 300.1.1.1"
