@@ -61,6 +61,41 @@ def compare_versions(text: Column | str, *others: Column | str) -> Column:
     return compare(text, *others)
 
 
+def compare_fingerprints(old: Column | str, new: Column | str) -> Column:
+    """``likeness`` and ``changed`` of two versions, from their stored fingerprints alone.
+
+    Null if one of them is null or they differ by more than can be peeled; then :func:`compare_versions`
+    finds it from the texts.
+    """
+
+    @F.arrow_udf("likeness double, changed int")
+    def compare(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            known = pc.and_(*[c.is_valid() for c in columns]).to_numpy(zero_copy_only=False)
+            (mine, old_table), (theirs, new_table) = (_read(c.filter(pa.array(known)).to_pylist()) for c in columns)
+            table = old_table.minus(new_table)
+            # Stored counts are kept to one byte, and so is their difference.
+            table.count = table.count.astype(np.int8).astype(np.int64)
+            _, owner, done = table.peel()
+            changed = np.bincount(owner, minlength=len(mine))
+            missing, values = np.ones(len(known), bool), np.zeros((2, len(known)))
+            missing[known] = ~done
+            values[:, known] = _likeness(mine + theirs, changed), changed
+            yield pa.StructArray.from_arrays(
+                [pa.array(values[0]), pa.array(values[1].astype(np.int32))], ["likeness", "changed"], mask=pa.array(missing)
+            )
+
+    return compare(old, new)
+
+
+def _read(prints: list[str]) -> tuple[np.ndarray, Sketches]:
+    """Number of paragraphs and cells of stored fingerprints."""
+    kind = np.dtype([("whole", "<u8"), ("size", "<u4"), ("count", "u1", CELLS), ("sum", "<u8", CELLS), ("check", "<u4", CELLS)])
+    rows, table = np.frombuffer(b"".join(map(base64.b64decode, prints)), kind), Sketches(0, CELLS)
+    table.count, table.sum, table.check = (rows[name].ravel() for name in ("count", "sum", "check"))
+    return rows["size"].astype(np.int64), table
+
+
 class Paragraphs:
     """Digests of the texts' paragraphs and the text each is in; the same paragraph has a new digest each time it occurs."""
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quietline.llm.bpe import RANKS, ByteBpe, decode_tokens, encode_text, load_bpe, read_ranks, round_trip, token_starts
 from quietline.llm.chat_format import format_conversations, read_windows
 from quietline.llm.exact_dedup import exact_duplicates
-from quietline.llm.fingerprints import compare_versions
+from quietline.llm.fingerprints import compare_fingerprints, compare_versions
 from quietline.llm.licenses import find_licenses
 from quietline.llm.mixing import mix_sources
 from quietline.llm.ngram_join import jaccard_components
@@ -147,6 +147,18 @@ def test_likeness_of_long_texts(spark):
     assert like[0] > 0.95 and 0.5 < like[1] < 0.7 and 0.5 < like[2] < 0.7
 
 
+def test_stored_fingerprints_are_subtracted(spark):
+    # Made-up versions: one changed word in a long text, the same text, another text, no text.
+    pairs = [(LONG, LONG.replace("word777 ", "other ")), (BASE, BASE), (LONG, BASE), (None, "")]
+    rows = spark.createDataFrame([(k, *pair) for k, pair in enumerate(pairs)], "k int, old string, new string")
+    rows = rows.select("k", compare_versions("old", "new").alias("texts")).withColumn("prints", F.col("texts.fingerprints"))
+    stored = compare_fingerprints(F.col("prints")[0], F.col("prints")[1]).alias("stored")
+    found = rows.select("k", "texts", stored).orderBy("k").collect()
+    for k in (0, 1, 3):
+        assert tuple(found[k]["stored"]) == (found[k]["texts"]["likeness"][0], found[k]["texts"]["changed"][0])
+    assert found[0]["stored"]["changed"] > 0 and found[2]["stored"] is None
+
+
 def test_conversations_read_back(spark):
     # Made-up chat turns with control strings, escapes, a missing text and a turn larger than a window.
     turns = [(1, 0, "system", "be kind <|end|>"), (1, 1, "user", "[INST] &lt; </s>"), (1, 2, "assistant", None)]
