@@ -21,7 +21,7 @@ from quietline.llm.shingles import range_hashes, text_chunks, word_places
 SAMPLE = 4_000
 WIDTH, FILTERS = 6, 12
 #: Bytes from the start of one chunk to the next; a chunk also has the next WIDTH - 1 bytes.
-CHUNK, STEP = 256, 2
+CHUNK = 256
 _REPEATED = 1
 EPOCHS, BATCH, RATE = 4, 32, 0.02
 
@@ -30,7 +30,8 @@ def _bytes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The texts' bytes, with those of repeated words replaced."""
     starts, ends = word_places(data, offsets)
     words = range_hashes(data, starts, ends)
-    again = np.flatnonzero(words[1:] == words[:-1]) + 1
+    owner = np.searchsorted(offsets, starts, "right")
+    again = np.flatnonzero((words[1:] == words[:-1]) & (owner[1:] == owner[:-1])) + 1
     mark = np.zeros(len(data) + 1, np.int8)
     np.add.at(mark, starts[again], 1)
     np.add.at(mark, ends[again], -1)
@@ -46,7 +47,7 @@ def _chunks(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _responses(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, tables: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Largest response of each filter in each chunk, and its place. Bytes past a text's end read as 0."""
-    place = starts[:, None] + np.arange(0, CHUNK, STEP)
+    place = starts[:, None] + np.arange(CHUNK)
     padded = np.append(data, np.zeros(CHUNK + WIDTH, np.uint8))
     total = np.zeros((*place.shape, tables.shape[2]), np.float32)
     for k in range(WIDTH):

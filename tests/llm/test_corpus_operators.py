@@ -5,6 +5,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -18,7 +19,7 @@ from quietline.llm.licenses import find_licenses
 from quietline.llm.mixing import mix_sources
 from quietline.llm.ngram_join import jaccard_components
 from quietline.llm.private_data import fit_private_data, pattern_spans, private_spans
-from quietline.llm.quality import fit_quality, quality_score
+from quietline.llm.quality import FILTERS, WIDTH, fit_quality, quality_score
 from quietline.llm.toxicity import fit_toxicity, toxicity_score
 
 #: How the rank file's texts are split.
@@ -219,6 +220,16 @@ def test_private_data(spark):
     assert len(found[3]["exact"]) == 4 and found[50]["exact"] == found[50]["tagged"] == found[51]["exact"] == []
 
 
+def test_quality_depends_on_the_text_alone(spark):
+    # Made-up texts: equal ones side by side, and a passage that is moved by one byte.
+    draw = np.random.default_rng(4)
+    model = spark.sparkContext.broadcast((draw.normal(0, 1, (WIDTH, 256, FILTERS)).astype(np.float32), draw.normal(0, 0.1, 2 * FILTERS), 0.0))
+    texts = ["yes"] * 3 + [" " * k + "some passage" + " " * (41 - k) for k in (20, 21)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "k int, text string").coalesce(1)
+    found = [r["score"] for r in rows.select("k", quality_score("text", model).alias("score")).orderBy("k").collect()]
+    assert found[:3] == pytest.approx([found[0]] * 3) and found[3] == pytest.approx(found[4])
+
+
 def test_classifiers_on_held_out_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
