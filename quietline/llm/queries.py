@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quietline.llm.bpe import load_bpe, round_trip
+from quietline.llm.centroids import cluster_vectors
 from quietline.llm.exact_dedup import exact_duplicates
 from quietline.llm.licenses import find_licenses
 from quietline.llm.mixing import mix_sources
 from quietline.llm.ngram_join import jaccard_components
 from quietline.llm.private_data import KINDS, fit_private_data, private_spans
 from quietline.llm.quality import fit_quality, quality_score
+from quietline.llm.repeats import remove_repeats
 from quietline.llm.toxicity import fit_toxicity, toxicity_score
 
 
@@ -97,3 +99,17 @@ def private_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(named(F.col("found.exact")).cast("binary"), 256).alias("base_sha256"),
         named(F.array_sort(F.concat("found.exact", "found.tagged"))).alias("spans"),
     )
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding among 40, with the spread of the clusters and a digest of each centroid."""
+    return cluster_vectors(read(spark, data_dir, "embeddings")).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256).alias("centroid_sha256"),
+    )
+
+
+def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeated passages of 35 words or more take away, and a digest of the rest."""
+    kept = remove_repeats(read(spark, data_dir, "documents"), width=35, shape=lambda text: F.sha2(text.cast("binary"), 256))
+    return kept.withColumnRenamed("kept", "kept_sha256")
