@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quietline.llm.shingles import mix, range_hashes, text_chunks, word_places
+from quietline.sources.writers import new_run_dir
 
 #: Rounds of naming; symbols then stand for about six words.
 ROUNDS = 6
@@ -51,15 +52,18 @@ def remove_repeats(
     long_enough = docs.where(F.length("text") >= 2 * width - 1)
     stretches = long_enough.mapInArrow(
         lambda batches: _stretches(batches, width), "id long, name long, symbol long, content long, start int, windows int"
-    ).checkpoint()
-    kinds = stretches.groupBy("symbol", "content").agg(F.count("*").alias("same"), F.min("name").alias("sample"))
+    )
+    stretches = stored(stretches, "stretches")
+    # Equal windows in a row are one stretch, named by the window itself; each of them counts.
+    same = F.sum(F.when(F.col("symbol") == F.col("content"), F.col("windows")).otherwise(1))
+    kinds = stretches.groupBy("symbol", "content").agg(same.alias("same"), F.min("name").alias("sample"))
     symbols = kinds.groupBy("symbol").agg(F.count("*").alias("kinds"), F.sum("same").alias("places")).where("places > 1")
     kinds = kinds.join(symbols, "symbol").select(
         "symbol", "content", "sample", (F.col("same") > 1).alias("whole"), (F.col("kinds") > 1).alias("mixed")
     )
     places = stretches.join(kinds, ["symbol", "content"]).withColumn("compare", F.col("mixed") & (F.col("name") == F.col("sample")))
     places = places.groupBy("id", "name").agg(F.collect_set(F.struct("start", "windows", "whole", "compare", "symbol")).alias("places"))
-    suspects = _with(long_enough, places, "inner").dropDuplicates(["id", "name"]).checkpoint()
+    suspects = stored(_with(long_enough, places, "inner"), "suspects")
 
     windows = suspects.where(F.exists("places", lambda p: p["compare"])).mapInArrow(
         lambda batches: _windows(batches, width), "id long, name long, symbol long, content long, start int, whole boolean"
@@ -70,7 +74,7 @@ def remove_repeats(
     trimmed = _with(suspects.select("id", "name", "text", whole), single, "left").where("size(places) > 0 OR starts IS NOT NULL").select(
         "id", "name", _words_kept(width)("text", "places.start", "places.windows", "starts").alias("left")
     )
-    trimmed = trimmed.select("id", "name", F.col("left.n").alias("n_left"), shape(F.col("left.kept")).alias("kept_left"))
+    trimmed = trimmed.select("id", "name", F.col("left.n").alias("n_left"), shape(F.col("left.kept")).alias("kept_left")).dropDuplicates(["id", "name"])
     nothing = F.array().cast("array<int>")
     everything = docs.select("id", "name", _words_kept(width)("text", nothing, nothing, nothing).alias("all"))
     everything = everything.select("id", "name", F.col("all.n").alias("n_words"), shape(F.col("all.kept")).alias("kept_all"))
@@ -80,6 +84,13 @@ def remove_repeats(
     )
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared folder and read back: computed once, compressed, and safe from lost executors."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _with(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
     """``docs`` with what was found for the same id and text."""
     found = found.withColumnsRenamed({"id": "found_id", "name": "found_name"})
@@ -98,9 +109,9 @@ def _stretches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
     for batch in batches:
         done = 0
         for words, begins in _word_hashes(batch["text"]):
-            first, count, symbol = picks(words, width)
+            first, count, symbol, alone = picks(words, width)
             doc = np.searchsorted(begins, first, "right") - 1
-            content = range_hashes(np.arange(len(words)), first, first + count + width - 1, words)
+            content = np.where(alone, symbol, range_hashes(np.arange(len(words)), first, first + count + width - 1, words))
             rows = pa.array(doc + done)
             done += len(begins) - 1
             yield pa.RecordBatch.from_arrays(
@@ -112,8 +123,8 @@ def _stretches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
             )
 
 
-def picks(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Stretches of windows that pick the same symbol: first window, number of windows, symbol.
+def picks(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Stretches of windows that pick the same symbol: first window, number of windows, symbol, and whether they stand for themselves.
 
     ``words`` has a 0 before and after each text. A window picks the symbol with the smallest hash, of equal ones
     the leftmost. One without a symbol that it determines, such as 35 equal words, stands for itself.
@@ -134,11 +145,13 @@ def picks(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.nda
         pick[better] = at[better]
         at[live] += 1
     alone = pick < 0
-    pick[alone] = -1 - windows[alone]
-    new = np.flatnonzero(np.concatenate(([True], (pick[1:] != pick[:-1]) | (windows[1:] != windows[:-1] + 1)))[: len(pick)])
-    first, count, pick = windows[new], np.diff(np.append(new, len(windows))), pick[new]
-    itself = range_hashes(np.arange(len(words)), first, first + width, words)
-    return first, count, np.where(pick < 0, itself, symbol[np.maximum(pick, 0)])
+    name = pick.astype(np.uint64)
+    name[alone] = range_hashes(np.arange(len(words)), windows[alone], windows[alone] + width, words)
+    changes = (name[1:] != name[:-1]) | (alone[1:] != alone[:-1]) | (windows[1:] != windows[:-1] + 1)
+    new = np.flatnonzero(np.concatenate(([True], changes))[: len(pick)])
+    picked = np.flatnonzero(~alone)
+    name[picked] = symbol[pick[picked]]
+    return windows[new], np.diff(np.append(new, len(windows))), name[new], alone[new]
 
 
 def parse(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
