@@ -8,8 +8,11 @@ with its transpose holds every pair's overlap. It is never formed whole:
    must share a few of with any partner. Overlaps are added up per pair, and pairs below the bound
    that follows from their sizes are discarded.
 3. What is left falls into small families of near copies. Each family's block of the matrix is
-   multiplied in full. Large families are cut into sub-blocks, one task for each pair of them,
-   which return only a spanning forest of the links, never the pairs.
+   multiplied in full, and only a spanning forest of the links comes back, never the pairs.
+4. In a large family every row is first multiplied with one row of it, the pivot. Rows that link with
+   the pivot need no links among each other. Only the others go on, in sub-blocks of bounded size; and
+   since one minus the overlap's share of the union is a metric, rows far from the pivot can't link
+   with rows near it.
 
 The order of the columns only decides how fast this is; the links are exact for any order.
 """
@@ -20,14 +23,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quietline.llm.components import connected_components
 from quietline.llm.shingles import mix, shingle_sets
 
-#: Columns that more documents share than this link their documents to one family at once.
-WIDE = 64
+#: Columns that more documents share than this are not multiplied; their documents are only tied to one of them.
+WIDE = 16
 #: Columns taken as frequent: seen this often in all, and in one block of documents.
 FREQUENT, FREQUENT_LOCAL = 16, 2
 #: Size of the table of frequent columns that every task gets.
@@ -44,8 +48,8 @@ def jaccard_components(
     """Groups of documents linked by near-equal sets of word ``width``-grams.
 
     Two documents link when their sets' intersection is at least ``percent`` hundredths of the
-    union. Returns one row per row of ``docs``: the id, ``n_shingles`` (set size), ``n_links``
-    (documents it links with) and ``component_id``, the least id reachable over links.
+    union. Returns one row per row of ``docs``: the id, ``n_shingles`` (set size) and
+    ``component_id``, the least id reachable over links.
 
     A text shorter than ``width`` words has its whole word sequence as the one n-gram. Null texts
     and texts without words have none and link with nothing. Repeated rows are copies like any
@@ -61,22 +65,12 @@ def jaccard_components(
     )
     frequent = _frequent(scanned)
     families = connected_components(_candidates(docs, frequent, width, percent))
-    links = _family_links(docs, families, classes, width, percent).checkpoint()
-    roots = connected_components(links.where("node <> peer").select(F.col("node").alias("a"), F.col("peer").alias("b")))
-    counted = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    named = (
-        classes.join(roots, classes["row"] == roots["node"], "left").drop("node")
-        .withColumn("root", F.coalesce("root", "row"))
-    )
+    links = _family_links(docs, families, classes, width, percent)
+    roots = connected_components(links.select(F.col("node").alias("a"), F.col("peer").alias("b")))
+    named = classes.join(roots, classes["row"] == roots["node"], "left").select("row", "id", F.coalesce("root", "row").alias("root"))
     least = named.groupBy("root").agg(F.min("id").alias("component"))
-    named = named.join(least, "root").join(counted.withColumnRenamed("node", "row"), "row", "left").select(
-        "row", "component", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-    )
-    return rows.join(named, "row", "left").select(
-        F.col("id").alias(id_col),
-        F.col("n").alias("n_shingles"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        F.coalesce("component", "id").alias("component_id"),
+    return rows.join(named.join(least, "root").select("row", "component"), "row", "left").select(
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
     )
 
 
@@ -149,8 +143,16 @@ def _candidates(docs: DataFrame, frequent: tuple, width: int, percent: int) -> D
         lambda batches: _rare_columns(batches, shared.value, width, percent), "ngram long, row long, n int"
     )
     dealt = entries.repartition("ngram").sortWithinPartitions("ngram", "row")
-    partial = dealt.mapInArrow(lambda batches: _multiply(batches, percent), "a long, b long, overlap long, bound int")
-    return partial.groupBy("a", "b").agg(F.sum("overlap").alias("overlap"), F.min("bound").alias("bound")).where("overlap >= bound")
+    found = dealt.mapInArrow(lambda batches: _multiply(batches, percent), "a long, b long, overlap long, bound int").checkpoint()
+    # Columns of many rows are not multiplied. They count as shared wherever that could make up for a missing overlap.
+    wide = found.where("overlap < 0").groupBy("a").agg(F.count("*").alias("wide"), F.min("bound").alias("least"))
+    hung = found.where("overlap < 0 AND a <> b").join(wide.where("wide >= least"), "a").select("a", "b")
+    pairs = found.where("overlap > 0").groupBy("a", "b").agg(F.sum("overlap").alias("overlap"), F.min("bound").alias("bound"))
+    pairs = pairs.join(wide.select("a", F.col("wide").alias("wide_a")), "a", "left").join(
+        wide.select(F.col("a").alias("b"), F.col("wide").alias("wide_b")), "b", "left"
+    )
+    unseen = F.least(F.coalesce("wide_a", F.lit(0)), F.coalesce("wide_b", F.lit(0)))
+    return pairs.where(F.col("overlap") + unseen >= F.col("bound")).select("a", "b").union(hung)
 
 
 def _bound(n):
@@ -228,9 +230,8 @@ def _overlaps(entries: list[np.ndarray], percent: int) -> pa.RecordBatch:
     lengths = np.diff(np.append(starts, len(ngram)))
     length = np.repeat(lengths, lengths)
     first = np.repeat(starts, lengths)
-    wide = np.flatnonzero((length > WIDE) & (np.arange(len(ngram)) != first))
-    left, right = [first[wide]], [wide]
-    overlap = [np.full(len(wide), _FORCED)]
+    wide = np.flatnonzero(length > WIDE)
+    left, right, overlap = [wide[:0]], [wide[:0]], [wide[:0]]
     here = np.flatnonzero((length > 1) & (length <= WIDE))
     for step in range(1, WIDE):
         here = here[here + step < first[here] + length[here]]
@@ -248,41 +249,94 @@ def _overlaps(entries: list[np.ndarray], percent: int) -> pa.RecordBatch:
     a, b, overlap, bound = a[order], b[order], overlap[order], bound[order]
     pairs = np.flatnonzero(np.concatenate(([True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])))[: len(a)])
     total = np.add.reduceat(overlap, pairs) if len(pairs) else overlap
-    return _batch(a=a[pairs], b=b[pairs], overlap=total.astype(np.int64), bound=bound[pairs].astype(np.int32))
+    # A row of a wide column comes with the column's first row, and with the least bound that any partner of it has.
+    least = _bound((percent * n[wide] + 99) // 100)
+    return _batch(
+        a=np.concatenate((a[pairs], row[wide])), b=np.concatenate((b[pairs], row[first[wide]])),
+        overlap=np.concatenate((total, np.full(len(wide), -1))).astype(np.int64), bound=np.concatenate((bound[pairs], least)).astype(np.int32),
+    )
+
+
+def _parts(rows, n):
+    """Into how many parts of bounded size to cut so many rows with so many n-grams."""
+    return F.ceil(F.greatest(rows / BLOCK_DOCS, F.coalesce(n, F.lit(0)) / BLOCK_NGRAMS)).cast("int")
 
 
 def _family_links(docs: DataFrame, families: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
-    """Rows (node, peer, n_links): for each row and sub-block a linked row, or itself, and its number of links there."""
+    """Links (node, peer) that connect the same rows as all links within the families do."""
     families = families.union(families.select(F.col("root").alias("node"), "root").distinct())
     members = families.join(classes, families["node"] == classes["row"]).drop("node")
-    parts = members.groupBy("root").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n") / BLOCK_NGRAMS)).cast("int").alias("parts")
-    )
-    members = members.join(parts, "root").select(
-        "id", "root", "row", "copies", "parts", F.pmod(F.col("row"), F.col("parts")).cast("int").alias("part")
-    )
-    blocks = docs.join(members, "id").select(
-        "root", "row", "copies", "text", "part",
-        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"),
+    sizes = members.groupBy("root").agg(_parts(F.count("*"), F.sum("n")).alias("parts"), F.max(F.struct("copies", "row", "id", "n")).alias("pivot"))
+    members = members.join(sizes, "root").select("root", "row", "id", "n", "parts").checkpoint()
+    slices = members.where("parts > 1").withColumn("slice", F.pmod("row", "parts").cast("int"))
+    pivots = sizes.where("parts > 1").select(
+        "root", "pivot.row", "pivot.id", "pivot.n", "parts", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("slice")
     )
-    blocks = blocks.select(
-        "root", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "row", "copies", "text"
+    near = (
+        docs.join(slices.withColumn("pivot", F.lit(False)).union(pivots.withColumn("pivot", F.lit(True))), "id")
+        .groupBy("root", "slice").applyInArrow(
+            lambda table: _near_pivot(table, width, percent), "root long, row long, id long, n long, peer long, near int"
+        ).checkpoint()
     )
-    return blocks.groupBy("root", "low", "high").applyInArrow(
-        lambda table: _multiply_block(table, width, percent), "node long, peer long, n_links long"
+    count = lambda which: _parts(F.count_if(which), F.sum(F.when(which, F.col("n"))))
+    left = near.groupBy("root").agg(
+        count(F.col("near") < 2).alias("others"), count(F.col("near") == 1).alias("middle"), count(F.col("near") == 2).alias("linked")
     )
+    near = near.join(left, "root")
+    others, middle, linked = (F.pmod("row", F.greatest(k, F.lit(1))).cast("int") for k in ("others", "middle", "linked"))
+    every = lambda k, start=F.lit(0): F.explode(F.sequence(start, start + F.col(k) - 1))
+    blocks = [
+        members.where("parts = 1").select("root", "id", "row", F.lit(0).alias("kind"), F.lit(0).alias("part"), F.lit(0).alias("other")),
+        near.where("near < 2").select("root", "id", "row", F.lit(1), others, every("others")),
+        # Rows at a middle distance against those that link with the pivot, whose parts count on from theirs.
+        near.where("near = 1 AND linked > 0").select("root", "id", "row", F.lit(2), middle, every("linked", F.col("middle"))),
+        near.where("near = 2 AND middle > 0").select("root", "id", "row", F.lit(2), F.col("middle") + linked, every("middle")),
+    ]
+    dealt = blocks[0].union(blocks[1]).union(blocks[2]).union(blocks[3])
+    dealt = docs.join(dealt, "id").select("root", "kind", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "row", "text")
+    found = dealt.groupBy("root", "kind", "low", "high").applyInArrow(lambda table: _multiply_block(table, width, percent), "node long, peer long")
+    return found.union(near.where("near = 2").select("row", "peer")).where("node <> peer")
+
+
+def _sets(table: pa.Table, width: int) -> dict[int, tuple[np.ndarray, int]]:
+    """The n-gram set of each row of ``table``, by name, and where in the table it stands. Other texts of the same id are passed over."""
+    found: dict[int, tuple[np.ndarray, int]] = {}
+    at = 0
+    for chunk in table.to_batches():
+        for ngrams, row in zip(shingle_sets(chunk["text"], width), chunk["row"].to_pylist(), strict=True):
+            if row not in found and len(ngrams) and _row_name(ngrams) == row:
+                found[row] = ngrams, at
+            at += 1
+    return found
+
+
+def _near_pivot(table: pa.Table, width: int, percent: int) -> pa.Table:
+    """How close each row is to the pivot: 2 if they link, 1 if it may link with a row that does, else 0."""
+    sets = _sets(table, width)
+    pivot = table.filter(table["pivot"])["row"][0].as_py()
+    centre = sets[pivot][0]
+    near = []
+    for ngrams, _ in sets.values():
+        overlap = int((centre[np.minimum(np.searchsorted(centre, ngrams), len(centre) - 1)] == ngrams).sum())
+        union = len(centre) + len(ngrams) - overlap
+        near.append(2 if 100 * overlap >= percent * union else int(100 * overlap >= (2 * percent - 100) * union))
+    at = pa.array([k for _, k in sets.values()], pa.int64())
+    rows = table.select(["root", "row", "id", "n"]).take(at)
+    kept = rows.append_column("peer", pa.array([pivot] * len(at), pa.int64())).append_column("near", pa.array(near, pa.int32()))
+    # The pivot itself stands in every slice and is returned by its own.
+    return kept.filter(pa.compute.or_(pa.compute.not_equal(kept["row"], pivot), pa.scalar(_own_slice(table, pivot))))
+
+
+def _own_slice(table: pa.Table, pivot: int) -> bool:
+    return bool(pa.compute.any(pa.compute.and_(pa.compute.equal(table["row"], pivot), pa.compute.invert(table["pivot"]))).as_py())
 
 
 def _multiply_block(table: pa.Table, width: int, percent: int) -> pa.Table:
-    """Links between the two parts of a sub-block, or within it when both are the same."""
-    sets, names, parts, copies = [], [], [], []
-    for chunk in table.to_batches():
-        found = shingle_sets(chunk["text"], width)
-        for ngrams, row, part, n in zip(found, *(chunk[k].to_pylist() for k in ("row", "part", "copies")), strict=True):
-            if row not in names[-1:] and len(ngrams) and _row_name(ngrams) == row:
-                sets.append(ngrams), names.append(row), parts.append(part), copies.append(n)
-    names, first = np.unique(np.array(names, np.int64), return_index=True)
-    sets, parts, copies = [sets[i] for i in first], np.array(parts, int)[first], np.array(copies, np.int64)[first]
+    """Links between the two parts of a sub-block, or within it when both are the same: each row and the least row it reaches."""
+    found = _sets(table, width)
+    names = np.array(sorted(found), np.int64)
+    sets = [found[i][0] for i in names.tolist()]
+    parts = np.asarray(table["part"])[[found[i][1] for i in names.tolist()]] if found else np.empty(0, int)
     m, sizes = len(sets), np.array([len(x) for x in sets], np.int64)
     within = table["low"][0].as_py() == table["high"][0].as_py()
     tokens = np.concatenate(sets) if sets else np.empty(0, np.uint64)
@@ -291,7 +345,7 @@ def _multiply_block(table: pa.Table, width: int, percent: int) -> pa.Table:
     column = np.empty(len(tokens), np.int64)
     column[order] = np.cumsum(np.concatenate(([0], tokens[order][1:] != tokens[order][:-1])))[: len(tokens)]
     starts = np.searchsorted(column[order], np.arange(column.max(initial=-1) + 2))
-    rows, root, links = owner[order], np.arange(m), np.zeros(m, np.int64)
+    rows, root = owner[order], np.arange(m)
     ends = np.cumsum(sizes)
     for i in range(m):
         mine = column[ends[i] - sizes[i] : ends[i]]
@@ -307,7 +361,6 @@ def _multiply_block(table: pa.Table, width: int, percent: int) -> pa.Table:
             linked &= parts != parts[i]
         linked = np.flatnonzero(linked)
         if len(linked):
-            links[i] = copies[linked].sum()
             old = np.unique(root[np.append(linked, i)])
             root[np.isin(root, old)] = old[0]
-    return pa.table({"node": names, "peer": names[root] if m else names, "n_links": links})
+    return pa.table({"node": names, "peer": names[root] if m else names})

@@ -69,7 +69,34 @@ def test_a_crowd_of_near_copies_is_one_group(spark):
     crowd = spark.range(1500).select(F.col("id").alias("doc_id"), F.concat(F.lit(BASE + " "), F.col("id").cast("string")).alias("text"))
     found = jaccard_components(crowd)
     assert found.select("component_id").distinct().collect()[0][0] == 0
-    assert found.where("n_links <> 1499 OR component_id <> 0").count() == 0
+    assert found.where("component_id <> 0").count() == 0
+
+
+def test_a_large_family_equals_brute_force(spark):
+    """Made-up copies at growing distances from one text, more than one block holds: links, chains of links, and rows of their own."""
+    rng = random.Random(2)
+    base = [f"term{i}" for i in range(120)]
+    rows = []
+    for i in range(700):
+        text = list(base)
+        for _ in range(rng.choice([0, 1, 1, 2, 3, 5, 9, 14])):
+            text[rng.randrange(len(text))] = f"new{rng.randrange(400)}"
+        rows.append((i, " ".join(text)))
+    found = jaccard_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    sets = {i: {tuple(t.split()[k : k + 4]) for k in range(117)} for i, t in rows}
+    group = {i: i for i in sets}
+
+    def root(i):
+        while group[i] != i:
+            i = group[i]
+        return i
+
+    for a in sets:
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and root(a) != root(b):
+                low, high = sorted((root(a), root(b)))
+                group[high] = low
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: root(i) for i in sets}
 
 
 def test_exact_copies(docs, nothing):
