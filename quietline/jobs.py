@@ -15,10 +15,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from quietline import schemas
-from quietline.operators.cohort import filter_cohort
+from quietline.operators.cohort import check_unique_keys, filter_cohort
 from quietline.operators.ledger import daily_ledger, densify_days
 from quietline.params import DEFAULT_LOOKBACK, SAMPLE_RUN_DATE, RunParams, day_range, parse_date
-from quietline.plans import approx, audits, reconcile, reports, run, stages, winback
+from quietline.plans import approx, audits, extend, reconcile, reports, run, stages, winback
 from quietline.plans.audits import charge_quarantine_reason, split_quarantine, usage_quarantine_reason
 from quietline.plans.recurrence import build_counter_by_day, write_activity_flags
 from quietline.plans.restart import resume_activity
@@ -78,16 +78,28 @@ def postpaid_daily_charges(
 def dormancy_run(
     spark: SparkSession,
     data_dir: str,
-    run_date=SAMPLE_RUN_DATE,
+    run_date,
     lookback: int = DEFAULT_LOOKBACK,
     stage_root: str | None = None,
 ) -> DataFrame:
-    """Build every stage table and the daily idle-day counter; return ``daily_inc`` as written."""
+    """Build every stage table and the daily idle-day counter; return ``daily_inc`` as written.
+
+    There is no default run date: a scheduled job that loses it must fail, not repeat an old day.
+    """
     params = RunParams(run_date, lookback)
     raw = RawTables.from_folder(spark, data_dir)
     return run.run_dormancy(spark, raw, params, _stage(spark, stage_root, "dormancy_run"))
 
 
+def dormancy_run_from_folders(
+    spark: SparkSession, root: str, run_date, lookback: int = DEFAULT_LOOKBACK, stage_root: str | None = None
+) -> DataFrame:
+    """The whole job on raw tables kept as month folders, load-day folders and plain subfolders under ``root``."""
+    params = RunParams(run_date, lookback)
+    raw = RawTables.from_series(spark, root, params)
+    return run.run_dormancy(spark, raw, params, _stage(spark, stage_root, "dormancy_run"))
+
+
 def daily_idle_days(
     spark: SparkSession,
     data_dir: str,
@@ -95,8 +107,37 @@ def daily_idle_days(
     lookback: int = DEFAULT_LOOKBACK,
     stage_root: str | None = None,
 ) -> DataFrame:
-    """The counter computed from the written stage tables (the stage steps run first)."""
-    return dormancy_run(spark, data_dir, run_date, lookback, stage_root)
+    """The counter from the stage tables that finished steps left under ``stage_root``; no raw table is read.
+
+    Without ``stage_root`` the steps before it run first.
+    """
+    if stage_root is None:
+        return dormancy_run(spark, data_dir, run_date, lookback)
+    return run.write_daily_idle_days(spark, RunParams(run_date, lookback), StageLocations(stage_root))
+
+
+def incremental_daily_inc(
+    spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, stage_root: str | None = None, previous_run_date="2024-03-19"
+) -> DataFrame:
+    """Extend the counter that an earlier run wrote to ``run_date``, from that run's tables and the new loads.
+
+    Without ``stage_root`` a run for ``previous_run_date`` is made first.
+    """
+    raw, where = RawTables.from_folder(spark, data_dir), _stage(spark, stage_root, "incremental_daily_inc")
+    if stage_root is None:
+        run.run_dormancy(spark, raw, RunParams(previous_run_date), where)
+    return extend.extend_counter(spark, raw, RunParams(run_date), where)
+
+
+def historical_subscriber_base(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, stage_root: str | None = None) -> DataFrame:
+    """Write and return the cohort with the plan, account type and payment kind each subscriber had in the cohort month."""
+    raw, params = RawTables.from_folder(spark, data_dir), RunParams(run_date)
+    history = scan_all_partitions(spark, table_path(data_dir, "dim_subscriber_hist"), schemas.SUBSCRIBER_HISTORY)
+    cohort = stages.historical_subscriber_base(raw, history, params)
+    target = f"{_stage(spark, stage_root, 'historical_subscriber_base').root}/historical_subs_base"
+    check_unique_keys(cohort)
+    writers.overwrite_table(cohort, target)
+    return read_stage(spark, target, schemas.SUBS_BASE)
 
 
 # --- stage-table scenarios -------------------------------------------------------

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quietline.functions.joins import broadcast_if_small
-from quietline.params import COHORT_STATUSES, DEFAULT_PLAN_GROUP, parse_date
+from quietline.params import COHORT_STATUSES, DEFAULT_PLAN_GROUP, add_months_first, parse_date
 from quietline.schemas import KEY, SUBS_BASE
 
 SNAPSHOT_COLUMNS = ["TIME_KEY", "SUBS_KEY", "BAN_KEY", "RTC_ACTIVE_IND", "DW_STATUS_KEY"]
@@ -28,6 +28,23 @@ def join_subscriber(rows: DataFrame, subscriber: DataFrame) -> DataFrame:
     return rows.join(dim, list(KEY), "inner").select(*SNAPSHOT_COLUMNS, *SUBSCRIBER_COLUMNS)
 
 
+def join_subscriber_history(rows: DataFrame, history: DataFrame, month) -> DataFrame:
+    """Inner join to the profile that a subscriber had on the same account in ``month``.
+
+    Of several periods with a day in the month, the one that began last counts. ``VALID_TO`` is a
+    period's last day, null while it is open; a period that ends before it begins has no day.
+    Repeated periods count once.
+    """
+    month = parse_date(month, "cohort month")
+    begins, ends = F.col("VALID_FROM"), F.col("VALID_TO")
+    inside = history.where(
+        (begins < F.lit(add_months_first(month, 1))) & (ends.isNull() | ((ends >= F.lit(month)) & (ends >= begins)))
+    )
+    profile = [F.col("PRICE_PLAN_KEY").alias("CURR_PRICE_PLAN_KEY") if c == "CURR_PRICE_PLAN_KEY" else F.col(c) for c in SUBSCRIBER_COLUMNS]
+    latest = inside.groupBy(*KEY).agg(F.max(F.struct("VALID_FROM", *profile)).alias("period"))
+    return rows.join(latest, list(KEY)).select(*SNAPSHOT_COLUMNS, *[f"period.{c}" for c in SUBSCRIBER_COLUMNS])
+
+
 def join_price_plan(df: DataFrame, plans: DataFrame, plan_columns=("BUNDLE_GROUP",)) -> DataFrame:
     """Inner join ``CURR_PRICE_PLAN_KEY = PRICE_PLAN_KEY``: an unknown or NULL plan drops the row.
 

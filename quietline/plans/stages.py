@@ -20,6 +20,7 @@ from quietline.operators.cohort import (
     filter_cohort,
     join_price_plan,
     join_subscriber,
+    join_subscriber_history,
 )
 from quietline.operators.ledger import daily_ledger, union_usage_charges
 from quietline.operators.streaks import idle_days
@@ -36,6 +37,12 @@ def subscriber_base(raw: RawTables, params: RunParams) -> DataFrame:
     return cohort_profile(joined)
 
 
+def historical_subscriber_base(raw: RawTables, history: DataFrame, params: RunParams) -> DataFrame:
+    """The cohort with each subscriber's profile as it was in the cohort month."""
+    rows = filter_cohort(raw.snapshot, params.cohort_month, params.statuses)
+    return cohort_profile(join_price_plan(join_subscriber_history(rows, history, params.cohort_month), raw.price_plan))
+
+
 def subscriber_activity(usage: DataFrame, cohort: DataFrame, params: RunParams, loads=None) -> DataFrame:
     """Daily usage of the cohort per load day, event day and key over the given loads.
 
@@ -66,10 +73,13 @@ def ledger_rows(activity: DataFrame, post_charge: DataFrame, params: RunParams)
     return union_usage_charges(usage, align_charges(post_charge))
 
 
-def idle_counter(cohort: DataFrame, activity: DataFrame, post_charge: DataFrame, params: RunParams) -> DataFrame:
-    """``daily_inc``: every cohort key on every window day with its consecutive idle days."""
-    ledger = daily_ledger(ledger_rows(activity, post_charge, params), cluster_by_key=True)
-    active = ledger.where(is_active()).select(*KEY, "PERIOD")
+def active_days(rows: DataFrame) -> DataFrame:
+    """The key and day pairs of stacked usage and charge rows whose total is positive."""
+    return daily_ledger(rows, cluster_by_key=True).where(is_active()).select(*KEY, "PERIOD")
+
+
+def counter_from(cohort: DataFrame, active: DataFrame, params: RunParams) -> DataFrame:
+    """``daily_inc`` laid out from the active days of each key."""
     counter = idle_days(cohort, active, KEY, "PERIOD", params.window_start, params.as_of)
     return counter.select(
         "period",
@@ -79,6 +89,11 @@ def idle_counter(cohort: DataFrame, activity: DataFrame, post_charge: DataFrame,
     )
 
 
+def idle_counter(cohort: DataFrame, activity: DataFrame, post_charge: DataFrame, params: RunParams) -> DataFrame:
+    """``daily_inc``: every cohort key on every window day with its consecutive idle days."""
+    return counter_from(cohort, active_days(ledger_rows(activity, post_charge, params)), params)
+
+
 class DormancyPlan(NamedTuple):
     cohort: DataFrame
     activity: DataFrame
@@ -236,3 +251,17 @@ OVERWRITTEN_ACTIVITY_SQL = (
 )
 # The published counter after detaching the days before February 2024.
 SYNCED_IDLE_DAYS_SQL = DORMANCY_CTES_SQL + "SELECT * FROM daily_inc WHERE period >= DATE '2024-02-01'"
+HISTORICAL_SUBSCRIBER_BASE_SQL = """
+WITH period AS (
+  SELECT *, row_number() OVER (PARTITION BY SUBS_KEY, BAN_KEY ORDER BY VALID_FROM DESC) AS k
+  FROM dim_subscriber_hist
+  WHERE VALID_FROM <= DATE '2023-12-31' AND coalesce(VALID_TO, DATE '9999-01-01') >= greatest(VALID_FROM, DATE '2023-12-01')
+)
+SELECT s.TIME_KEY, CAST(date_trunc('month', h.SUBS_ACTIVATION_DATE_KEY) AS DATE) AS INFLOW_PERIOD, h.ACCOUNT_TYPE_KEY,
+       h.PREPAID_IND, h.PRICE_PLAN_KEY AS CURR_PRICE_PLAN_KEY, coalesce(p.BUNDLE_GROUP, 'OTHER') AS PP_GROUP_TYPE,
+       s.SUBS_KEY, s.BAN_KEY, s.RTC_ACTIVE_IND, s.DW_STATUS_KEY
+FROM rtc_monthly s
+JOIN period h ON h.SUBS_KEY = s.SUBS_KEY AND h.BAN_KEY = s.BAN_KEY AND h.k = 1
+JOIN dim_price_plan p ON p.PRICE_PLAN_KEY = h.PRICE_PLAN_KEY
+WHERE s.TIME_KEY = DATE '2023-12-01' AND s.DW_STATUS_KEY IN ('A', 'S')
+"""

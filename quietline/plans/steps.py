@@ -20,10 +20,12 @@ from quietline.operators import streaks
 from quietline.operators import usage as usage_ops
 from quietline.operators.usage import event_day
 from quietline.params import DEFAULT_LOOKBACK, SAMPLE_RUN_DATE, RunParams, parse_date
-from quietline.plans import stages
+from quietline.plans import run, stages
+from quietline.plans.run import StageLocations
 from quietline.plans.stages import DORMANCY_CTES_SQL
 from quietline.sources import readers
 from quietline.sources.tables import RawTables, table_path
+from quietline.sources.writers import new_run_dir
 
 # Event span of the sample data: call events from 2023-10-01 to 2024-03-31.
 SAMPLE_SPAN = (dt.date(2023, 10, 1), dt.date(2024, 3, 31))
@@ -92,9 +94,14 @@ def filter_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restrict_to_cohort(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE) -> DataFrame:
-    """Usage records on a cohort key, unchanged, all loads and sources."""
+    """Usage records on a cohort key, unchanged, all loads and sources.
+
+    The cohort is written and read back. Both sides of the join are then shuffled for it alone, so Spark
+    can split the records of a very busy subscriber over several tasks.
+    """
     raw, params = _setup(spark, data_dir, run_date)
-    return usage_ops.restrict_to_cohort(raw.usage, stages.subscriber_base(raw, params))
+    cohort = run.write_subscriber_base(spark, raw, params, StageLocations(new_run_dir(spark, "restrict_to_cohort")))
+    return usage_ops.restrict_to_cohort(raw.usage, cohort)
 
 
 def daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:

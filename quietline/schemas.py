@@ -35,6 +35,10 @@ SUBSCRIBER = _schema(
     "SUBS_KEY bigint, BAN_KEY bigint, SUBS_ACTIVATION_DATE_KEY date, ACCOUNT_TYPE_KEY int,"
     " PREPAID_IND int, CURR_PRICE_PLAN_KEY int, SUBS_STATUS_CODE string, SEGMENT_NAME string"
 )
+SUBSCRIBER_HISTORY = _schema(
+    "SUBS_KEY bigint, VALID_FROM date, VALID_TO date, BAN_KEY bigint, SUBS_ACTIVATION_DATE_KEY date,"
+    " ACCOUNT_TYPE_KEY int, PREPAID_IND int, PRICE_PLAN_KEY int"
+)
 SNAPSHOT = _schema(
     "TIME_KEY date, SUBS_KEY bigint, BAN_KEY bigint, RTC_ACTIVE_IND int, DW_STATUS_KEY string"
 )

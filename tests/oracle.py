@@ -8,6 +8,7 @@ TABLES = [
     "rtc_monthly",
     "dim_subscriber",
     "dim_price_plan",
+    "dim_subscriber_hist",
     "usage_cdr",
     "fct_charge",
     "customer",

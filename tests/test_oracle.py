@@ -1,5 +1,7 @@
 """Every query with expected-result SQL equals DuckDB over the same tables (smallest scale)."""
 
+from functools import partial
+
 import pytest
 
 from quietline import jobs
@@ -10,7 +12,9 @@ CASES = {
     "subscriber_base": (jobs.subscriber_base, stages.SUBSCRIBER_BASE_SQL),
     "subscriber_activity": (jobs.subscriber_activity, stages.SUBSCRIBER_ACTIVITY_SQL),
     "postpaid_daily_charges": (jobs.postpaid_daily_charges, stages.POSTPAID_DAILY_CHARGES_SQL),
-    "dormancy_run": (jobs.dormancy_run, stages.DAILY_IDLE_DAYS_SQL),
+    "dormancy_run": (partial(jobs.dormancy_run, run_date="2024-03-20"), stages.DAILY_IDLE_DAYS_SQL),
+    "incremental_daily_inc": (jobs.incremental_daily_inc, stages.DAILY_IDLE_DAYS_SQL),
+    "historical_subscriber_base": (jobs.historical_subscriber_base, stages.HISTORICAL_SUBSCRIBER_BASE_SQL),
     "idle_days_rerun": (jobs.idle_days_rerun, stages.DAILY_IDLE_DAYS_SQL),
     "publish_idle_table": (jobs.publish_idle_table, stages.DAILY_IDLE_DAYS_SQL),
     "sync_idle_partitions": (jobs.sync_idle_partitions, stages.SYNCED_IDLE_DAYS_SQL),
@@ -90,7 +94,7 @@ def test_scan_days_matches_on_a_gap_free_range(spark, small_dir, con):
 
 def test_reports_read_a_finished_run(spark, small_dir, con, scratch):
     root = scratch + "/run"
-    jobs.dormancy_run(spark, small_dir, stage_root=root)
+    jobs.dormancy_run(spark, small_dir, "2024-03-20", stage_root=root)
     for job, sql in [
         (jobs.dormant_segment, reports.DORMANT_SEGMENT_SQL),
         (jobs.usage_totals, reports.USAGE_TOTALS_SQL),
