@@ -26,11 +26,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, most: in
 
 
 def fit_on_sample(sample: DataFrame, fit: Callable):
-    """Run ``fit(texts, labels)`` over a bounded sample in one task and bring back what it returns."""
+    """Run ``fit(texts, labels)`` over a bounded sample in one task and bring back what it returns.
+
+    ``fit`` must accept a sample without texts, and return a model that leaves texts alone.
+    """
 
     def run(batches):
         rows = sorted(row for b in batches for row in zip(*(b[k].to_pylist() for k in ("key", "text", "label")), strict=True))
         model = fit([r[1] for r in rows], [r[2] for r in rows])
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
 
-    return pickle.loads(sample.repartition(1).mapInArrow(run, "model binary").first()["model"])
+    fitted = sample.repartition(1).mapInArrow(run, "model binary").first()
+    return pickle.loads(fitted["model"]) if fitted else fit([], [])

@@ -157,8 +157,10 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
     return np.log(np.exp(x - top).sum(axis)) + top.squeeze(axis)
 
 
-def fit_tagger(texts: list[str], _labels: list[int] | None = None) -> Tagger:
-    """Learn from the spans that the patterns find in ``texts``."""
+def fit_tagger(texts: list[str], _labels: list[int] | None = None) -> Tagger | None:
+    """Learn from the spans that the patterns find in ``texts``; without texts there is no tagger."""
+    if not texts:
+        return None
     codes, tags, held = [np.empty((0, LENGTH), np.uint8)], [np.empty((0, LENGTH), int)], 0
     for text in texts:
         starts, found = _windows(text)
@@ -247,7 +249,7 @@ def private_spans(text: Column | str, model) -> Column:
         for texts in batches:
             texts = [text.as_py() or "" for text in texts]
             exact = [pattern_spans(text) for text in texts]
-            tagged = tagged_spans(model.value, texts, exact)
+            tagged = tagged_spans(model.value, texts, exact) if model.value else [[] for _ in texts]
             yield pa.StructArray.from_arrays([pa.array(map(named, x), kind) for x in (exact, tagged)], ["exact", "tagged"])
 
     return find(text)

@@ -63,7 +63,9 @@ def _pool(top: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def fit_network(texts: list[str], labels: list[int]) -> tuple[np.ndarray, np.ndarray, float]:
-    """Learn the filters (a value for each place, byte and filter), the output weights and the bias."""
+    """Learn the filters (a value for each place, byte and filter), the output weights and the bias. Without texts all scores are 0.5."""
+    if not texts:
+        return np.zeros((WIDTH, 256, FILTERS), np.float32), np.zeros(2 * FILTERS), 0.0
     draw = np.random.default_rng(11)
     tables = draw.normal(0, 0.1, (WIDTH, 256, FILTERS)).astype(np.float32)
     out, bias = draw.normal(0, 0.3, 2 * FILTERS), np.array([1.0])

@@ -22,6 +22,9 @@ BITS = 20
 ALPHA, BETA, L1, EPOCHS = 1.0, 1.0, 16.0, 4
 #: Toxic texts are rare, so each counts this often in a fit.
 TOXIC_WEIGHT = 3.0
+#: Every so many labelled texts, one is kept out of the fit to place the bias: so that CUT parts toxic texts
+#: from others, where a share of other texts above it counts ALARM_WEIGHT times as much as one of toxic texts below.
+KEPT_OUT, CUT, ALARM_WEIGHT = 5, 0.7, 8.0
 
 
 def _features(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -36,12 +39,41 @@ def _features(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def fit_ftrl(texts: list[str], labels: list[int]) -> tuple[np.ndarray, np.ndarray, float]:
-    """Indices and values of the weights that are not zero, and the bias."""
+    """Indices and values of the weights that are not zero, and the bias. Without texts all scores are 0.5."""
+    if not texts:
+        return np.empty(0, np.int64), np.empty(0), 0.0
+    everything, said = _rows(texts), np.asarray(labels)
+    out = np.arange(len(texts)) % KEPT_OUT == 0
+    index, values, bias = _ftrl([r for r, o in zip(everything, out, strict=True) if not o], said[~out].tolist())
+    dense = np.zeros(1 << BITS)
+    dense[index] = values
+    sums = np.array([dense[r].sum() for r, o in zip(everything, out, strict=True) if o])
+    return index, values, _placed_bias(sums, said[out], bias)
+
+
+def _placed_bias(sums: np.ndarray, labels: np.ndarray, bias: float) -> float:
+    """The bias that puts the best border between texts kept out of the fit at ``CUT``; ``bias`` if one kind is missing."""
+    toxic, other = np.sort(sums[labels == 1]), np.sort(sums[labels != 1])
+    if not len(toxic) or not len(other):
+        return bias
+    levels = np.unique(sums)
+    borders = np.concatenate(([levels[0] - 1], (levels[1:] + levels[:-1]) / 2, [levels[-1] + 1]))
+    missed = np.searchsorted(toxic, borders) / len(toxic)
+    alarms = 1 - np.searchsorted(other, borders) / len(other)
+    return float(np.log(CUT / (1 - CUT)) - borders[np.argmin(missed + ALARM_WEIGHT * alarms)])
+
+
+def _rows(texts: list[str]) -> list[np.ndarray]:
+    """The distinct features of each text."""
     rows = []
     for data, offsets in text_chunks(pa.array(texts, pa.string())):
         index, owner = _features(*word_hashes(data, offsets))
         order = np.argsort(owner, kind="stable")
         rows += [np.unique(x) for x in np.split(index[order], np.searchsorted(owner[order], np.arange(1, len(offsets) - 1)))]
+    return rows
+
+
+def _ftrl(rows: list[np.ndarray], labels: list[int]) -> tuple[np.ndarray, np.ndarray, float]:
     z, n = np.zeros((1 << BITS) + 1), np.zeros((1 << BITS) + 1)
     penalty = np.full(len(z), L1)
     penalty[-1] = 0.0

@@ -266,4 +266,7 @@ def test_classifiers_on_held_out_labels(spark):
         judged = docs.join(labels.where(held_out), "doc_id").select(label, (score("text", model) >= cut).cast("int").alias("said"))
         right = judged.agg(F.avg((F.col("said") == F.col(label)).cast("double"))).first()[0]
         assert right > 0.95
+        if label == "toxic":
+            caught, alarms = (judged.where(f"toxic = {k}").agg(F.avg("said")).first()[0] for k in (1, 0))
+            assert caught >= 0.78 and alarms <= 0.02
     assert 0 <= spark.createDataFrame([(None,)], "text string").select(score("text", model)).first()[0] <= 1
