@@ -25,7 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose id, null or not, isn't among ``ids``."""
     ids = ids.select(F.col("doc_id").alias("dropped"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(F.col("dropped")), "left_anti")
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["dropped"]), "left_anti")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,9 +47,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    copies = mix_sources(docs).groupBy(F.col("doc_id").alias("taken")).agg(F.max("copies").alias("copies")).where("copies > 0")
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(F.col("taken")))
-    return taken.select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("col")
+    mixed = mix_sources(docs).groupBy(F.col("doc_id").alias("taken")).agg(F.max("copies").alias("copies")).where("copies > 0")
+    taken = docs.join(mixed, docs["doc_id"].eqNullSafe(mixed["taken"]))
+    each = F.explode(F.sequence(F.lit(1), mixed["copies"])).alias("number of the copy")
+    return taken.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"), each).select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
