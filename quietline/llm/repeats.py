@@ -55,14 +55,14 @@ def remove_repeats(
     )
     stretches = stored(stretches, "stretches")
     # Equal windows in a row are one stretch, named by the window itself; each of them counts.
-    same = F.sum(F.when(F.col("symbol") == F.col("content"), F.col("windows")).otherwise(1))
-    kinds = stretches.groupBy("symbol", "content").agg(same.alias("same"), F.min("name").alias("sample"))
-    symbols = kinds.groupBy("symbol").agg(F.count("*").alias("kinds"), F.sum("same").alias("places")).where("places > 1")
-    kinds = kinds.join(symbols, "symbol").select(
-        "symbol", "content", "sample", (F.col("same") > 1).alias("whole"), (F.col("kinds") > 1).alias("mixed")
-    )
-    places = stretches.join(kinds, ["symbol", "content"]).withColumn("compare", F.col("mixed") & (F.col("name") == F.col("sample")))
-    places = places.groupBy("id", "name").agg(F.collect_set(F.struct("start", "windows", "whole", "compare", "symbol")).alias("places"))
+    places = F.sum(F.when(F.col("symbol") == F.col("content"), F.col("windows")).otherwise(1))
+    twice = stretches.groupBy("symbol").agg(places.alias("places")).where("places > 1")
+    shared = stored(stretches.join(twice, "symbol", "left_semi"), "shared_stretches")
+    kinds = shared.groupBy("symbol", "content").agg(places.alias("same"), F.min("name").alias("sample"))
+    mixed = kinds.groupBy("symbol").agg((F.count("*") > 1).alias("mixed"))
+    kinds = kinds.join(mixed, "symbol").select("symbol", "content", "sample", (F.col("same") > 1).alias("whole"), "mixed")
+    places = shared.join(kinds, ["symbol", "content"]).withColumn("compare", F.col("mixed") & (F.col("name") == F.col("sample")))
+    places = places.where("whole OR compare").groupBy("id", "name").agg(F.collect_set(F.struct("start", "windows", "whole", "compare", "symbol")).alias("places"))
     suspects = stored(_with(long_enough, places, "inner"), "suspects")
 
     windows = suspects.where(F.exists("places", lambda p: p["compare"])).mapInArrow(
@@ -192,22 +192,22 @@ def _windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
         places = batch["places"].to_pylist()
         done = 0
         for words, begins in _word_hashes(batch["text"]):
-            for doc, begin in enumerate(begins[:-1].tolist(), done):
-                chosen = [p for p in places[doc] if p["compare"]]
-                if not chosen:
-                    continue
-                count = np.array([p["windows"] for p in chosen])
-                start = np.concatenate([np.arange(p["start"], p["start"] + p["windows"]) for p in chosen])
-                content = range_hashes(np.arange(len(words)), start + begin, start + begin + width, words)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([batch["id"][doc].as_py()] * len(start), pa.int64()), pa.array([batch["name"][doc].as_py()] * len(start), pa.int64()),
-                        pa.array(np.repeat(np.array([p["symbol"] for p in chosen], np.int64), count)), pa.array(content.view(np.int64)),
-                        pa.array(start.astype(np.int32)), pa.array(np.repeat([p["whole"] for p in chosen], count)),
-                    ],
-                    ["id", "name", "symbol", "content", "start", "whole"],
-                )
+            chosen = [(doc, p) for doc in range(len(begins) - 1) for p in places[done + doc] if p["compare"]]
+            doc, count = np.array([d for d, _ in chosen], int), np.array([p["windows"] for _, p in chosen], int)
+            first = np.array([p["start"] for _, p in chosen], int)
+            stretch = np.repeat(np.arange(len(chosen)), count)
+            start = first[stretch] + np.arange(len(stretch)) - np.repeat(np.cumsum(count) - count, count)
+            at = start + begins[doc[stretch]]
+            content = range_hashes(np.arange(len(words)), at, at + width, words)
+            rows = pa.array(doc[stretch] + done)
             done += len(begins) - 1
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch["id"].take(rows), batch["name"].take(rows), pa.array(np.array([p["symbol"] for _, p in chosen], np.int64)[stretch]),
+                    pa.array(content.view(np.int64)), pa.array(start.astype(np.int32)), pa.array(np.array([p["whole"] for _, p in chosen], bool)[stretch]),
+                ],
+                ["id", "name", "symbol", "content", "start", "whole"],
+            )
 
 
 def _words_kept(width: int):
