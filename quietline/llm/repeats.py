@@ -29,6 +29,8 @@ from quietline.sources.writers import new_run_dir
 
 #: Rounds of naming; symbols then stand for about six words.
 ROUNDS = 6
+#: Words next to a symbol that are added to its name, since six words can be equal by chance.
+CONTEXT = 8
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -132,7 +134,7 @@ def picks(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.nda
     windows = np.arange(max(0, len(words) - width + 1))
     ends = np.concatenate(([0], np.cumsum(words == 0)))
     windows = windows[ends[windows + width] == ends[windows]]
-    symbol, low, high = parse(words)
+    symbol, begin, end, low, high = parse(words)
     rank = mix(symbol * _ODD)
     at = np.searchsorted(low, windows)
     pick = np.full(len(windows), -1)
@@ -144,18 +146,24 @@ def picks(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.nda
         better = live[(old < 0) | (rank[at[live]] < rank[old])]
         pick[better] = at[better]
         at[live] += 1
+    # The words before the symbol join its name, or those after it where the window lacks words before.
+    more = np.clip((width - (end - begin)) // 2, 0, CONTEXT)
     alone = pick < 0
-    name = pick.astype(np.uint64)
+    later = windows > (begin - more)[pick]
+    name = 2 * pick.astype(np.uint64) + later
     name[alone] = range_hashes(np.arange(len(words)), windows[alone], windows[alone] + width, words)
     changes = (name[1:] != name[:-1]) | (alone[1:] != alone[:-1]) | (windows[1:] != windows[:-1] + 1)
     new = np.flatnonzero(np.concatenate(([True], changes))[: len(pick)])
-    picked = np.flatnonzero(~alone)
-    name[picked] = symbol[pick[picked]]
-    return windows[new], np.diff(np.append(new, len(windows))), name[new], alone[new]
+    first, count, name, pick, later, alone = windows[new], np.diff(np.append(new, len(windows))), name[new], pick[new], later[new], alone[new]
+    known = pick[~alone]
+    before, after = np.where(later[~alone], 0, more[known]), np.where(later[~alone], more[known], 0)
+    around = range_hashes(np.arange(len(words)), begin[known] - before, end[known] + after, words)
+    name[~alone] = mix(around + symbol[known] * _ODD + later[~alone])
+    return first, count, name, alone
 
 
-def parse(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Symbols after all rounds, and the range of words that each one's parse depends on."""
+def parse(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Symbols after all rounds, where each begins and ends, and the range of words that its parse depends on."""
     at = np.arange(len(words))
     symbol, begin, end, low, high = words, at, at + 1, at, at + 1
     border = words == 0
@@ -183,7 +191,7 @@ def parse(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         end = np.where(joins, end[after], end)
         symbol = np.where(joins, mix(symbol * _ODD + symbol[after]), symbol)
         symbol, begin, end, low, high, border = (x[~joined] for x in (symbol, begin, end, low, high, border))
-    return symbol[~border], low[~border], high[~border]
+    return tuple(x[~border] for x in (symbol, begin, end, low, high))
 
 
 def _windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
