@@ -58,11 +58,12 @@ def remove_repeats(
     stretches = stored(stretches, "stretches")
     # Equal windows in a row are one stretch, named by the window itself; each of them counts.
     places = F.sum(F.when(F.col("symbol") == F.col("content"), F.col("windows")).otherwise(1))
-    twice = stretches.groupBy("symbol").agg(places.alias("places")).where("places > 1")
+    # Spark can split a very common symbol in a join whose sides are both read as they are, so what is counted is stored first.
+    twice = stored(stretches.groupBy("symbol").agg(places.alias("places")).where("places > 1").select("symbol"), "shared_symbols")
     shared = stored(stretches.join(twice, "symbol", "left_semi"), "shared_stretches")
     kinds = shared.groupBy("symbol", "content").agg(places.alias("same"), F.min("name").alias("sample"))
     mixed = kinds.groupBy("symbol").agg((F.count("*") > 1).alias("mixed"))
-    kinds = kinds.join(mixed, "symbol").select("symbol", "content", "sample", (F.col("same") > 1).alias("whole"), "mixed")
+    kinds = stored(kinds.join(mixed, "symbol").select("symbol", "content", "sample", (F.col("same") > 1).alias("whole"), "mixed"), "stretch_kinds")
     places = shared.join(kinds, ["symbol", "content"]).withColumn("compare", F.col("mixed") & (F.col("name") == F.col("sample")))
     places = places.where("whole OR compare").groupBy("id", "name").agg(F.collect_set(F.struct("start", "windows", "whole", "compare", "symbol")).alias("places"))
     suspects = stored(_with(long_enough, places, "inner"), "suspects")
