@@ -18,7 +18,7 @@ from quietline import schemas
 from quietline.operators.cohort import check_unique_keys, filter_cohort
 from quietline.operators.ledger import daily_ledger, densify_days
 from quietline.params import DEFAULT_LOOKBACK, SAMPLE_RUN_DATE, RunParams, day_range, parse_date
-from quietline.plans import approx, audits, extend, reconcile, reports, run, stages, winback
+from quietline.plans import approx, audits, extend, history, reconcile, reports, run, stages, winback
 from quietline.plans.audits import charge_quarantine_reason, split_quarantine, usage_quarantine_reason
 from quietline.plans.recurrence import build_counter_by_day, write_activity_flags
 from quietline.plans.restart import resume_activity
@@ -129,11 +129,18 @@ def incremental_daily_inc(
     return extend.extend_counter(spark, raw, RunParams(run_date), where)
 
 
+def run_history_backfill(spark: SparkSession, data_dir: str, first_run_date, last_run_date, stage_root: str | None = None) -> DataFrame:
+    """What the job would have reported on the as-of day of every run date from the first to the last."""
+    run_dates = day_range(parse_date(first_run_date, "first run date"), parse_date(last_run_date, "last run date"))
+    where = _stage(spark, stage_root, "run_history")
+    return history.backfill_history(spark, RawTables.from_folder(spark, data_dir), run_dates, where.root)
+
+
 def historical_subscriber_base(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, stage_root: str | None = None) -> DataFrame:
     """Write and return the cohort with the plan, account type and payment kind each subscriber had in the cohort month."""
     raw, params = RawTables.from_folder(spark, data_dir), RunParams(run_date)
-    history = scan_all_partitions(spark, table_path(data_dir, "dim_subscriber_hist"), schemas.SUBSCRIBER_HISTORY)
-    cohort = stages.historical_subscriber_base(raw, history, params)
+    profiles = scan_all_partitions(spark, table_path(data_dir, "dim_subscriber_hist"), schemas.SUBSCRIBER_HISTORY)
+    cohort = stages.historical_subscriber_base(raw, profiles, params)
     target = f"{_stage(spark, stage_root, 'historical_subscriber_base').root}/historical_subs_base"
     check_unique_keys(cohort)
     writers.overwrite_table(cohort, target)

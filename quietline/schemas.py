@@ -69,6 +69,7 @@ LEDGER = _schema(
 )
 POST_CHARGE = _schema("TIME_KEY date, SUBS_KEY bigint, BAN_KEY bigint, CHARGE_AMT double")
 DAILY_INC = _schema("period date, subs_key bigint, ban_key bigint, ind int")
+RUN_HISTORY = _schema("RUN_DATE date, AS_OF date, SUBS_KEY bigint, BAN_KEY bigint, IDLE_DAYS int")
 
 KEY = ("SUBS_KEY", "BAN_KEY")
 
