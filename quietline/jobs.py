@@ -232,6 +232,18 @@ def sync_idle_partitions(
     return spark.table(name).select(*[f.name for f in DAILY_INC.fields])
 
 
+def release_idle_table(spark: SparkSession, data_dir: str, table: str, run_date, stage_root=None) -> DataFrame:
+    """Run the job into a folder of its own, then switch the readers of ``table`` to its result.
+
+    With ``stage_root`` the finished run that lies there is released. To go on after a stop, run
+    :func:`dormancy_run` again into the same ``stage_root`` first.
+    """
+    where = _stage(spark, stage_root, "release_idle_table")
+    if stage_root is None:
+        dormancy_run(spark, data_dir, run_date, stage_root=where.root)
+    return run.release_run(spark, table, RunParams(run_date), where)
+
+
 def usage_schema_validation(spark: SparkSession, data_dir: str, stage_root=None) -> DataFrame:
     """Quarantine usage records no measure can use; write them and the passing rows apart, return the former."""
     usage = read_declared(spark, table_path(data_dir, "usage_cdr"), schemas.USAGE)

@@ -31,6 +31,7 @@ from quietline.params import RunParams, day_range
 from quietline.plans import stages
 from quietline.plans.restart import log_days
 from quietline.schemas import DAILY_INC, POST_CHARGE, SUBS_ACTIVITY, SUBS_BASE
+from quietline.sources.catalog import release_table
 from quietline.sources.readers import check_days_present
 from quietline.sources.tables import RawTables
 from quietline.sources.writers import overwrite_days, overwrite_table, read_stage
@@ -120,6 +121,16 @@ def run_dormancy(spark: SparkSession, raw: RawTables, params: RunParams, where:
     return write_daily_idle_days(spark, params, where)
 
 
+def release_run(spark: SparkSession, name: str, params: RunParams, where: StageLocations) -> DataFrame:
+    """Switch the readers of ``name`` to the finished run in ``where``; a run that lacks days is an error.
+
+    Readers keep the release before until then. Releasing a run again changes nothing.
+    """
+    counter = read_stage(spark, where.daily_inc, DAILY_INC)
+    check_days_present(counter, "period", params.window_start, params.as_of, what=f"run of {params.run_date}")
+    return release_table(spark, name, where.daily_inc, DAILY_INC)
+
+
 def written_plan(spark: SparkSession, params: RunParams, where: StageLocations) -> stages.DormancyPlan:
     """The tables a finished run wrote, in the shape of :func:`stages.dormancy_plan`.
 

@@ -3,9 +3,12 @@
 import datetime as dt
 import os
 
+import pytest
 
 from quietline import schemas
-from quietline.sources.catalog import publish_table, sync_partitions
+from quietline.params import RunParams
+from quietline.plans.run import StageLocations, release_run
+from quietline.sources.catalog import match_folders, publish_table, sync_partitions
 from quietline.sources.writers import overwrite_days, overwrite_table, read_stage
 
 SCHEMA = "LOAD_DATE date, SUBS_KEY bigint, V double"
@@ -41,8 +44,6 @@ def test_overwrite_days_with_nothing_to_write_clears_the_days(spark, scratch):
 
 
 def test_overwrite_days_rejects_rows_outside_the_range(spark, scratch):
-    import pytest
-
     path = scratch + "/t"
     d = dt.date(2024, 1, 1)
     with pytest.raises(Exception, match="outside the requested days"):
@@ -100,3 +101,42 @@ def test_every_folder_layout_reads_the_same(spark, small_dir, scratch):
     assert rows
     assert sorted(map(repr, scan_all_partitions(spark, scratch + "/by_day").collect())) == rows
     assert sorted(map(repr, scan_all_partitions(spark, scratch + "/plain").collect())) == rows
+
+
+def _counter(spark, first, n, ind):
+    days = [dt.date(2024, 1, first + i) for i in range(n)]
+    return spark.createDataFrame([(d, 1, 10, ind) for d in days], schemas.DAILY_INC)
+
+
+def test_a_table_follows_its_folders_without_a_list(spark, scratch):
+    path, name = scratch + "/inc", "follow_" + os.path.basename(scratch).replace("-", "_")
+    overwrite_table(_counter(spark, 1, 4, 7), path, partition_by="period")
+    publish_table(spark, name, path, schemas.DAILY_INC, "period")
+    # A later run of the same length: two days vanish and two are new.
+    overwrite_table(_counter(spark, 3, 4, 8), path, partition_by="period")
+    for _ in range(2):
+        match_folders(spark, name)
+        rows = spark.table(name).select("period", "ind").collect()
+        assert sorted((r[0].day, r[1]) for r in rows) == [(3, 8), (4, 8), (5, 8), (6, 8)]
+        assert sorted(r[0][-2:] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()) == ["03", "04", "05", "06"]
+
+
+def test_readers_keep_the_last_release_until_the_next_run_is_complete(spark, scratch):
+    name = "released_" + os.path.basename(scratch).replace("-", "_")
+    read = lambda: sorted((r["period"], r["ind"]) for r in spark.table(name).collect())
+    first, second = (RunParams(day, 3) for day in ("2024-01-10", "2024-01-11"))
+    old, new = StageLocations(scratch + "/old"), StageLocations(scratch + "/new")
+    overwrite_table(_counter(spark, 2, 4, 1), old.daily_inc, partition_by="period")
+    assert release_run(spark, name, first, old).columns == ["period", "subs_key", "ban_key", "ind"]
+    released = read()
+    assert [d.day for d, _ in released] == [2, 3, 4, 5]
+    begun = spark.table(name)
+    overwrite_table(_counter(spark, 3, 2, 2), new.daily_inc, partition_by="period")
+    with pytest.raises(FileNotFoundError, match="run of 2024-01-11.*2024-01-05"):
+        release_run(spark, name, second, new)
+    assert read() == released
+    overwrite_table(_counter(spark, 3, 4, 2), new.daily_inc, partition_by="period")
+    for _ in range(2):
+        release_run(spark, name, second, new)
+        assert [(d.day, n) for d, n in read()] == [(3, 2), (4, 2), (5, 2), (6, 2)]
+    assert sorted((r["period"], r["ind"]) for r in begun.collect()) == released
