@@ -1,15 +1,16 @@
 """Personal data in texts: exact patterns, and a character tagger for what they miss.
 
 The tagger is a bidirectional LSTM with CRF transitions over characters. It learns from spans that
-the patterns find in a bounded sample of texts, so it also knows their surroundings and accepts
-forms that a pattern is too strict for. It reads overlapping windows; where windows disagree, the
-one that sees more context on both sides of a character counts more.
+the patterns find in a bounded sample of texts, and from the same texts with those spans written the way
+people hide them from patterns: ``ann (at) example.org``, ``10[.]0[.]0[.]7``, a phone number without its
+plus sign. It reads overlapping windows; where windows disagree, the one that sees more context on both
+sides of a character counts more.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +20,13 @@ from pyspark.sql import functions as F
 from quietline.llm.labelled import fit_on_sample, labelled_sample
 
 KINDS = ("email", "ip", "card", "phone")
-#: Texts and windows that a fit takes at most.
+#: Texts and windows that a fit takes at most; as many windows again come from the rewritten texts.
 SAMPLE, WINDOWS = 3_000, 2_500
 LENGTH, STRIDE = 64, 32
 HIDDEN, EPOCHS, BATCH, RATE = 12, 8, 64, 0.02
 #: Mean probability and length from which a span of the tagger counts.
 SURE, SHORTEST = 0.9, 6
-_TRIGGER = re.compile("[0-9@]")
+_TRIGGER = re.compile(r"[0-9@]|[(\[][aA][tT]")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 # A later digit of the same run can't begin a match when the first can't.
@@ -60,6 +61,15 @@ def _is_address(text: str) -> bool:
     return all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in text.split("."))
 
 
+def _plausible(kind: int, found: str) -> bool:
+    """Whether the numbers of a tagged span can be of its kind; the same limits hold for what the patterns find."""
+    if kind == 1:
+        parts = re.findall("[0-9]+", found)
+        return len(parts) == 4 and _is_address(".".join(parts))
+    digits = _digits(found)
+    return kind == 0 or (kind == 2 and 16 <= len(digits) <= 19 and _luhn(digits)) or (kind == 3 and 8 <= len(digits) <= 15)
+
+
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """Spans (kind, start, end) in characters, by kind and start."""
     if not _TRIGGER.search(text):
@@ -71,11 +81,42 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return spans
 
 
+def _hidden(kind: int, found: str, draw: np.random.Generator) -> str:
+    """A span of personal data in a form that its pattern misses."""
+    pick = lambda *forms: forms[draw.integers(len(forms))]
+    if kind == 0:
+        return found.replace("@", pick("(at)", "[at]", " (at) ", " [at] ")).replace(".", pick(".", ".", "(dot)", " (dot) ", " [dot] "))
+    if kind == 1:
+        return found.replace(".", pick("[.]", "(.)", " . ", "[dot]"))
+    if kind == 2:
+        digits = _digits(found)
+        return pick(".", "/", "_", " / ").join(digits[at : at + 4] for at in range(0, len(digits), 4))
+    return pick("", "00", "00 ") + found[1:]
+
+
+def hide_spans(text: str, spans: list[tuple[int, int, int]], draw: np.random.Generator) -> tuple[str, list[tuple[int, int, int]]]:
+    """``text`` with its ``spans`` rewritten so that the patterns miss them, and where they stand then.
+
+    Of spans that overlap, the first is rewritten and the others are dropped.
+    """
+    parts, moved, done, length = [], [], 0, 0
+    for kind, start, end in sorted(spans, key=lambda s: s[1:]):
+        if start < done:
+            continue
+        hidden = _hidden(kind, text[start:end], draw)
+        begin = length + start - done
+        parts += [text[done:start], hidden]
+        done, length = end, begin + len(hidden)
+        moved.append((kind, begin, length))
+    return "".join(parts) + text[done:], moved
+
+
 def _windows(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and characters of the windows that hold a digit or an @, without which no kind can be."""
+    """Starts and characters of the windows that hold a digit, an @ or an "(at", without which no kind can be."""
     codes = np.frombuffer(text.lower().encode("utf-32-le") if len(text.lower()) == len(text) else text.encode("utf-32-le"), np.uint32)
     codes = np.pad(np.where(codes < 127, codes, 127).astype(np.uint8), (STRIDE, LENGTH))
-    telling = np.flatnonzero(((codes >= 48) & (codes <= 57)) | (codes == 64))
+    spelt = np.isin(codes[:-2], (40, 91)) & (codes[1:-1] == 97) & (codes[2:] == 116)
+    telling = np.flatnonzero(((codes >= 48) & (codes <= 57)) | (codes == 64) | np.pad(spelt, (0, 2)))
     starts = np.unique(np.concatenate((telling // STRIDE, telling // STRIDE - 1))) * STRIDE
     return starts - STRIDE, codes[starts[:, None] + np.arange(LENGTH)]
 
@@ -157,22 +198,30 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
     return np.log(np.exp(x - top).sum(axis)) + top.squeeze(axis)
 
 
-def fit_tagger(texts: list[str], _labels: list[int] | None = None) -> Tagger | None:
-    """Learn from the spans that the patterns find in ``texts``; without texts there is no tagger."""
-    if not texts:
-        return None
+def _labelled_windows(texts: Iterable[tuple[str, list[tuple[int, int, int]]]]) -> tuple[np.ndarray, np.ndarray]:
+    """Characters and tags of the first ``WINDOWS`` windows of texts with their spans."""
     codes, tags, held = [np.empty((0, LENGTH), np.uint8)], [np.empty((0, LENGTH), int)], 0
-    for text in texts:
+    for text, spans in texts:
         starts, found = _windows(text)
         truth = np.zeros(len(text) + STRIDE + 2 * LENGTH, int)
-        for kind, start, end in pattern_spans(text):
+        for kind, start, end in spans:
             truth[start + STRIDE : end + STRIDE] = kind + 1
         codes.append(found), tags.append(truth[starts[:, None] + STRIDE + np.arange(LENGTH)])
         held += len(found)
         if held >= WINDOWS:
             break
-    codes, tags = np.concatenate(codes)[:WINDOWS], np.concatenate(tags)[:WINDOWS]
+    return np.concatenate(codes)[:WINDOWS], np.concatenate(tags)[:WINDOWS]
+
+
+def fit_tagger(texts: list[str], _labels: list[int] | None = None) -> Tagger | None:
+    """Learn from the spans that the patterns find in ``texts``, as they are and hidden; without texts there is no tagger."""
+    if not texts:
+        return None
     tagger, draw, step = Tagger(), np.random.default_rng(3), 0
+    known = [(text, pattern_spans(text)) for text in texts]
+    plain = _labelled_windows(known)
+    hidden = _labelled_windows(hide_spans(text, spans, draw) for text, spans in known if spans)
+    codes, tags = (np.concatenate(x) for x in zip(plain, hidden, strict=True))
     moments = {k: (np.zeros_like(p), np.zeros_like(p)) for k, p in tagger.params.items()}
     for _ in range(EPOCHS):
         order = draw.permutation(len(codes))
@@ -219,10 +268,18 @@ def _reconcile(odds: np.ndarray, starts: np.ndarray, text: str, known: list[tupl
     votes /= votes.sum(1, keepdims=True)
     tags = np.where((spots >= 0) & (spots < len(text)), votes.argmax(1), 0)
     cuts = np.flatnonzero(np.concatenate(([True], (tags[1:] != tags[:-1]) | (spots[1:] != spots[:-1] + 1), [True])))
-    spans = []
+    spans, done = [], 0
     for a, b in zip(cuts[:-1], cuts[1:], strict=True):
         start, end = int(spots[a]), int(spots[b - 1]) + 1
-        if tags[a] and b - a >= SHORTEST and votes[a:b, tags[a]].mean() >= SURE and _TRIGGER.search(text, start, end):
+        if not tags[a] or start < done or b - a < SHORTEST or votes[a:b, tags[a]].mean() < SURE:
+            continue
+        # A span never cuts a word or number in two.
+        while start > done and text[start - 1].isalnum() and text[start].isalnum():
+            start -= 1
+        while end < len(text) and text[end - 1].isalnum() and text[end].isalnum():
+            end += 1
+        done = end
+        if _TRIGGER.search(text, start, end) and _plausible(tags[a] - 1, text[start:end]):
             if not any(start < e and s < end for _, s, e in known):
                 spans.append((int(tags[a]) - 1, start, end))
     return sorted(spans)
