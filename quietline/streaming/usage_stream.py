@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from quietline import schemas
 from quietline.functions.measures import is_active
 from quietline.operators.usage import daily_usage, event_day, filter_usage, restrict_to_cohort
-from quietline.params import USAGE_SOURCES
+from quietline.params import USAGE_SOURCES, parse_date
 from quietline.schemas import KEY, MEASURES
 from quietline.sources.readers import conform
 from quietline.sources.writers import written_values
@@ -232,10 +232,16 @@ def idle_state_result(spark: SparkSession, tables: StreamTables, cohort: DataFra
     )
 
 
-def _profile_batch(spark, batch, landing: str, tables: StreamTables) -> None:
-    usage = _changed_loads(spark, batch, landing)
-    if usage is None:
+def _profile_complete_loads(spark, landing: str, tables: StreamTables, complete_through) -> None:
+    """Write the row of each complete load that has none yet; at most one day per load comes to the driver."""
+    landed = spark.read.schema(schemas.USAGE).option("pathGlobFilter", "*.parquet").parquet(landing)
+    days = {r[0] for r in landed.where("LOAD_DATE IS NOT NULL").select("LOAD_DATE").distinct().collect()}
+    written = _read_if_present(spark, tables.monitor)
+    done = {r[0] for r in written.select("LOAD_DATE").distinct().collect()} if written is not None else set()
+    due = [d for d in days - done if d < max(days) or (complete_through is not None and d <= complete_through)]
+    if not due:
         return
+    usage = landed.where(F.col("LOAD_DATE").isin(*due))
     ev = event_day()
     per_subscriber = usage.groupBy("LOAD_DATE", "SUBS_KEY").agg(
         F.count(F.lit(1)).alias("_rows"),
@@ -263,17 +269,26 @@ def _profile_batch(spark, batch, landing: str, tables: StreamTables) -> None:
 
 
 def run_load_monitor_stream(
-    spark: SparkSession, landing: str, tables: StreamTables, max_files_per_trigger: int | None = None
+    spark: SparkSession, landing: str, tables: StreamTables, max_files_per_trigger: int | None = None, complete_through=None
 ) -> None:
-    """Profile each load as it arrives: one row per load, brought up to date with each of its files."""
+    """Profile each load once, when it is complete.
+
+    Loads land in order of their day, so a load is complete when a later one has begun to land. The newest
+    load has none after it; ``complete_through`` names the last day that the feed has closed.
+    A file that lands later than that doesn't change its load's row.
+    """
+    closed = None if complete_through is None else parse_date(complete_through, "last complete load")
     stream = read_usage_stream(spark, landing, max_files_per_trigger)
     query = (
-        stream.writeStream.foreachBatch(lambda batch, _id: _profile_batch(spark, batch, landing, tables))
+        stream.writeStream.foreachBatch(lambda _batch, _id: _profile_complete_loads(spark, landing, tables, closed))
         .option("checkpointLocation", tables.checkpoint("load_monitor"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    # A day can be closed after its last file was taken up, which starts no batch.
+    if closed is not None:
+        _profile_complete_loads(spark, landing, tables, closed)
 
 
 def load_monitor_result(spark: SparkSession, tables: StreamTables) -> DataFrame:

@@ -71,12 +71,20 @@ def test_load_monitor_stream(spark, scratch):
     landing, tables = scratch + "/landing", us.StreamTables(scratch + "/stream")
     _land(spark, rows[:5], landing)
     us.run_load_monitor_stream(spark, landing, tables, max_files_per_trigger=1)
+    # The third load isn't complete: its second file lands with the later loads.
+    assert sorted(r["LOAD_DATE"] for r in us.load_monitor_result(spark, tables).collect()) == D[:2]
+    first = set(spark.read.parquet(tables.monitor).inputFiles())
     _land(spark, rows[5:], landing)
     us.run_load_monitor_stream(spark, landing, tables, max_files_per_trigger=1)
+    assert sorted(r["LOAD_DATE"] for r in us.load_monitor_result(spark, tables).collect()) == D[:5]
+    us.run_load_monitor_stream(spark, landing, tables, max_files_per_trigger=1, complete_through=D[5])
+    # Rows of earlier loads were not written again.
+    assert first <= set(spark.read.parquet(tables.monitor).inputFiles())
     got = {r["LOAD_DATE"]: r for r in us.load_monitor_result(spark, tables).collect()}
     assert sorted(got) == D
     busy = got[D[4]]
     assert busy["ROWS"] == 41 and busy["SUBSCRIBERS"] == 2 and busy["TOP_SHARE"] == 40 / 41
+    assert got[D[2]]["ROWS"] == 2
     assert got[D[3]]["LATE_ROWS"] == 1 and got[D[3]]["SUBSCRIBERS"] == 1
 
 
@@ -90,7 +98,7 @@ def test_a_load_of_several_files_counts_whole_under_any_cap(spark, scratch):
     cohort = spark.createDataFrame([(1, 10)], "SUBS_KEY bigint, BAN_KEY bigint")
     tables = us.StreamTables(scratch + "/stream")
     us.run_usage_stream(spark, landing, cohort, tables, with_idle=True, max_files_per_trigger=1)
-    us.run_load_monitor_stream(spark, landing, tables, max_files_per_trigger=1)
+    us.run_load_monitor_stream(spark, landing, tables, max_files_per_trigger=1, complete_through=day)
     assert [r["VOICE_DUR_MIN"] for r in us.daily_usage_result(spark, tables).collect()] == [10.0]
     assert [r["ROWS"] for r in us.load_monitor_result(spark, tables).collect()] == [10]
     assert us.idle_state_result(spark, tables, cohort, day).first()["LAST_ACTIVE_DAY"] == day
