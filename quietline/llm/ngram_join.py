@@ -1,20 +1,18 @@
-"""Jaccard self-join of documents over their word n-grams, as a blocked sparse product.
-
-Documents are the rows and n-grams the columns of a sparse 0/1 matrix; the product of the matrix
-with its transpose holds every pair's overlap. It is never formed whole:
+"""Jaccard self-join of documents over their word n-grams.
 
 1. Texts with the same n-gram set are one row. A 64-bit hash of the set names it.
-2. Only the rarest columns of each row are multiplied first, as many as a document of its size
-   must share a few of with any partner. Overlaps are added up per pair, and pairs below the bound
-   that follows from their sizes are discarded.
-3. What is left falls into small families of near copies. Each family's block of the matrix is
-   multiplied in full, and only a spanning forest of the links comes back, never the pairs.
+2. Each set is dealt by hash into parts, more of them than two linked sets can differ in. So linked rows
+   have at least one whole part in common, and rows that merely share a few n-grams hardly ever do.
+   Rows with an equal part are tied to the first of them, never to each other.
+3. What is tied falls into small families of near copies. Each family's block of the sparse matrix of
+   documents and n-grams is multiplied with its transpose, which gives every overlap, and only a spanning
+   forest of the links comes back, never the pairs.
 4. In a large family every row is first multiplied with one row of it, the pivot. Rows that link with
    the pivot need no links among each other. Only the others go on, in sub-blocks of bounded size; and
    since one minus the overlap's share of the union is a metric, rows far from the pivot can't link
    with rows near it.
 
-The order of the columns only decides how fast this is; the links are exact for any order.
+The links are exact.
 """
 
 from __future__ import annotations
@@ -24,22 +22,21 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quietline.llm.components import connected_components
 from quietline.llm.shingles import mix, shingle_sets
 
-#: Columns that more documents share than this are not multiplied; their documents are only tied to one of them.
-WIDE = 16
-#: Columns taken as frequent: seen this often in all, and in one block of documents.
+#: N-grams taken as frequent: seen this often in all, and in one block of documents.
 FREQUENT, FREQUENT_LOCAL = 16, 2
-#: Size of the table of frequent columns that every task gets.
+#: Size of the table of frequent n-grams that every task gets.
 FREQUENT_MAX = 1 << 17
+#: How often a set is dealt anew when too few of its parts hold several n-grams.
+DEALS = 8
 #: Most documents and n-grams in a sub-block of a family.
 BLOCK_DOCS, BLOCK_NGRAMS = 512, 1_000_000
 _COUNT_TOKENS = 4_000_000
-_FORCED = 1 << 30
 
 
 def jaccard_components(
@@ -63,8 +60,7 @@ def jaccard_components(
         rows.where("row IS NOT NULL").groupBy("row").agg(F.min("id").alias("id"), F.count("id").alias("copies"), F.min("n").alias("n"))
         .where("id IS NOT NULL")
     )
-    frequent = _frequent(scanned)
-    families = connected_components(_candidates(docs, frequent, width, percent))
+    families = connected_components(_candidates(docs, _frequent(scanned), width, percent))
     links = _family_links(docs, families, classes, width, percent)
     roots = connected_components(links.select(F.col("node").alias("a"), F.col("peer").alias("b")))
     named = classes.join(roots, classes["row"] == roots["node"], "left").select("row", "id", F.coalesce("root", "row").alias("root"))
@@ -81,7 +77,7 @@ def _row_name(ngrams: np.ndarray) -> int:
 
 
 def _scan(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Each document's set size and row name, and the n-grams that many documents of a block share."""
+    """Each document's set size and row name, and the n-grams that several rows of a block share."""
     block: dict[int, np.ndarray] = {}
     held = 0
     for batch in batches:
@@ -102,159 +98,88 @@ def _scan(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
 
 
 def _shared(block: dict[int, np.ndarray]) -> pa.RecordBatch:
-    """N-grams of several rows, how many rows have them, and one such row."""
-    tokens = np.concatenate(list(block.values()))
-    owner = np.repeat(np.fromiter(block, np.int64, len(block)), [len(x) for x in block.values()])
-    order = np.argsort(tokens, kind="stable")
-    tokens = tokens[order]
-    starts = np.flatnonzero(np.concatenate(([True], tokens[1:] != tokens[:-1])))
-    counts = np.diff(np.append(starts, len(tokens)))
+    """N-grams of several rows, and how many rows have them."""
+    ngrams, counts = np.unique(np.concatenate(list(block.values())), return_counts=True)
     keep = counts >= FREQUENT_LOCAL
-    starts = starts[keep]
-    return _batch(
-        id=pa.nulls(len(starts), pa.int64()), n=pa.nulls(len(starts), pa.int64()), row=owner[order[starts]],
-        ngram=tokens[starts].view(np.int64), seen=counts[keep].astype(np.int64),
-    )
+    nothing = pa.nulls(int(keep.sum()), pa.int64())
+    return _batch(id=nothing, n=nothing, row=nothing, ngram=ngrams[keep].view(np.int64), seen=counts[keep].astype(np.int64))
 
 
 def _batch(**columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(x) if isinstance(x, np.ndarray) else x for x in columns.values()], list(columns))
 
 
-def _frequent(scanned: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The most frequent n-grams in ascending order, their counts, and a row that has each.
+def _frequent(scanned: DataFrame) -> np.ndarray:
+    """The most frequent n-grams in ascending order.
 
-    At most ``FREQUENT_MAX`` of them, so that every task can hold them; they only steer the order
-    of the columns.
+    At most ``FREQUENT_MAX`` of them, so that every task can hold them; they only steer which parts are compared.
     """
     found = (
-        scanned.where("seen IS NOT NULL").groupBy("ngram").agg(F.sum("seen").alias("seen"), F.min("row").alias("row"))
+        scanned.where("seen IS NOT NULL").groupBy("ngram").agg(F.sum("seen").alias("seen"))
         .where(F.col("seen") >= FREQUENT).orderBy(F.desc("seen"), "ngram").limit(FREQUENT_MAX).toArrow()
     )
-    ngrams = np.asarray(found["ngram"]).view(np.uint64)
-    order = np.argsort(ngrams)
-    return ngrams[order], np.asarray(found["seen"])[order], np.asarray(found["row"])[order]
+    return np.sort(np.asarray(found["ngram"]).view(np.uint64))
 
 
-def _candidates(docs: DataFrame, frequent: tuple, width: int, percent: int) -> DataFrame:
-    """Pairs of rows whose overlap over their rarest columns reaches the bound from their sizes."""
+def _candidates(docs: DataFrame, frequent: np.ndarray, width: int, percent: int) -> DataFrame:
+    """Ties (a, b) that connect all rows with an equal part, at most one for each part of a row."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
-    entries = docs.select("text").mapInArrow(
-        lambda batches: _rare_columns(batches, shared.value, width, percent), "ngram long, row long, n int"
-    )
-    dealt = entries.repartition("ngram").sortWithinPartitions("ngram", "row")
-    found = dealt.mapInArrow(lambda batches: _multiply(batches, percent), "a long, b long, overlap long, bound int").checkpoint()
-    # Columns of many rows are not multiplied. They count as shared wherever that could make up for a missing overlap.
-    wide = found.where("overlap < 0").groupBy("a").agg(F.count("*").alias("wide"), F.min("bound").alias("least"))
-    hung = found.where("overlap < 0 AND a <> b").join(wide.where("wide >= least"), "a").select("a", "b")
-    pairs = found.where("overlap > 0").groupBy("a", "b").agg(F.sum("overlap").alias("overlap"), F.min("bound").alias("bound"))
-    pairs = pairs.join(wide.select("a", F.col("wide").alias("wide_a")), "a", "left").join(
-        wide.select(F.col("a").alias("b"), F.col("wide").alias("wide_b")), "b", "left"
-    )
-    unseen = F.least(F.coalesce("wide_a", F.lit(0)), F.coalesce("wide_b", F.lit(0)))
-    return pairs.where(F.col("overlap") + unseen >= F.col("bound")).select("a", "b").union(hung)
-
-
-def _bound(n):
-    """How many of their rarest columns two rows have to share; the smaller row decides."""
-    return 1 + n // 32
+    parts = docs.select("text").mapInArrow(lambda batches: _row_parts(batches, shared.value, width, percent), "part long, row long")
+    first = F.min("row").over(Window.partitionBy("part"))
+    return parts.select(F.col("row").alias("a"), first.alias("b")).where("a <> b")
 
 
-def _rare_columns(batches: Iterator[pa.RecordBatch], frequent: tuple, width: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Entries (n-gram, row, size) of each row's rarest columns, once for each row and task.
-
-    Of two linked rows with ``o`` columns in common, the first ``b`` common ones come before the
-    last ``o - b`` columns of either, so ``size - o + b`` columns are enough to see ``b`` of them.
-    A column of very many rows would bring them all to one task. Its rows are paired with one known
-    row instead, by an entry of their own for both, with a size of 0.
-    """
-    known, counts, centres = frequent
+def _row_parts(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, width: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """The hashed parts of each row, once for each row and task."""
     seen: set[int] = set()
     for batch in batches:
-        columns, names, sizes = [], [], []
+        parts, names = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
         for ngrams in shingle_sets(batch["text"], width):
-            n = len(ngrams)
-            if not n or (name := _row_name(ngrams)) in seen:
-                continue
-            seen.add(name)
-            take = min(n, n - (percent * n + 99) // 100 + _bound(n))
-            if len(known):
-                at = np.minimum(np.searchsorted(known, ngrams), len(known) - 1)
-                common = known[at] == ngrams
-                rare = ngrams[~common]
-                if len(rare) < take:
-                    at = at[common]
-                    at = at[np.lexsort((at, counts[at]))][: take - len(rare)]
-                    wide = at[counts[at] > WIDE]
-                    for centre in set(centres[wide].tolist()) - {name}:
-                        pair = np.array([name, centre], np.int64).view(np.uint64)
-                        columns.append(np.repeat(mix(mix(pair[:1]) + pair[1:]), 2))
-                        names.append(np.array([name, centre]))
-                        sizes.append(np.array([0, 0]))
-                    rare = np.concatenate((rare, known[at[counts[at] <= WIDE]]))
-            else:
-                rare = ngrams
-            columns.append(rare[:take])
-            names.append(np.full(len(columns[-1]), name))
-            sizes.append(np.full(len(columns[-1]), n))
-        if columns:
-            yield _batch(ngram=np.concatenate(columns).view(np.int64), row=np.concatenate(names), n=np.concatenate(sizes).astype(np.int32))
-
-
-def _multiply(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Overlaps of pairs of rows, from entries sorted by column and added up before they are sent."""
-    held, n_held = [], 0
-    for batch in batches:
-        held.append([np.asarray(batch[k]) for k in ("ngram", "row", "n")])
-        n_held += len(held[-1][0])
-        if n_held >= 1_000_000:
-            block = [np.concatenate(x) for x in zip(*held, strict=True)]
-            cut = int(np.searchsorted(block[0], block[0][-1]))
-            if cut == 0:  # one column fills the block: link its rows to the first, and keep enough of them to do so again
-                yield _overlaps(block, percent)
-                first = np.unique(block[1], return_index=True)[1][: WIDE + 1]
-                held = [[x[first] for x in block]]
-            else:
-                yield _overlaps([x[:cut] for x in block], percent)
-                held = [[x[cut:] for x in block]]
-            n_held = len(held[0][0])
-    if held:
-        yield _overlaps([np.concatenate(x) for x in zip(*held, strict=True)], percent)
-
-
-def _overlaps(entries: list[np.ndarray], percent: int) -> pa.RecordBatch:
-    ngram, row, n = entries
-    new = np.concatenate(([True], (ngram[1:] != ngram[:-1]) | (row[1:] != row[:-1])))[: len(ngram)]
-    ngram, row, n = ngram[new], row[new], n[new].astype(np.int64)
-    starts = np.flatnonzero(np.concatenate(([True], ngram[1:] != ngram[:-1]))[: len(ngram)])
-    lengths = np.diff(np.append(starts, len(ngram)))
-    length = np.repeat(lengths, lengths)
-    first = np.repeat(starts, lengths)
-    wide = np.flatnonzero(length > WIDE)
-    left, right, overlap = [wide[:0]], [wide[:0]], [wide[:0]]
-    here = np.flatnonzero((length > 1) & (length <= WIDE))
-    for step in range(1, WIDE):
-        here = here[here + step < first[here] + length[here]]
-        if not len(here):
-            break
-        small, large = np.minimum(n[here], n[here + step]), np.maximum(n[here], n[here + step])
-        fits = here[100 * small >= percent * large]
-        left.append(fits)
-        right.append(fits + step)
-        overlap.append(np.where(n[fits] == 0, _FORCED, 1))
-    left, right, overlap = np.concatenate(left), np.concatenate(right), np.concatenate(overlap)
-    a, b = np.minimum(row[left], row[right]), np.maximum(row[left], row[right])
-    bound = _bound(np.minimum(n[left], n[right]))
-    order = np.lexsort((b, a))
-    a, b, overlap, bound = a[order], b[order], overlap[order], bound[order]
-    pairs = np.flatnonzero(np.concatenate(([True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])))[: len(a)])
-    total = np.add.reduceat(overlap, pairs) if len(pairs) else overlap
-    # A row of a wide column comes with the column's first row, and with the least bound that any partner of it has.
-    least = _bound((percent * n[wide] + 99) // 100)
-    return _batch(
-        a=np.concatenate((a[pairs], row[wide])), b=np.concatenate((b[pairs], row[first[wide]])),
-        overlap=np.concatenate((total, np.full(len(wide), -1))).astype(np.int64), bound=np.concatenate((bound[pairs], least)).astype(np.int32),
-    )
+            if len(ngrams) and (name := _row_name(ngrams)) not in seen:
+                seen.add(name)
+                for found in set_parts(ngrams, frequent, percent):
+                    parts.append(found)
+                    names.append(np.full(len(found), name))
+        yield _batch(part=np.concatenate(parts).view(np.int64), row=np.concatenate(names))
+
+
+def set_parts(ngrams: np.ndarray, frequent: np.ndarray, percent: int) -> Iterator[np.ndarray]:
+    """Hashes of parts of a sorted set, of which any two different sets that link have one in common.
+
+    Both sets of a pair are dealt into as many parts as the size of the larger one asks for, rounded up to
+    a power of two. Of linked sets with ``m`` and ``n`` members at most ``differ`` members are not shared,
+    so at most as many parts differ, and ``differ + 1`` parts of each are enough to see an equal one, taken
+    in an order that depends on the parts alone. Those with the most rare n-grams come first, and parts of a
+    single n-gram don't count, since common phrases would tie unrelated texts. A set with too few parts is
+    dealt again; if that never helps, its first n-grams stand for themselves. Both sets of a pair take the
+    same deals up to the first one that is good for either.
+    """
+    rare = np.ones(len(ngrams), np.int64)
+    if len(frequent):
+        rare[frequent[np.minimum(np.searchsorted(frequent, ngrams), len(frequent) - 1)] == ngrams] = 0
+    n = len(ngrams)
+    largest = 100 * n // percent
+    for level in range(n.bit_length(), largest.bit_length() + 1):
+        differ = (n + min(largest, (1 << level) - 1)) * (100 - percent) // (100 + percent)
+        if not differ:
+            continue
+        count = np.uint64(2 + (4 * (100 - percent) << level) // (3 * percent))
+        for deal in range(DEALS):
+            label = np.uint64(level * (DEALS + 1) + deal)
+            dealt = mix(ngrams + label)
+            order = np.argsort(dealt)
+            dealt = dealt[order]
+            part = (dealt >> np.uint64(32)) * count >> np.uint64(32)
+            starts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
+            sizes = np.diff(np.append(starts, n))
+            several = np.count_nonzero(sizes > 1)
+            hashes = np.add.reduceat(mix(dealt), starts)
+            order = np.lexsort((hashes, -sizes, -np.add.reduceat(rare[order], starts), sizes < 2))
+            yield mix(hashes[order[: min(several, differ + 1)]] + label)
+            if several > differ:
+                break
+        else:
+            yield mix(ngrams[: n - (percent * n + 99) // 100 + 1] + np.uint64(level * (DEALS + 1) + DEALS))
 
 
 def _parts(rows, n):
