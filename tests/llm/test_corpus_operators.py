@@ -17,7 +17,7 @@ from quietline.llm.exact_dedup import exact_duplicates
 from quietline.llm.fingerprints import compare_fingerprints, compare_versions
 from quietline.llm.licenses import find_licenses
 from quietline.llm.mixing import mix_sources
-from quietline.llm.ngram_join import jaccard_components
+from quietline.llm.ngram_join import _candidates, jaccard_components, set_parts
 from quietline.llm.private_data import fit_private_data, pattern_spans, private_spans
 from quietline.llm.quality import FILTERS, WIDTH, fit_quality, quality_score
 from quietline.llm.toxicity import fit_toxicity, toxicity_score
@@ -270,3 +270,23 @@ def test_classifiers_on_held_out_labels(spark):
             caught, alarms = (judged.where(f"toxic = {k}").agg(F.avg("said")).first()[0] for k in (1, 0))
             assert caught >= 0.78 and alarms <= 0.02
     assert 0 <= spark.createDataFrame([(None,)], "text string").select(score("text", model)).first()[0] <= 1
+
+
+def test_linked_sets_share_a_part_and_ties_grow_with_the_rows(spark):
+    """Made-up sets at the very edge of a link, and small groups of near copies."""
+    rng = np.random.default_rng(4)
+    frequent = np.sort(rng.integers(0, 1 << 63, 50, dtype=np.uint64))
+    for percent in (50, 80, 85, 95):
+        for size in (6, 9, 20, 21, 64, 300):
+            for _ in range(20):
+                pool = np.concatenate((frequent[:5], rng.integers(0, 1 << 63, 2 * size, dtype=np.uint64)))
+                a = pool[:size]
+                lost = size * (100 - percent) // (100 + percent)
+                b = np.concatenate((a[lost:], pool[size : size + lost])) if rng.random() < 0.5 else a[: -(-percent * size // 100)]
+                if len(np.intersect1d(a, b)) == size:
+                    continue
+                found = [set(np.concatenate(list(set_parts(np.sort(x), frequent, percent))).tolist()) for x in (a, b)]
+                assert found[0] & found[1]
+    groups = [(12 * g + k, " ".join(f"g{g}w{i}" for i in range(80)) + f" {k}") for g in range(20) for k in range(12)]
+    ties = _candidates(spark.createDataFrame(groups, "id long, text string"), frequent, 4, 85).distinct().collect()
+    assert len({t["b"] for t in ties}) >= 20 and len(ties) <= 2 * len(groups)
