@@ -184,17 +184,19 @@ def inflow_retention(counter: DataFrame, cohort: DataFrame, as_of, threshold: in
 
 
 def dormancy_transitions(counter: DataFrame) -> DataFrame:
-    """Per day after the first: keys that went idle, came back, or stayed active since yesterday."""
-    prev_ind = F.lag("ind").over(Window.partitionBy(*COUNTER_KEY).orderBy("period"))
-    prev_day = F.lag("period").over(Window.partitionBy(*COUNTER_KEY).orderBy("period"))
-    pairs = counter.select("period", "ind", prev_ind.alias("_prev"), prev_day.alias("_prev_day")).where(
-        F.datediff(F.col("period"), F.col("_prev_day")) == 1
+    """Per day after the first: keys that went idle, came back, or stayed active since yesterday.
+
+    Every key has a row on every day, so the keys that came back are those missing from yesterday's idle
+    ones. Only counts per day are put in order.
+    """
+    ind = F.col("ind")
+    per_day = counter.groupBy("period").agg(
+        _count_if(ind == 0).alias("_active"), _count_if(ind == 1).alias("WENT_IDLE"), _count_if(ind > 0).alias("_idle")
     )
-    ind, prev = F.col("ind"), F.col("_prev")
-    return pairs.groupBy("period").agg(
-        _count_if((prev == 0) & (ind > 0)).alias("WENT_IDLE"),
-        _count_if((prev > 0) & (ind == 0)).alias("CAME_BACK"),
-        _count_if((prev == 0) & (ind == 0)).alias("STAYED_ACTIVE"),
+    by_day = Window.orderBy("period")  # at most one row for each day of the window
+    came_back = F.lag("_idle").over(by_day) + F.col("WENT_IDLE") - F.col("_idle")
+    return per_day.withColumn("CAME_BACK", came_back).where("CAME_BACK IS NOT NULL").select(
+        "period", "WENT_IDLE", "CAME_BACK", (F.col("_active") - F.col("CAME_BACK")).alias("STAYED_ACTIVE")
     )
 
 
