@@ -159,16 +159,20 @@ def usage_totals(ledger: DataFrame, cohort: DataFrame, start, end) -> DataFrame:
     )
 
 
-def monthly_active_subscribers(counter: DataFrame) -> DataFrame:
-    """Per calendar month of the window: keys active at least once, window days in it, cohort size."""
-    per_key = counter.groupBy(F.trunc("period", "MM").alias("MONTH"), *COUNTER_KEY).agg(
-        F.max((F.col("ind") == 0).cast("int")).alias("_active"),
-        F.count(F.lit(1)).alias("_days"),
+def monthly_active_subscribers(counter: DataFrame, start) -> DataFrame:
+    """Per calendar month of the window from ``start``: keys active at least once, window days in it, cohort size.
+
+    On the month's last window day, a key's idle days tell whether it was active since the month began.
+    So days are counted, and no key's days have to be brought together.
+    """
+    begun = F.greatest(F.trunc("period", "MM"), F.lit(parse_date(start)))
+    per_day = counter.groupBy("period").agg(
+        _count_if(F.col("ind") <= F.datediff("period", begun)).alias("_active"), F.count(F.lit(1)).alias("_keys")
     )
-    return per_key.groupBy("MONTH").agg(
-        F.sum("_active").cast("bigint").alias("ACTIVE_SUBSCRIBERS"),
-        F.max("_days").cast("int").alias("DAYS_IN_WINDOW"),
-        F.count(F.lit(1)).alias("COHORT"),
+    return per_day.groupBy(F.trunc("period", "MM").alias("MONTH")).agg(
+        F.max_by("_active", "period").alias("ACTIVE_SUBSCRIBERS"),
+        F.count(F.lit(1)).cast("int").alias("DAYS_IN_WINDOW"),
+        F.max_by("_keys", "period").alias("COHORT"),
     )
 
 
