@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quietline.functions.dates import days_in_month
+from quietline.functions.joins import deal_out
 from quietline.params import INVOICE_TYPES, add_months_first, parse_date
 from quietline.schemas import KEY, LEDGER
 
@@ -39,10 +40,11 @@ def prorate_daily(monthly: DataFrame, before) -> DataFrame:
     Every day of the month gets ``amount / days in month``, unrounded, also days
     before coverage starts and after ``before``.  Months are aggregated first and
     expanded last, so the expansion multiplies monthly rows, not invoice lines.
+    They are dealt out first, as few tasks would do for the months but not for their days.
     """
     before = parse_date(before, "as-of day")
     month = F.col("PERIOD")
-    return monthly.where(month < F.lit(before)).select(
+    return deal_out(monthly.where(month < F.lit(before)), KEY).select(
         F.explode(F.sequence(month, F.last_day(month))).alias("TIME_KEY"),
         *KEY,
         (F.col("ACTIVITY_AMT") / days_in_month(month)).alias("CHARGE_AMT"),

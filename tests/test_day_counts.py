@@ -5,6 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from quietline.operators.charges import prorate_daily
+from quietline.operators.ledger import daily_ledger
 from quietline.operators.streaks import previous_day
 from quietline.plans.reports import dormancy_transitions, monthly_active_subscribers
 
@@ -39,3 +41,16 @@ def test_active_keys_of_a_month_are_seen_on_its_last_day(counter):
 
 def test_days_are_dealt_out_anew_before_they_are_sorted(counter):
     assert "RepartitionByExpression" in _plan(previous_day(counter, ["subs_key", "ban_key"]))
+
+
+def test_months_are_spread_over_days_in_many_tasks(spark):
+    months = spark.range(100).groupBy(F.col("id").alias("SUBS_KEY"), F.col("id").alias("BAN_KEY")).agg(
+        F.lit(dt.date(2024, 1, 1)).alias("PERIOD"), F.sum("id").alias("ACTIVITY_AMT")
+    )
+    days = prorate_daily(months, START)
+    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert days.rdd.getNumPartitions() == parts
+    no_usage = {c: F.lit(0) for c in ("VOICE_DUR_MIN", "DATA_VLM_MB", "OUT_SMS_AMT", "OUT_MMS_AMT")}
+    ledger = daily_ledger(days.withColumnRenamed("TIME_KEY", "PERIOD").withColumns(no_usage))
+    assert ledger.rdd.getNumPartitions() == parts
+    assert ledger.count() == 3100
