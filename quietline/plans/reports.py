@@ -116,13 +116,16 @@ def reactivated_subscribers(counter: DataFrame, threshold: int = DORMANT_DAYS) -
 
 
 def longest_idle_run(counter: DataFrame) -> DataFrame:
-    """Largest counter value per key and the earliest day it was reached."""
-    agg = counter.groupBy(*COUNTER_KEY).agg(
-        F.max("ind").alias("MAX_IND"),
-        F.min_by("period", F.struct(-F.col("ind"), F.col("period"))).alias("PEAK_DAY"),
-    )
+    """Largest counter value per key and the earliest day it was reached.
+
+    Both are kept as one number, the value above and the day below. Spark hashes such a maximum, but sorts
+    all days of all keys for one over a pair of columns.
+    """
+    value_and_day = F.shiftleft(F.col("ind").cast("long"), 32) - F.unix_date("period")
+    agg = counter.groupBy(*COUNTER_KEY).agg(F.max("ind").alias("MAX_IND"), F.max(value_and_day).alias("_peak"))
+    peak_day = F.date_from_unix_date((F.shiftleft(F.col("MAX_IND").cast("long"), 32) - F.col("_peak")).cast("int"))
     return agg.select(
-        F.col("subs_key").alias("SUBS_KEY"), F.col("ban_key").alias("BAN_KEY"), "MAX_IND", "PEAK_DAY"
+        F.col("subs_key").alias("SUBS_KEY"), F.col("ban_key").alias("BAN_KEY"), "MAX_IND", peak_day.alias("PEAK_DAY")
     )
 
 

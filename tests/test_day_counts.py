@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quietline.operators.charges import prorate_daily
 from quietline.operators.ledger import daily_ledger
 from quietline.operators.streaks import previous_day
-from quietline.plans.reports import dormancy_transitions, monthly_active_subscribers
+from quietline.plans.reports import dormancy_transitions, longest_idle_run, monthly_active_subscribers
 
 START = dt.date(2024, 1, 30)
 
@@ -54,3 +54,10 @@ def test_months_are_spread_over_days_in_many_tasks(spark):
     ledger = daily_ledger(days.withColumnRenamed("TIME_KEY", "PERIOD").withColumns(no_usage))
     assert ledger.rdd.getNumPartitions() == parts
     assert ledger.count() == 3100
+
+
+def test_longest_run_is_hashed_and_peaks_on_its_first_day(counter):
+    found = longest_idle_run(counter)
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+    days = [START, dt.date(2024, 2, 2), dt.date(2024, 1, 31)]
+    assert [tuple(r)[2:] for r in found.orderBy("SUBS_KEY").collect()] == list(zip((0, 3, 2), days, strict=True))
