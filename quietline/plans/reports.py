@@ -269,7 +269,7 @@ def account_idle_days(cohort: DataFrame, ledger: DataFrame, start, end) -> DataF
     keys = cohort.select("SUBS_KEY", "BAN_KEY")
     active = ledger.where(is_active()).join(keys, ["SUBS_KEY", "BAN_KEY"], "left_semi").select("BAN_KEY", "PERIOD")
     counter = idle_days(accounts.select("BAN_KEY"), active, ["BAN_KEY"], "PERIOD", start, end)
-    return counter.join(accounts, "BAN_KEY").select(
+    return counter.join(accounts.hint("shuffle_hash"), "BAN_KEY").select(
         "period", F.col("BAN_KEY").alias("ban_key"), "SUBSCRIBERS", "ind"
     )
 
