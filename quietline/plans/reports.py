@@ -35,7 +35,8 @@ def _with_profile(counter_rows: DataFrame, cohort: DataFrame) -> DataFrame:
         "INFLOW_PERIOD",
         "ACCOUNT_TYPE_KEY",
     )
-    return counter_rows.join(profile, COUNTER_KEY, "inner")
+    # The profiles, one row per key, are hashed, so the days needn't be sorted.
+    return counter_rows.join(profile.hint("shuffle_hash"), COUNTER_KEY, "inner")
 
 
 def _count_if(cond) -> F.Column:

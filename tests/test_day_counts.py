@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quietline.operators.charges import prorate_daily
 from quietline.operators.ledger import daily_ledger
 from quietline.operators.streaks import previous_day
-from quietline.plans.reports import dormancy_transitions, longest_idle_run, monthly_active_subscribers
+from quietline.plans.reports import dormancy_transitions, longest_idle_run, monthly_active_subscribers, segment_dormancy_trend
 
 START = dt.date(2024, 1, 30)
 
@@ -61,3 +61,13 @@ def test_longest_run_is_hashed_and_peaks_on_its_first_day(counter):
     assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
     days = [START, dt.date(2024, 2, 2), dt.date(2024, 1, 31)]
     assert [tuple(r)[2:] for r in found.orderBy("SUBS_KEY").collect()] == list(zip((0, 3, 2), days, strict=True))
+
+
+def test_days_are_not_sorted_to_get_their_profile(spark, counter):
+    cohort = spark.range(3).select(
+        F.col("id").alias("SUBS_KEY"), F.lit(7).alias("BAN_KEY"), F.lit("SMART").alias("PP_GROUP_TYPE"), F.lit(1).alias("PREPAID_IND"),
+        F.lit(START).alias("INFLOW_PERIOD"), F.lit(1).alias("ACCOUNT_TYPE_KEY"),
+    )
+    found = segment_dormancy_trend(counter, cohort)
+    assert "ShuffledHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+    assert [r["ACTIVE"] for r in found.orderBy("period").collect()] == [2, 1, 2, 1]
