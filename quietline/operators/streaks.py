@@ -19,6 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quietline.functions.joins import deal_out
 from quietline.params import parse_date
 
 
@@ -80,11 +81,10 @@ def idle_streak(grid: DataFrame, keys, day_col: str, active_col: str, start) ->
 def previous_day(counter: DataFrame, keys, day_col: str = "period", value: str = "ind") -> DataFrame:
     """Attach ``PREV_<value>``: the value on the calendar day before, 0 when that row is absent.
 
-    The days are dealt out anew before they are sorted. A counter grows a hundredfold where its grid is
-    generated, within tasks that were sized for one row per key.
+    The days are dealt out before they are sorted, unless they were made from a ledger that already is.
     """
     keys = list(keys)
-    counter = counter.repartition(*keys)
+    counter = deal_out(counter, keys)
     w = Window.partitionBy(*keys).orderBy(day_col)
     prev_day = F.lag(day_col).over(w)
     prev_value = F.lag(value).over(w)
