@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quietline.operators.charges import prorate_daily
 from quietline.operators.ledger import daily_ledger
 from quietline.operators.streaks import previous_day
-from quietline.plans.reports import dormancy_transitions, longest_idle_run, monthly_active_subscribers, segment_dormancy_trend
+from quietline.plans.reports import account_idle_days, dormancy_transitions, longest_idle_run, monthly_active_subscribers, segment_dormancy_trend
 
 START = dt.date(2024, 1, 30)
 
@@ -71,3 +71,18 @@ def test_days_are_not_sorted_to_get_their_profile(spark, counter):
     found = segment_dormancy_trend(counter, cohort)
     assert "ShuffledHashJoin" in found._jdf.queryExecution().executedPlan().toString()
     assert [r["ACTIVE"] for r in found.orderBy("period").collect()] == [2, 1, 2, 1]
+
+
+def test_days_are_sorted_in_many_tasks(spark, counter):
+    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert previous_day(counter.withColumn("ban_key", F.col("subs_key")), ["subs_key", "ban_key"]).rdd.getNumPartitions() == parts
+
+
+def test_days_of_accounts_are_not_sorted_to_count_subscribers(spark):
+    cohort = spark.range(3).select(F.col("id").alias("SUBS_KEY"), (F.col("id") % 1 + 7).alias("BAN_KEY"))
+    ledger = cohort.where("SUBS_KEY = 1").select(
+        "*", F.lit(START).alias("PERIOD"), *[F.lit(1).alias(m) for m in ("VOICE_DUR_MIN", "DATA_VLM_MB", "OUT_SMS_AMT", "OUT_MMS_AMT", "CHARGE_AMT")]
+    )
+    found = account_idle_days(cohort, ledger, START, dt.date(2024, 1, 31))
+    assert "ShuffledHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r)[1:] for r in found.orderBy("period").collect()] == [(7, 3, 0), (7, 3, 1)]
