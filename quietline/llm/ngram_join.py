@@ -36,6 +36,9 @@ FREQUENT_MAX = 1 << 17
 DEALS = 8
 #: Most documents and n-grams in a sub-block of a family.
 BLOCK_DOCS, BLOCK_NGRAMS = 512, 1_000_000
+#: Bits that mark the documents whose texts are needed again.
+ID_MARKS = 1 << 24
+
 _COUNT_TOKENS = 4_000_000
 
 
@@ -182,6 +185,18 @@ def set_parts(ngrams: np.ndarray, frequent: np.ndarray, percent: int) -> Iterato
             yield mix(ngrams[: n - (percent * n + 99) // 100 + 1] + np.uint64(level * (DEALS + 1) + DEALS))
 
 
+def marked_documents(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """The documents with an id of ``members``, and a few others whose ids share a mark with one.
+
+    Most texts have no near copy. They are left out before a join on the id would shuffle and sort them all.
+    The marks take the same small space whatever the number of documents.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(ID_MARKS))
+    bit = F.expr("shiftleft(1L, cast(slot % 64 as int))")
+    marks = members.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("place")).agg(F.bit_or(bit).alias("bits"))
+    return docs.join(F.broadcast(marks), (F.shiftright(slot, 6) == F.col("place")) & (F.getbit("bits", slot % 64) == 1), "left_semi")
+
+
 def _parts(rows, n):
     """Into how many parts of bounded size to cut so many rows with so many n-grams."""
     return F.ceil(F.greatest(rows / BLOCK_DOCS, F.coalesce(n, F.lit(0)) / BLOCK_NGRAMS)).cast("int")
@@ -193,6 +208,7 @@ def _family_links(docs: DataFrame, families: DataFrame, classes: DataFrame, widt
     members = families.join(classes, families["node"] == classes["row"]).drop("node")
     sizes = members.groupBy("root").agg(_parts(F.count("*"), F.sum("n")).alias("parts"), F.max(F.struct("copies", "row", "id", "n")).alias("pivot"))
     members = members.join(sizes, "root").select("root", "row", "id", "n", "parts").checkpoint()
+    docs = marked_documents(docs, members)
     slices = members.where("parts > 1").withColumn("slice", F.pmod("row", "parts").cast("int"))
     pivots = sizes.where("parts > 1").select(
         "root", "pivot.row", "pivot.id", "pivot.n", "parts", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("slice")

@@ -17,7 +17,7 @@ from quietline.llm.exact_dedup import exact_duplicates
 from quietline.llm.fingerprints import compare_fingerprints, compare_versions
 from quietline.llm.licenses import find_licenses
 from quietline.llm.mixing import mix_sources
-from quietline.llm.ngram_join import _candidates, jaccard_components, set_parts
+from quietline.llm.ngram_join import _candidates, jaccard_components, marked_documents, set_parts
 from quietline.llm.private_data import fit_private_data, pattern_spans, private_spans
 from quietline.llm.quality import FILTERS, WIDTH, fit_quality, quality_score
 from quietline.llm.toxicity import fit_toxicity, toxicity_score
@@ -72,6 +72,14 @@ def test_a_crowd_of_near_copies_is_one_group(spark):
     assert found.where("component_id <> 0").count() == 0
 
 
+def test_texts_without_near_copies_are_left_out_before_the_join(spark):
+    docs = spark.range(-5000, 5000).withColumn("text", F.lit("some words"))
+    members = docs.where("id % 100 = 0").select("id")
+    kept = marked_documents(docs, members)
+    assert kept.join(members, "id").count() == 100
+    assert kept.count() < 200
+
+
 def test_a_large_family_equals_brute_force(spark):
     """Made-up copies at growing distances from one text, more than one block holds: links, chains of links, and rows of their own."""
     rng = random.Random(2)
