@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quietline.functions.dates import day_sequence
-from quietline.functions.joins import deal_out
 from quietline.functions.measures import is_active
 from quietline.params import parse_date
 from quietline.schemas import KEY, LEDGER, MEASURES
@@ -33,11 +32,10 @@ def union_usage_charges(activity: DataFrame, aligned_charges: DataFrame) -> Data
 def daily_ledger(rows: DataFrame) -> DataFrame:
     """One row per day and key; each measure sums its non-NULL values, NULL only if all are NULL.
 
-    The rows are dealt out anew before they are summed. Billed months grow thirtyfold where they are spread
-    over their days, within tasks that were sized for one row per month. The grouping and any later per-key
-    step reuse this one shuffle.
+    Rows that are dealt out by key already, as :func:`quietline.plans.stages.ledger_rows` leaves them, are
+    summed where they are.
     """
-    return deal_out(rows, KEY).groupBy("PERIOD", *KEY).agg(*[F.sum(m).alias(m) for m in MEASURES])
+    return rows.groupBy("PERIOD", *KEY).agg(*[F.sum(m).alias(m) for m in MEASURES])
 
 
 def densify_days(cohort: DataFrame, ledger: DataFrame, start, end) -> DataFrame:

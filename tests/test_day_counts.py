@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from quietline.operators.charges import prorate_daily
 from quietline.operators.ledger import daily_ledger
 from quietline.operators.streaks import previous_day
+from quietline.params import RunParams
 from quietline.plans.reports import account_idle_days, dormancy_transitions, longest_idle_run, monthly_active_subscribers, segment_dormancy_trend
+from quietline.plans.stages import ledger_rows
+from quietline.schemas import MEASURES
 
 START = dt.date(2024, 1, 30)
 
@@ -86,3 +89,14 @@ def test_days_of_accounts_are_not_sorted_to_count_subscribers(spark):
     found = account_idle_days(cohort, ledger, START, dt.date(2024, 1, 31))
     assert "ShuffledHashJoin" in found._jdf.queryExecution().executedPlan().toString()
     assert [tuple(r)[1:] for r in found.orderBy("period").collect()] == [(7, 3, 0), (7, 3, 1)]
+
+
+def test_only_months_are_shuffled_for_the_ledger_not_their_days(spark):
+    key = [F.col("id").alias("SUBS_KEY"), F.col("id").alias("BAN_KEY")]
+    months = spark.range(100).select(*key, F.lit(dt.date(2024, 1, 1)).alias("PERIOD"), F.lit(31.0).alias("ACTIVITY_AMT"))
+    day = {"PERIOD": F.lit(START), "LOAD_DATE": F.lit(dt.date(2024, 1, 9)), **dict.fromkeys(MEASURES, F.lit(1))}
+    usage = spark.range(100).select(*key).withColumns(day)
+    ledger = daily_ledger(ledger_rows(usage, prorate_daily(months, "2024-03-15"), RunParams("2024-03-20")))
+    spread = ledger._jdf.queryExecution().executedPlan().toString().split("Generate explode")
+    assert spread[0].count("Exchange") == 1 and spread[1].count("Exchange") == 1
+    assert ledger.count() == 3100
