@@ -54,3 +54,14 @@ def test_window_form_and_previous_day_agree(spark):
     prev = previous_day(counter, ["k"], day_col="d")
     assert prev.where((F.col("ind") != 0) & (F.col("ind") != F.col("PREV_IND") + 1)).count() == 0
     assert prev.where(F.col("d") == F.lit(START)).where(F.col("PREV_IND") != 0).count() == 0
+
+
+def test_days_for_files_are_made_after_months_were_dealt_out(spark):
+    entities = spark.range(50).withColumnRenamed("id", "k")
+    active = spark.range(400).selectExpr("id % 40 AS k", "date_add(DATE '2023-12-20', cast(id * 7 % 90 AS int)) AS d")
+    window = (entities, active, ["k"], "d", dt.date(2023, 12, 25), dt.date(2024, 3, 5))
+    plain, dealt = idle_days(*window), idle_days(*window, slices=3)
+    assert sorted(dealt.collect()) == sorted(plain.collect())
+    assert dealt.rdd.getNumPartitions() == 4 * 3
+    task = dealt.selectExpr("spark_partition_id() AS task", "trunc(period, 'MM') AS month").distinct()
+    assert task.groupBy("task").count().where("count > 1").count() == 0
