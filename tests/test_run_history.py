@@ -10,6 +10,7 @@ from quietline import jobs
 from quietline.params import RunParams
 from quietline.plans import history, run
 from quietline.plans.run import StageLocations
+from quietline.schemas import MEASURES
 from tests import hand_case
 
 # Made-up records. Subscriber 2 is active on 02-28 until a refund loaded on 03-03 cancels it, and again once
@@ -69,3 +70,20 @@ def test_history_of_the_sample_tables_across_months(spark, small_dir, scratch):
         want = {tuple(r) for r in counter.where(F.col("period") == F.lit(as_of)).select("subs_key", "ban_key", "ind").collect()}
         got = [tuple(r) for r in found.where(F.col("RUN_DATE") == day).select("SUBS_KEY", "BAN_KEY", "IDLE_DAYS").collect()]
         assert set(got) == want and len(got) == len(want)
+
+
+def test_billed_months_are_not_spread_over_days(spark):
+    """A day is active by its month's charge alone, unless a refund on it outweighs that charge."""
+    runs = [RunParams(d, 40) for d in ("2024-03-06", "2024-03-07", "2024-03-25")]
+    raw = hand_case.raw_tables(spark)
+    key = [F.lit(1).cast("long").alias(k) for k in ("SUBS_KEY", "BAN_KEY")]
+    cohorts = spark.range(1).select(F.lit(runs[0].cohort_month).alias("TIME_KEY"), *key)
+    line = {"CREATION_DATE_KEY": "2024-03-04", "PERIOD_COVERAGE_START_DATE": "2024-03-01", "INVOICE_TYPE_KEY": "B"}
+    charges = cohorts.select(*key, F.lit(31.0).alias("ACTIVITY_AMT"), *[F.lit(v).cast(raw.charges.schema[c].dataType).alias(c) for c, v in line.items()])
+    # Made-up refunds on the last two as-of days.
+    refund = {m: F.lit(0) for m in MEASURES} | {"CHARGE_AMT": F.lit(-2.0)}
+    usage = spark.range(2).select(*key, F.date_add(F.lit(dt.date(2024, 3, 19)), F.col("id").cast("int")).alias("PERIOD")).withColumns(refund)
+    found = history.idle_days_as_of(cohorts, usage.withColumn("LOAD_DATE", F.col("PERIOD")), charges, runs)
+    assert "sequence(" not in found._jdf.queryExecution().optimizedPlan().toString()
+    # The month's charge counts from its second day on.
+    assert [r["IDLE_DAYS"] for r in found.orderBy("RUN_DATE").collect()] == [41, 0, 2]
