@@ -33,7 +33,7 @@ COUNTER_DAY = T.StructType(
 
 def write_activity_flags(plan: stages.DormancyPlan, params: RunParams, path: str) -> None:
     """Write the activity flag of every cohort key and window day, partitioned by day."""
-    ledger = daily_ledger(stages.ledger_rows(plan.activity, plan.post_charge, params))
+    ledger = daily_ledger(stages.ledger_rows(plan.activity, plan.post_charge, params, plan.tasks))
     flags = flag_activity(densify_days(plan.cohort, ledger, params.window_start, params.as_of))
     overwrite_table(flags, path, partition_by="period")
 

@@ -103,10 +103,10 @@ def segment_dormancy_trend(counter: DataFrame, cohort: DataFrame) -> DataFrame:
     )
 
 
-def reactivated_subscribers(counter: DataFrame, threshold: int = DORMANT_DAYS) -> DataFrame:
+def reactivated_subscribers(counter: DataFrame, threshold: int = DORMANT_DAYS, tasks: int | None = None) -> DataFrame:
     """Active days that follow at least ``threshold`` idle days (a key may come back several times)."""
     # Shorter idle days can't come before a comeback; a day before that is missing counts as 0.
-    prev = previous_day(counter.where((F.col("ind") == 0) | (F.col("ind") >= threshold)), COUNTER_KEY)
+    prev = previous_day(counter.where((F.col("ind") == 0) | (F.col("ind") >= threshold)), COUNTER_KEY, tasks=tasks)
     back = prev.where((F.col("ind") == 0) & (F.col("PREV_IND") >= threshold))
     return back.select(
         F.col("subs_key").alias("SUBS_KEY"),

@@ -141,7 +141,7 @@ def align_charges(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE,
 def _ledger_parts(spark, data_dir, run_date, lookback):
     raw, params = _setup(spark, data_dir, run_date, lookback)
     plan = stages.dormancy_plan(raw, params)
-    return params, plan, stages.ledger_rows(plan.activity, plan.post_charge, params)
+    return params, plan, stages.ledger_rows(plan.activity, plan.post_charge, params, plan.tasks)
 
 
 def union_usage_charges(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, lookback=DEFAULT_LOOKBACK) -> DataFrame:
@@ -165,8 +165,8 @@ def flag_activity(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE,
 def previous_day(spark: SparkSession, data_dir: str, run_date=SAMPLE_RUN_DATE, lookback=DEFAULT_LOOKBACK) -> DataFrame:
     """The counter with each key's value on the day before attached."""
     raw, params = _setup(spark, data_dir, run_date, lookback)
-    counter = stages.dormancy_plan(raw, params).counter
-    return streaks.previous_day(counter, ["subs_key", "ban_key"])
+    plan = stages.dormancy_plan(raw, params)
+    return streaks.previous_day(plan.counter, ["subs_key", "ban_key"], tasks=plan.tasks)
 
 
 # --- generic idle streaks --------------------------------------------------------

@@ -39,7 +39,7 @@ def comeback_curve(counter: DataFrame, params: RunParams) -> DataFrame:
     )
 
 
-def reactivation_drivers(counter: DataFrame, ledger: DataFrame, threshold: int = DORMANT_DAYS) -> DataFrame:
+def reactivation_drivers(counter: DataFrame, ledger: DataFrame, threshold: int = DORMANT_DAYS, tasks: int | None = None) -> DataFrame:
     """For each comeback after ``threshold`` idle days, the measure that adds most to the first active day."""
     day = ledger.select(
         *KEY, F.col("PERIOD").alias("REACTIVATION_DAY"), "VOICE_DUR_MIN", "DATA_VLM_MB",
@@ -48,7 +48,7 @@ def reactivation_drivers(counter: DataFrame, ledger: DataFrame, threshold: int =
     drivers = {"voice": "VOICE_DUR_MIN", "data": "DATA_VLM_MB", "messages": "MESSAGES", "charge": "CHARGE_AMT"}
     least = F.greatest(*[F.col(c).cast("double") for c in drivers.values()]) * (1 - TIE)
     first = F.coalesce(*[F.when(F.col(c) >= least, F.lit(name)) for name, c in drivers.items()])
-    return reactivated_subscribers(counter, threshold).join(day, [*KEY, "REACTIVATION_DAY"]).select(
+    return reactivated_subscribers(counter, threshold, tasks).join(day, [*KEY, "REACTIVATION_DAY"]).select(
         *KEY, "REACTIVATION_DAY", "IDLE_BEFORE", *drivers.values(), first.alias("DRIVER")
     )
 

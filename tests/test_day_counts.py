@@ -1,10 +1,13 @@
 """Reports on the counter neither gather nor sort the days of each key in tasks sized for one row per key."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from quietline import jobs
+from quietline.functions import joins
 from quietline.operators.charges import prorate_daily
 from quietline.operators.ledger import daily_ledger
 from quietline.operators.streaks import previous_day
@@ -100,3 +103,11 @@ def test_only_months_are_shuffled_for_the_ledger_not_their_days(spark):
     spread = ledger._jdf.queryExecution().executedPlan().toString().split("Generate explode")
     assert spread[0].count("Exchange") == 1 and spread[1].count("Exchange") == 1
     assert ledger.count() == 3100
+
+
+@pytest.mark.parametrize("report", ["revenue_at_risk"])
+def test_more_subscribers_get_more_tasks(spark, small_dir, monkeypatch, report):
+    least = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    monkeypatch.setattr(joins, "KEYS_PER_TASK", 2)
+    found = {int(n) for n in re.findall(r"RepartitionByExpression \[.*?\], (\d+)", _plan(getattr(jobs, report)(spark, small_dir)))}
+    assert len(found) == 1 and min(found) > least
