@@ -105,7 +105,7 @@ def test_only_months_are_shuffled_for_the_ledger_not_their_days(spark):
     assert ledger.count() == 3100
 
 
-@pytest.mark.parametrize("report", ["revenue_at_risk", "null_charge_hidden_usage", "refund_cancelled_usage"])
+@pytest.mark.parametrize("report", ["revenue_at_risk", "null_charge_hidden_usage", "refund_cancelled_usage", "reactivation_drivers"])
 def test_more_subscribers_get_more_tasks(spark, small_dir, monkeypatch, report):
     least = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     monkeypatch.setattr(joins, "KEYS_PER_TASK", 2)
