@@ -4,8 +4,11 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from quietline import schemas
+from quietline.functions.joins import deal_months
 from quietline.params import RunParams
 from quietline.plans.run import StageLocations, release_run
 from quietline.sources.catalog import match_folders, publish_table, sync_partitions
@@ -140,3 +143,23 @@ def test_readers_keep_the_last_release_until_the_next_run_is_complete(spark, scr
         release_run(spark, name, second, new)
         assert [(d.day, n) for d, n in read()] == [(3, 2), (4, 2), (5, 2), (6, 2)]
     assert sorted((r["period"], r["ind"]) for r in begun.collect()) == released
+
+
+def test_days_of_keys_in_order_are_written_side_by_side_not_sorted(spark, scratch):
+    path, before = scratch + "/inc", spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None)
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(40)]
+    for n in (31, 40):
+        # Made-up keys in falling order, with a null: a sort would turn them round.
+        rows = [(d, key, 10, i) for key in (3, 2, None) for i, d in enumerate(days[:n])]
+        overwrite_table(spark.createDataFrame(rows, schemas.DAILY_INC).coalesce(1), path, partition_by="period", keys=("subs_key", "ban_key"))
+        assert sorted(map(repr, read_stage(spark, path, schemas.DAILY_INC).collect())) == sorted(repr(Row(**dict(zip(schemas.DAILY_INC.names, r)))) for r in rows)
+        assert [r[0] for r in spark.read.parquet(f"{path}/period={days[0]}").select("subs_key").collect()] == [3, 2, None]
+        assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) == before
+
+
+def test_months_are_dealt_out_in_the_order_of_their_keys(spark):
+    first, last = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+    months = spark.range(200).select((199 - F.col("id")).alias("key"), F.when(F.col("id") % 2 == 0, F.lit(first)).otherwise(F.lit(last)).alias("month"))
+    parts = deal_months(months, "month", ["key"], first, last, 2).rdd.glom().collect()
+    assert len(parts) == 4 and sum(map(len, parts)) == 200
+    assert all(len({r["month"] for r in part}) == 1 and part == sorted(part, key=lambda r: r["key"]) for part in parts)
