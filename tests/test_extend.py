@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quietline import jobs
 from quietline.params import RunParams
-from quietline.plans import extend, run
+from quietline.plans import extend, run, stages
 from quietline.plans.run import StageLocations
 from tests import hand_case
 
@@ -85,3 +85,14 @@ def test_a_run_needs_a_date(spark, small_dir):
         jobs.dormancy_run(spark, small_dir)
     with pytest.raises(ValueError, match="missing"):
         jobs.dormancy_run(spark, small_dir, None)
+
+
+def test_the_counter_is_laid_out_from_days_dealt_out_by_key(spark, scratch, monkeypatch):
+    params, where = RunParams("2024-03-07", 5), StageLocations(scratch + "/run")
+    cohort = run.write_subscriber_base(spark, hand_case.raw_tables(spark), params, where)
+    seen = []
+    monkeypatch.setattr(extend, "write_counter", lambda _spark, _cohort, active, *_rest: seen.append(active))
+    extend._replace_counter(spark, params, where, cohort.select(F.lit(params.as_of).alias("PERIOD"), "SUBS_KEY", "BAN_KEY"))
+    plan = stages.counter_from(cohort, seen[0], params)._jdf.queryExecution().executedPlan().toString()
+    # One shuffle serves both taking each day once and gathering the days of a key.
+    assert plan.split("ObjectHashAggregate", 1)[1].count("Exchange") == 1
