@@ -29,6 +29,7 @@ import os
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -158,7 +159,16 @@ def update_idle_state(spark: SparkSession, touched_days: DataFrame, tables: Stre
             F.collect_list(F.when(F.col("_active"), F.col("PERIOD"))).alias("_now_active"),
         )
         .withColumn("BUCKET", bucket)
+        # Kept for the list of buckets and the merge; a lost block is recomputed from lineage.
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    try:
+        _merge_changes(spark, changes, tables)
+    finally:
+        changes.unpersist()
+
+
+def _merge_changes(spark: SparkSession, changes: DataFrame, tables: StreamTables) -> None:
     buckets = [r[0] for r in changes.select("BUCKET").distinct().collect()]
     if not buckets:
         return
@@ -199,7 +209,8 @@ def run_usage_stream(
 ) -> None:
     """Process every load available in ``landing``, then stop; a later call resumes where this one ended."""
     keys = cohort.select(*KEY)
-    stream = read_usage_stream(spark, landing, max_files_per_trigger)
+    # A batch only says which loads changed; their records are read once, from all files of the load.
+    stream = read_usage_stream(spark, landing, max_files_per_trigger).select("LOAD_DATE")
     name = "usage_idle" if with_idle else "usage_daily"
     query = (
         stream.writeStream.foreachBatch(

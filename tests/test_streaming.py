@@ -102,3 +102,14 @@ def test_a_load_of_several_files_counts_whole_under_any_cap(spark, scratch):
     assert [r["VOICE_DUR_MIN"] for r in us.daily_usage_result(spark, tables).collect()] == [10.0]
     assert [r["ROWS"] for r in us.load_monitor_result(spark, tables).collect()] == [10]
     assert us.idle_state_result(spark, tables, cohort, day).first()["LAST_ACTIVE_DAY"] == day
+
+
+def test_a_batch_reads_only_load_days_and_sums_touched_days_once(spark, scratch, monkeypatch):
+    seen = []
+    loads, merge = us._changed_loads, us._merge_changes
+    monkeypatch.setattr(us, "_changed_loads", lambda s, batch, landing: seen.append(batch.columns) or loads(s, batch, landing))
+    monkeypatch.setattr(us, "_merge_changes", lambda s, changes, tables: seen.append(changes.is_cached) or merge(s, changes, tables))
+    _land(spark, _usage_rows(), scratch + "/landing")
+    cohort = spark.createDataFrame([(1, 10), (2, 20)], "SUBS_KEY bigint, BAN_KEY bigint")
+    us.run_usage_stream(spark, scratch + "/landing", cohort, us.StreamTables(scratch + "/stream"), with_idle=True)
+    assert seen == [["LOAD_DATE"], True]
