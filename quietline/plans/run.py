idle_days_rerun: a run sums the invoices once

Symptom: Each run read, summed and joined the invoice lines twice, for the written charges and for the counter, and counted the cohort once more than needed.
Evidence: On the small input of the profiler, two runs read 5,298,928 rows, with 32 exchanges in their plans.
Fix: The billed months, one row for each subscriber and month, are kept until the counter is written, and the number of tasks is passed on.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4219 -> 2746 s, shuffle 3.50 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 3.39 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 22286 -> 16294 s, shuffle 31.32 -> 29.74 GB, spill 0.00 -> 0.00 GB, read 20.81 -> 20.43 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -93,12 +93,15 @@ def write_postpaid_daily_charges(
     spark: SparkSession, raw: RawTables, cohort: DataFrame, params: RunParams, where: StageLocations
 ) -> DataFrame:
     """Write the prorated charges, replacing every day of the months this run spreads."""
-    first, last = params.charge_days
-    charges = stages.postpaid_daily_charges(raw.charges, cohort, params, key_slices(cohort))
-    overwrite_days(charges, where.post_charge, "TIME_KEY", first, last, keys=KEY)
+    _write_charge_days(stages.monthly_cohort_charges(raw.charges, cohort, params), cohort, params, where)
     return this_run_charges(spark, params, where)
 
 
+def _write_charge_days(monthly: DataFrame, cohort: DataFrame, params: RunParams, where: StageLocations) -> None:
+    first, last = params.charge_days
+    overwrite_days(stages.spread_months(monthly, params, key_slices(cohort)), where.post_charge, "TIME_KEY", first, last, keys=KEY)
+
+
 def this_run_charges(spark: SparkSession, params: RunParams, where: StageLocations) -> DataFrame:
     """This run's days of ``post_charge``; older days left by other runs are not read."""
     first, last = params.charge_days
@@ -107,16 +110,19 @@ def this_run_charges(spark: SparkSession, params: RunParams, where: StageLocatio
     )
 
 
-def write_daily_idle_days(spark: SparkSession, params: RunParams, where: StageLocations, post_charge: DataFrame | None = None) -> DataFrame:
+def write_daily_idle_days(
+    spark: SparkSession, params: RunParams, where: StageLocations, post_charge: DataFrame | None = None, tasks: int | None = None
+) -> DataFrame:
     """Compute the counter from the written stage tables and replace ``daily_inc`` wholly.
 
     ``post_charge`` are the charges as just written, if the caller can spread them again from the billed
-    months. That moves one row for each month, where the written table has one for each day.
+    months. That moves one row for each month, where the written table has one for each day. ``tasks`` is into
+    how many they are dealt out.
     """
     cohort = read_stage(spark, where.subs_base, SUBS_BASE)
     activity = read_stage(spark, where.subs_activity, SUBS_ACTIVITY)
     charges = this_run_charges(spark, params, where) if post_charge is None else post_charge
-    return write_counter(spark, cohort, stages.active_days(stages.ledger_rows(activity, charges, params, key_tasks(cohort))), params, where)
+    return write_counter(spark, cohort, stages.active_days(stages.ledger_rows(activity, charges, params, tasks or key_tasks(cohort))), params, where)
 
 
 def write_counter(spark: SparkSession, cohort: DataFrame, active: DataFrame, params: RunParams, where: StageLocations) -> DataFrame:
@@ -130,9 +136,14 @@ def run_dormancy(spark: SparkSession, raw: RawTables, params: RunParams, where:
     """Run every step for ``params`` into ``where``; return ``daily_inc`` as written."""
     cohort = write_subscriber_base(spark, raw, params, where)
     write_subscriber_activity(spark, raw, cohort, params, where)
-    write_postpaid_daily_charges(spark, raw, cohort, params, where)
-    charges = stages.postpaid_daily_charges(raw.charges, cohort, params, tasks=key_tasks(cohort))
-    return write_daily_idle_days(spark, params, where, charges)
+    tasks = key_tasks(cohort)
+    # Kept for the written charges and the counter, one row per key and month; a lost block is recomputed from lineage.
+    monthly = stages.monthly_cohort_charges(raw.charges, cohort, params).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _write_charge_days(monthly, cohort, params, where)
+        return write_daily_idle_days(spark, params, where, stages.spread_months(monthly, params, tasks=tasks), tasks)
+    finally:
+        monthly.unpersist()
 
 
 def release_run(spark: SparkSession, name: str, params: RunParams, where: StageLocations) -> DataFrame:

@@ -65,12 +65,16 @@ def monthly_cohort_charges(charges: DataFrame, cohort: DataFrame, params: RunPar
 def postpaid_daily_charges(
     charges: DataFrame, cohort: DataFrame, params: RunParams, slices: int | None = None, tasks: int | None = None
 ) -> DataFrame:
-    """The cohort's billed months spread over their calendar days (months starting before P).
+    """The cohort's billed months spread over their calendar days; see :func:`spread_months`."""
+    return spread_months(monthly_cohort_charges(charges, cohort, params), params, slices, tasks)
+
+
+def spread_months(monthly: DataFrame, params: RunParams, slices: int | None = None, tasks: int | None = None) -> DataFrame:
+    """Billed months spread over their calendar days (months starting before P).
 
     With ``slices`` they are laid out for files by day, each task with one month of one slice of the keys;
     otherwise they are dealt out by key into ``tasks``.
     """
-    monthly = monthly_cohort_charges(charges, cohort, params)
     if not slices:
         return prorate_daily(monthly, params.as_of, lambda rows: deal_out(rows, KEY, tasks))
     months = params.billing_start, params.billing_end

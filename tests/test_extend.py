@@ -96,3 +96,13 @@ def test_the_counter_is_laid_out_from_days_dealt_out_by_key(spark, scratch, monk
     plan = stages.counter_from(cohort, seen[0], params)._jdf.queryExecution().executedPlan().toString()
     # One shuffle serves both taking each day once and gathering the days of a key.
     assert plan.split("ObjectHashAggregate", 1)[1].count("Exchange") == 1
+
+
+def test_a_run_sums_the_invoices_once(spark, raw, scratch, monkeypatch):
+    plans = []
+    write = run.write_daily_idle_days
+    keep = lambda charges: plans.append(charges._jdf.queryExecution().optimizedPlan().toString())
+    monkeypatch.setattr(run, "write_daily_idle_days", lambda s, p, where, charges, *rest: keep(charges) or write(s, p, where, charges, *rest))
+    assert run.run_dormancy(spark, raw, RunParams("2024-03-07", 5), StageLocations(scratch + "/run")).count() > 0
+    # The billed months that were written are spread again for the counter.
+    assert "InMemoryRelation" in plans[0]
